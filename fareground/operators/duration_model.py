@@ -56,11 +56,12 @@ class DurationModel:
 
     Distance, traffic at that hour of a weekday or weekend, and the districts at both ends each multiply
     the time. The normal equations are summed in a single pass, however many trips there are.
-    ``median_s`` is the training median: the baseline that a model has to beat.
+    ``median_s`` is the training median: the baseline that a model has to beat. Both are None if there was
+    nothing to train on; such a model predicts null.
     """
 
-    regression: PipelineModel
-    median_s: float
+    regression: PipelineModel | None
+    median_s: float | None
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel":
@@ -69,12 +70,12 @@ class DurationModel:
         with cached(training):
             # Durations are whole seconds up to three hours, so the exact median needs little memory.
             median_s = training.agg(F.median("duration_s")).first()[0]
-            if median_s is None:
-                raise ValueError("There are no trips to train on")
-            return cls(_regression().fit(training), median_s)
+            return cls(None if median_s is None else _regression().fit(training), median_s)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_s``, which depends only on the coordinates and ``start_ts``."""
+        if self.regression is None:
+            return trips.withColumn("predicted_s", F.lit(None).cast("double"))
         seconds = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(float(MAX_DURATION_S)))
         return self.regression.transform(_with_inputs(trips)).select(*trips.columns, seconds.alias("predicted_s"))
 

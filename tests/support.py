@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareground.sources.schemas import TABLES
+from fareground.sources.snapshots import SnapshotTable
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -120,3 +122,17 @@ def session_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def stopping_writes(table_name, committed=False):
+    """Stop the job once it has written a version of that table, by default just short of committing it."""
+    write = SnapshotTable.write
+
+    def write_and_stop(table, rows, version):
+        write(table, rows, version)
+        if Path(table.path).name == table_name:
+            if not committed:
+                Path(f"{table.path}/version-{version}/_SUCCESS").unlink()
+            raise InterruptedError("stopped by the test")
+
+    return mock.patch.object(SnapshotTable, "write", write_and_stop)
