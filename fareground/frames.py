@@ -17,13 +17,20 @@ Result = TypeVar("Result")
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to occupy them.
+    """Deal a small scan out to all cores if it would leave half of them idle.
 
-    Parsing text costs far more than moving it. A scan with a split for every core is left alone,
-    so large inputs are never shuffled here.
+    Parsing text costs far more than moving it. A scan with several splits per core is left alone
+    unmeasured, so large inputs are never shuffled here.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if splits > 2 * cores:
+        return rows
+    if splits > cores / 2:
+        # Splits are cut by bytes, but a Parquet row group is read whole by one of them.
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) * cores <= 2 * sum(sizes):
+            return rows
+    return rows.repartition(cores)
 
 
 def fence(rows: DataFrame) -> DataFrame:

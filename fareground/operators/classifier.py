@@ -4,7 +4,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,11 +27,7 @@ from fareground.sources.tables import write_parquet
 MAX_LABELS = 10_000
 INTERCEPT_INDEX = -1
 
-# Each iteration is a pass over the examples. With no penalty, stopping early is also the only guard
-# against overfitting: softmax regression gains no held-out accuracy beyond a few dozen iterations, and
-# on small data loses some. A hidden layer learns more slowly.
-SOFTMAX_ITERATIONS = 30
-HIDDEN_LAYER_ITERATIONS = 100
+MAX_ITERATIONS = 100
 
 # Below this, starting a task in every iteration costs more than its share of the gradient.
 _MIN_EXAMPLES_PER_TASK = 5_000
@@ -56,16 +59,35 @@ def accuracy_by(predictions: DataFrame, *keys: str) -> DataFrame:
     return predictions.groupBy(*keys).agg(F.count("*").alias("n_scored"), accuracy().alias("accuracy"))
 
 
+def _trainer(n_terms: int, hidden_units: int, n_labels: int, seed: int) -> Estimator:
+    if hidden_units:
+        layers = [n_terms, hidden_units, n_labels]
+        return MultilayerPerceptronClassifier(labelCol="label_index", layers=layers, seed=seed)
+    # The same model as a perceptron without a hidden layer, but this solver keeps the vectors sparse and
+    # scales the features: accuracy has levelled off after about ten passes, where the tolerance ends it.
+    return LogisticRegression(labelCol="label_index", family="multinomial", regParam=0.0, tol=1e-2)
+
+
+def _iteration_budget(n_examples: int, n_terms: int, hidden_units: int, n_labels: int) -> int:
+    """Enough iterations to learn the main pattern, and one more for each example per weight.
+
+    With no penalty, stopping early is the only guard against overfitting: few examples can be separated
+    perfectly, and further iterations only memorise them. A hidden layer is slow to get going.
+    """
+    n_weights = (n_terms + n_labels) * hidden_units if hidden_units else n_terms * n_labels
+    return min((50 if hidden_units else 3) + n_examples // n_weights, MAX_ITERATIONS)
+
+
 @dataclass(frozen=True)
 class TextClassifier:
-    """A trained network with everything needed to apply it to new documents.
+    """A trained model with everything needed to apply it to new documents.
 
-    ``network`` is None if there was nothing to train on; such a classifier predicts null.
+    ``model`` is None if there was nothing to train on; such a classifier predicts null.
     """
 
     vocabulary: Vocabulary
     labels: tuple[str, ...]
-    network: MultilayerPerceptronClassificationModel | None
+    model: LogisticRegressionModel | MultilayerPerceptronClassificationModel | None
 
     @classmethod
     def fit(
@@ -79,49 +101,45 @@ class TextClassifier:
     ) -> "TextClassifier":
         """Train with L-BFGS and no penalty. Without ``hidden_units`` this is softmax regression.
 
-        ``examples`` has ``label`` and ``features`` and is read twice, so it should be a stored table.
-        ``labels`` fixes the classes and their numbers; by default they are those of the examples.
+        ``examples`` has ``label`` and ``features`` and is read repeatedly, so it should be a stored table.
+        ``labels`` fixes the classes and their numbers; by default they are those of the examples. ``seed``
+        draws the first weights of a hidden layer; softmax regression has no random part.
         """
         counts = count_labels(examples)
         if not counts:
             return cls(vocabulary, (), None)
-        labels = tuple(labels or counts)
+        labels, n_examples = tuple(labels or counts), sum(counts.values())
+        shape = len(vocabulary), hidden_units, len(labels)
+        trainer = _trainer(*shape, seed).setMaxIter(max_iterations or _iteration_budget(n_examples, *shape))
         indexer = StringIndexerModel.from_labels(list(labels), "label", "label_index", handleInvalid="skip")
-        hidden_layers = [hidden_units] if hidden_units else []
-        trainer = MultilayerPerceptronClassifier(
-            labelCol="label_index",
-            layers=[len(vocabulary), *hidden_layers, len(labels)],
-            maxIter=max_iterations or (HIDDEN_LAYER_ITERATIONS if hidden_units else SOFTMAX_ITERATIONS),
-            seed=seed,
-        )
-        tasks = math.ceil(sum(counts.values()) / _MIN_EXAMPLES_PER_TASK)
-        training = indexer.transform(examples.select("label", "features").coalesce(tasks))
-        return cls(vocabulary, labels, trainer.fit(training))
+        training = examples.select("label", "features").coalesce(math.ceil(n_examples / _MIN_EXAMPLES_PER_TASK))
+        return cls(vocabulary, labels, trainer.fit(indexer.transform(training)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         """Read what ``save`` wrote."""
-        rows = collect_bounded(spark.read.schema(_LABELS_LAYOUT).parquet(f"{path}/labels"), MAX_LABELS, "labels")
-        network = MultilayerPerceptronClassificationModel.load(f"{path}/network") if rows else None
-        return cls(Vocabulary.load(spark, f"{path}/vocabulary"), tuple(row.label for row in sorted(rows)), network)
+        saved_labels = spark.read.schema(_LABELS_LAYOUT).parquet(f"{path}/labels")
+        labels = tuple(row.label for row in sorted(collect_bounded(saved_labels, MAX_LABELS, "labels")))
+        model = PipelineModel.load(f"{path}/model").stages[0] if labels else None
+        return cls(Vocabulary.load(spark, f"{path}/vocabulary"), labels, model)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the network, vocabulary, idf values and labels, in place of an earlier model."""
-        if self.network is not None:
-            self.network.write().overwrite().save(f"{path}/network")
+        """Store the model, vocabulary, idf values and labels, in place of an earlier classifier."""
+        if self.model is not None:
+            PipelineModel([self.model]).write().overwrite().save(f"{path}/model")
         self.vocabulary.save(spark, f"{path}/vocabulary")
         write_parquet(local_table(spark, enumerate(self.labels), _LABELS_LAYOUT).coalesce(1), f"{path}/labels")
 
     def predict(self, vectorized: DataFrame) -> DataFrame:
-        """Add the most probable ``predicted_label`` and its ``probability``; null for a vector with no term."""
-        if self.network is None:
+        """Add the most probable ``predicted_label`` and its ``probability``; null for an empty vector."""
+        if self.model is None:
             nothing = F.lit(None)
             return vectorized.withColumns(
                 {"predicted_label": nothing.cast("string"), "probability": nothing.cast("double")}
             )
         has_terms = F.size(vectors.indices("features")) > 0
         label = F.get(F.lit(list(self.labels)), F.col("prediction").cast("int"))
-        return self.network.transform(vectorized).select(
+        return self.model.transform(vectorized).select(
             *vectorized.columns,
             F.when(has_terms, label).alias("predicted_label"),
             F.when(has_terms, F.array_max(vector_to_array(F.col("probability")))).alias("probability"),
@@ -133,12 +151,13 @@ class TextClassifier:
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """The ``weight`` of each ``label`` and ``term_index`` of a softmax regression; -1 is the intercept."""
+        if isinstance(self.model, MultilayerPerceptronClassificationModel):
+            raise ValueError("A model with a hidden layer has no weight per label and term")
         rows = []
-        if self.network is not None:
-            if len(self.network.getLayers()) != 2:
-                raise ValueError("A network with a hidden layer has no weight per label and term")
-            # MLlib stores one run of all labels' weights per term, followed by the intercepts.
-            runs = self.network.weights.toArray().reshape(-1, len(self.labels)).tolist()
-            for term_index, run in zip([*range(len(self.vocabulary)), INTERCEPT_INDEX], runs):
-                rows += [(label, term_index, weight) for label, weight in zip(self.labels, run)]
+        if self.model is not None:
+            # MLlib gives a label without rivals an infinite intercept; any positive one predicts alike.
+            intercepts = np.nan_to_num(self.model.interceptVector.toArray(), posinf=1.0)
+            table = np.column_stack([intercepts, self.model.coefficientMatrix.toArray()]).tolist()
+            for label, weights in zip(self.labels, table):
+                rows += [(label, *entry) for entry in enumerate(weights, INTERCEPT_INDEX)]
         return local_table(spark, rows, "label string, term_index int, weight double")

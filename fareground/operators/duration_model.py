@@ -3,49 +3,56 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareground.frames import cached
+from fareground.frames import cached, fence
 from fareground.functions import clock, geo
+from fareground.operators.aggregates import grouped_mean
 from fareground.operators.trips import DROPOFF, PICKUP, measured
 
 MAX_DISTANCE_KM = 100
 MAX_DURATION_S = 10_800
 
+# Districts are about five kilometres wide. Their grid repeats beyond the size of a city, so that faulty
+# positions cannot add features.
 _DISTRICTS_PER_DEGREE = 20
-_DISTRICT_FEATURES = 256
-_INPUTS = ["log_km", "log_km_squared", "time_slot", "from_district", "to_district"]
+_DISTRICTS_PER_SIDE = 10
+_DISTANCE_BANDS_PER_E_FOLD = 16
+
+_NUMBERS = ["log_km", "log_km_squared"]
+_CATEGORIES = ["time_slot", "from_district", "to_district"]
 
 
 def plausible_trips(trips: DataFrame) -> DataFrame:
     """The measured trips that moved at most 100 km and took from a second to three hours."""
-    distance = F.col("distance_km")
-    is_plausible = (distance > 0) & (distance <= MAX_DISTANCE_KM) & F.col("duration_s").between(1, MAX_DURATION_S)
-    return measured(trips).where(is_plausible)
+    distance, duration = F.col("distance_km"), F.col("duration_s")
+    is_plausible = (distance > 0) & (distance <= MAX_DISTANCE_KM) & duration.between(1, MAX_DURATION_S)
+    return fence(measured(trips)).where(is_plausible)
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
     def district(point: tuple[str, str]) -> Column:
-        return F.concat_ws(" ", *[geo.grid_cell(coordinate, _DISTRICTS_PER_DEGREE) for coordinate in point])
+        x, y = (F.pmod(geo.grid_cell(degrees, _DISTRICTS_PER_DEGREE), _DISTRICTS_PER_SIDE) for degrees in point)
+        return F.coalesce(x * _DISTRICTS_PER_SIDE + y, F.lit(0))
 
     log_km = F.log1p("distance_km")
     time_slot = F.hour("start_ts") + F.when(clock.day_of_week("start_ts") > 5, 24).otherwise(0)
     inputs = [log_km, log_km * log_km, time_slot, district(PICKUP), district(DROPOFF)]
-    return trips.withColumns(dict(zip(_INPUTS, inputs)))
+    return trips.withColumns(dict(zip([*_NUMBERS, *_CATEGORIES], inputs)))
 
 
 def _regression() -> Pipeline:
+    indicators = [f"{name}_indicators" for name in _CATEGORIES]
     return Pipeline(
         stages=[
-            OneHotEncoder(inputCol="time_slot", outputCol="when", handleInvalid="keep"),
-            FeatureHasher(
-                inputCols=["from_district", "to_district"], outputCol="where", numFeatures=_DISTRICT_FEATURES
+            OneHotEncoder(inputCols=_CATEGORIES, outputCols=indicators, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*_NUMBERS, *indicators], outputCol="features"),
+            LinearRegression(
+                labelCol="log_duration", weightCol="n_trips", solver="normal", regParam=1e-3, standardization=False
             ),
-            VectorAssembler(inputCols=["log_km", "log_km_squared", "when", "where"], outputCol="features"),
-            LinearRegression(labelCol="log_duration", solver="normal", regParam=1e-3, standardization=False),
         ]
     )
 
@@ -55,9 +62,8 @@ class DurationModel:
     """Ridge regression of the logarithm of the duration.
 
     Distance, traffic at that hour of a weekday or weekend, and the districts at both ends each multiply
-    the time. The normal equations are summed in a single pass, however many trips there are.
-    ``median_s`` is the training median: the baseline that a model has to beat. Both are None if there was
-    nothing to train on; such a model predicts null.
+    the time. ``median_s`` is the training median: the baseline that a model has to beat. Both fields are
+    None if there was nothing to train on; such a model predicts null.
     """
 
     regression: PipelineModel | None
@@ -65,19 +71,27 @@ class DurationModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel":
-        """Learn from the output of ``plausible_trips``."""
-        training = _with_inputs(trips).select(*_INPUTS, "duration_s", F.log("duration_s").alias("log_duration"))
-        with cached(training):
+        """Learn from the output of ``plausible_trips``.
+
+        Trips of equal categories and nearly equal distance enter the regression as one weighted mean,
+        so its cost stops growing with their number.
+        """
+        inputs = _with_inputs(trips).select(*_NUMBERS, *_CATEGORIES, "duration_s")
+        band = F.floor(F.col("log_km") * _DISTANCE_BANDS_PER_E_FOLD).alias("band")
+        means = {name: name for name in (*_NUMBERS, "log_duration")}
+        groups = grouped_mean(inputs.withColumn("log_duration", F.log("duration_s")), [*_CATEGORIES, band], means)
+        with cached(inputs), cached(groups):
             # Durations are whole seconds up to three hours, so the exact median needs little memory.
-            median_s = training.agg(F.median("duration_s")).first()[0]
-            return cls(None if median_s is None else _regression().fit(training), median_s)
+            median_s = inputs.agg(F.median("duration_s")).first()[0]
+            return cls(None if median_s is None else _regression().fit(groups), median_s)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_s``, which depends only on the coordinates and ``start_ts``."""
         if self.regression is None:
             return trips.withColumn("predicted_s", F.lit(None).cast("double"))
         seconds = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(float(MAX_DURATION_S)))
-        return self.regression.transform(_with_inputs(trips)).select(*trips.columns, seconds.alias("predicted_s"))
+        scored = self.regression.transform(_with_inputs(trips))
+        return scored.select(*trips.columns, seconds.alias("predicted_s"))
 
     def errors(self, predictions: DataFrame) -> DataFrame:
         """One row with the mean absolute error of the model and of always predicting the median."""

@@ -23,7 +23,9 @@ def _checked(share: float) -> float:
 
 def sample_by_key(rows: DataFrame, key: str, share: float, seed: int = SEED) -> DataFrame:
     """All rows of a random ``share`` of the non-null keys. Tables sampled with one seed still join."""
-    return rows.where(uniform_draw(key, seed) < _checked(share))
+    # This visits every row of the largest tables, where MD5 would cost more than the scan itself.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
+    return rows.where(F.isnotnull(key) & (draw < _checked(share)))
 
 
 def with_split(

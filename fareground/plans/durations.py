@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareground.frames import spread
 from fareground.operators.duration_model import DurationModel, plausible_trips
 from fareground.plans.reporting import publish_report
 from fareground.scratch import scratch_path
@@ -19,10 +18,10 @@ def trip_duration_model(
     predicting the training median.
     """
     output = output or scratch_path(spark, "durations")
-    trips = plausible_trips(spread(read_table(spark, data_dir, "trips")))
+    trips = read_table(spark, data_dir, "trips").drop("cost")
     is_later = F.col("start_ts") >= F.lit(test_from).cast("timestamp_ntz")
-    model = DurationModel.fit(trips.where(~is_later))
-    scored = model.predict(trips.where(is_later))
+    model = DurationModel.fit(plausible_trips(trips.where(~is_later).drop("id")))
+    scored = model.predict(plausible_trips(trips.where(is_later)))
     predictions = stage(
         scored.select("id", "start_ts", "distance_km", "duration_s", "predicted_s"), f"{output}/predictions"
     )

@@ -17,10 +17,6 @@ _ROWS_PER_ID = """(
     FULL JOIN (SELECT id, count(*) AS n, count(DISTINCT vendor) AS n_vendors FROM trip_vendors GROUP BY id) v
         ON t.id IS NOT DISTINCT FROM v.id)"""
 
-MATCHED_TRIP_SAMPLE = f"""
-SELECT id, n_trip_rows, n_vendor_rows FROM {_ROWS_PER_ID} WHERE {sql.uniform_draw("id")} < 0.1
-"""
-
 VENDOR_MATCH_AUDIT = f"""
 SELECT CASE WHEN id IS NULL THEN 'null_id'
             WHEN n_vendor_rows = 0 THEN 'no_vendor_row'

@@ -9,14 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareground.sources.snapshots import SnapshotTable
 
-# State that grows with the data is kept on the executors' disks instead of their heaps. Every batch's
-# changes go to the checkpoint, from which a lost executor's share is rebuilt.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _disk_state(stays_running: bool) -> dict[str, str]:
+    """Settings that keep state on the executors' disks instead of their heaps, backed by the checkpoint.
+
+    Checkpointing a log of changes makes batches quick, but the log is replayed at every start, so it only
+    pays for a job that stays running.
+    """
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(stays_running).lower(),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
 
 @contextmanager
@@ -76,7 +82,7 @@ class Output:
         return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(publish), name, large_state)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str, large_state: bool) -> StreamingQuery:
-        settings = dict(_DISK_STATE) if large_state else {}
+        settings = _disk_state(stays_running=bool(self.interval)) if large_state else {}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

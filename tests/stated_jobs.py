@@ -47,7 +47,6 @@ STATED_JOBS = [
     (matching.limited_join, matching_sql.TRIPS_OF_FIRST_VENDOR_ROWS),
     (matching.limited_join_unreplicated, matching_sql.TRIPS_OF_FIRST_VENDOR_ROWS),
     (matching.trips_with_vendor, matching_sql.TRIPS_WITH_VENDOR),
-    (matching.matched_trip_sample, matching_sql.MATCHED_TRIP_SAMPLE),
     (matching.vendor_match_audit, matching_sql.VENDOR_MATCH_AUDIT),
     (vendor_reports.vendor_data_quality, vendor_reports_sql.VENDOR_DATA_QUALITY),
     (vendor_reports.vendor_day_totals, vendor_reports_sql.VENDOR_DAY_TOTALS),

@@ -127,7 +127,7 @@ def test_the_grid_search_saves_its_best_classifier(spark, sample_dir, tmp_path):
     assert best.accuracy >= max(labels) / sum(labels) + 0.3
     saved = TextClassifier.load(spark, str(tmp_path))
     assert len(saved.vocabulary) == best.vocabulary_size
-    assert saved.network.getLayers()[1:-1] == ([best.hidden_units] if best.hidden_units else [])
+    assert saved.model.hasParam("layers") == (best.hidden_units > 0)
 
 
 def test_later_years_are_predicted_and_reported(spark, sample_dir, tmp_path):

@@ -8,7 +8,16 @@ from fareground.plans import features, loading, maintenance, matching
 from fareground.sources.delimited import read_csv
 from fareground.sources.schemas import TRIPS, VENDORS
 from fareground.sources.snapshots import SnapshotTable
-from tests.support import assert_same_rows, stopping_writes, trip, trip_line, write_parquet_file, write_text
+from tests.support import (
+    assert_same_rows,
+    query,
+    session_settings,
+    stopping_writes,
+    trip,
+    trip_line,
+    write_parquet_file,
+    write_text,
+)
 
 
 def test_every_line_is_accepted_or_quarantined(spark, tmp_path):
@@ -79,6 +88,22 @@ def test_the_sampled_files_hold_all_rows_of_the_chosen_ids(spark, sample_dir, tm
         assert_same_rows(read_csv(spark, str(tmp_path / name), schema).collect(), expected.collect())
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_a_tenth_of_the_ids_is_sampled_with_all_their_rows(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    statement = """
+        SELECT id, count(*) FILTER (is_trip), count(*) FILTER (NOT is_trip)
+        FROM (SELECT id, true AS is_trip FROM trips UNION ALL SELECT id, false FROM trip_vendors)
+        WHERE id IS NOT NULL GROUP BY id"""
+    every_id = set(query(data_dir, statement)[0])
+    chosen = set(matching.matched_trip_sample(spark, data_dir).collect())
+    assert chosen <= every_id
+    assert abs(len(chosen) - len(every_id) / 10) <= 1 + 1.5 * len(every_id) ** 0.5
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert set(matching.matched_trip_sample(spark, data_dir).collect()) == chosen
+    assert set(matching.matched_trip_sample(spark, data_dir, share=1.0).collect()) == every_id
+
+
 def test_the_stored_test_set_is_distinct_and_apart_from_training(spark, awkward_dir, tmp_path):
     described = features.holdout_except_train(spark, awkward_dir, str(tmp_path))
     train, test = (spark.read.parquet(str(tmp_path / name)) for name in ("train", "test"))
