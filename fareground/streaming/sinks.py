@@ -79,7 +79,8 @@ class Output:
         large_state: bool = False,
     ) -> StreamingQuery:
         """Call ``publish`` with every batch and its number. After a failure a batch may come twice."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(publish), name, large_state)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(publish)
+        return self._start(rows.sparkSession, writer, name, large_state)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str, large_state: bool) -> StreamingQuery:
         settings = _disk_state(stays_running=bool(self.interval)) if large_state else {}

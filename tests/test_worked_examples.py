@@ -117,4 +117,5 @@ def test_a_word_of_every_document_keeps_its_entry_of_zero(spark, tmp_path):
 
 def test_one_label_tells_nothing_apart(spark, tmp_path):
     complaints = [(number, "2015", "loan", "fee" if number < 7 else "123") for number in range(49)]
-    assert words.term_label_chi_square(spark, write_tables(tmp_path, complaints=complaints)).collect() == [("fee", 7, 0.0)]
+    scores = words.term_label_chi_square(spark, write_tables(tmp_path, complaints=complaints))
+    assert scores.collect() == [("fee", 7, 0.0)]
