@@ -59,10 +59,15 @@ def top_per_group(
     setting = "spark.sql.optimizer.windowGroupLimitThreshold"
     if k > int(rows.sparkSession.conf.get(setting)):
         raise ValueError(f"Raise {setting} to rank {k} rows per group")
-    if weight is not None:
-        rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(weight, F.lit(k))))).drop("copy")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    order = Window.partitionBy(*keys).orderBy(*order_by)
+    top = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    if weight is None:
+        return top
+    # Only the first k rows can reach a place, so only they are ever copied.
+    top = top.withColumn("last_place", F.sum(weight).over(Window.partitionBy(*keys).orderBy("place")))
+    first_place = F.col("last_place") - F.col(weight) + 1
+    places = F.sequence(first_place, F.least("last_place", F.lit(k))).cast("array<int>")
+    return top.where(first_place <= k).withColumn("place", F.explode(places)).drop("last_place")
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], n: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Inner equi-joins with a say in how the rows travel."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareground.functions.numeric import all_of
@@ -18,30 +18,20 @@ def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return rows.count() <= max_rows
 
 
-def join_on(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    strategy: str = "auto",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Pair the rows of equal non-null ``key``. The rows are the same under every strategy.
+def with_strategy(side: DataFrame, strategy: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark the smaller side of a join with how it is to travel. The rows are the same under every strategy.
 
     * ``auto``: Spark chooses from the sizes it measures.
-    * ``broadcast``: ``right`` is counted and copied to every executor if it is small enough; if it is
-      not, the join is shuffled.
-    * ``merge``: both sides are shuffled and sorted, and neither is ever copied whole. This is a hint
-      on the one join, so other queries in the session are not affected.
-
-    In a shuffled join, adaptive execution splits the partition of a hot key over several tasks.
+    * ``broadcast``: the side is counted and copied to every executor if it is small enough; if it is not,
+      the join is shuffled.
+    * ``merge``: both sides are shuffled and sorted, and neither is ever copied whole. This is a hint on
+      the one join, so other queries in the session are not affected.
     """
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"Unknown join strategy {strategy!r}; choose from {JOIN_STRATEGIES}")
-    if strategy == "broadcast" and fits_broadcast(right, max_broadcast_rows):
-        right = F.broadcast(right)
-    elif strategy != "auto":
-        right = right.hint("merge")
-    return left.join(right, key)
+    if strategy == "broadcast" and fits_broadcast(side, max_broadcast_rows):
+        return F.broadcast(side)
+    return side if strategy == "auto" else side.hint("merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,42 +61,3 @@ def lookup_join(
     head, tail = lookup.where(F.col(popularity) > threshold), lookup.where(F.col(popularity) <= threshold)
     rare = rows.join(F.broadcast(head.select(key)), key, "left_anti")
     return rows.join(F.broadcast(head), key).unionByName(rare.join(tail, key))
-
-
-def frequent_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
-    """The keys that hold about ``share`` of the rows or more: at most ``1 / share`` of them.
-
-    They come from a sketch of fixed size, so nothing is shuffled by key.
-    """
-    most = int(1 / share)
-    leaders = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(20 * most))
-    n_rows, found = rows.where(F.col(key).isNotNull()).agg(F.count("*"), leaders).first()
-    return sorted(item for item, count in found if count >= share * n_rows)
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    hot_on_left: Collection = (),
-    hot_on_right: Collection = (),
-    salts: int = 32,
-) -> DataFrame:
-    """An inner join that spreads known hot keys, for streams, which adaptive execution cannot help.
-
-    The rows of a hot key are dealt out to ``salts`` sub-keys, and the other side's rows of that key go
-    to each of them, so every pair still meets exactly once. Other keys are not copied.
-    """
-
-    def n_salts(hot: Collection) -> Column:
-        return F.when(F.col(key).isin(list(hot)), salts).otherwise(1)
-
-    def salted(rows: DataFrame, own: str, own_hot: Collection, other: str, other_hot: Collection) -> DataFrame:
-        # The task number is mixed in so that exact copies of one row are spread as well.
-        dealt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts(own_hot))
-        copied = F.explode(F.sequence(F.lit(0), n_salts(other_hot) - 1))
-        return rows.where(F.col(key).isNotNull()).withColumn(own, dealt).withColumn(other, copied)
-
-    left = salted(left, "left_salt", hot_on_left, "right_salt", hot_on_right)
-    right = salted(right, "right_salt", hot_on_right, "left_salt", hot_on_left)
-    return left.join(right, [key, "left_salt", "right_salt"]).drop("left_salt", "right_salt")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A 64-bit position is cut into 16 low bits (the row in its block), 24 middle bits (the block in its
-# section) and 24 high bits (the section). Positions are unique, so these widths bound every window.
-_BLOCK_BITS = 16
-_SECTION_BITS = 24
+from fareground.scratch import materialize
+
+# Positions are unique, so a block of 2 ** 12 neighbouring positions holds at most that many rows.
+_BLOCK_BITS = 12
 
 
 def _sum_before(value: str, partition_by: Sequence[str], order_by: str) -> Column:
@@ -28,7 +28,9 @@ def with_total_before(
     block, section = [*within, "block"], [*within, "section"]
     rows = rows.withColumns({"addend": value, "block": F.shiftright(F.col(position).cast("long"), _BLOCK_BITS)})
     blocks = rows.groupBy(*block).agg(F.sum("addend").alias("total"))
-    blocks = blocks.withColumn("section", F.shiftright("block", _SECTION_BITS))
+    # Blocks can be as many as rows, so their totals are summed in two steps too. Spark draws the borders of
+    # these evenly filled sections from a sample; storing them keeps every later step to the same ones.
+    blocks = materialize(blocks.repartitionByRange(*block).withColumn("section", F.spark_partition_id()), "blocks")
     sections = blocks.groupBy(*section).agg(F.sum("total").alias("total"))
     sections = sections.select(*section, _sum_before("total", within, "section").alias("before_section"))
     before_block = F.col("before_section") + _sum_before("total", section, "block")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareground.functions import ColumnOrName, clock, geo
 from fareground.functions.numeric import all_of
 from fareground.operators.aggregates import grouped_argmax, grouped_mean
-from fareground.operators.joins import join_on
+from fareground.operators.skew import Skew, salted_join
 
 PICKUP = ("lon_start", "lat_start")
 DROPOFF = ("lon_end", "lat_end")
@@ -83,36 +83,50 @@ def enriched(trips: DataFrame) -> DataFrame:
     return with_duration(with_distance(timed)).withColumn("marked_duration_s", _duration(ZERO_DURATION_MARK))
 
 
-def vendor_pairs(trips: DataFrame, vendors: DataFrame, strategy: str = "auto") -> DataFrame:
+def vendor_pairs(trips: DataFrame, vendors: DataFrame, skew: Skew | None = None) -> DataFrame:
     """One row per trip and vendor row of the same id: ``id``, ``vendor``, then the other trip columns.
 
-    Repeats multiply. Reports that only summarise the pairs should use ``weighted_vendor_pairs``.
+    Repeats multiply; reports that only summarise the pairs should use ``weighted_vendor_pairs``. Hot ids
+    are spread over several tasks. Without ``skew`` they are found by a scan of both tables' ids.
     """
-    return join_on(trips, vendors, "id", strategy).select("id", "vendor", *trips.drop("id").columns)
+    pairs = salted_join(trips, vendors, "id", skew or Skew.measure(trips, vendors, "id"))
+    return pairs.select("id", "vendor", *trips.drop("id").columns)
 
 
-def weighted_vendor_pairs(trips: DataFrame, vendors: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """One row per trip and distinct ``vendor`` of its id, standing for ``n_pairs`` equal pairs.
+def weighted_vendor_pairs(
+    trips: DataFrame, vendors: DataFrame, skew: Skew | None = None, keep_unmatched: bool = False
+) -> DataFrame:
+    """The rows of ``vendor_pairs``, where a row may stand for ``n_pairs`` equal ones.
 
-    Repeated vendor rows are counted before the join, so an id with a million trips and a million
-    reports yields a million rows per vendor instead of their product. The counts are shuffled by id
-    afterwards, which leaves a plain shuffle on both sides of the join: the form in which adaptive
-    execution splits the trips of a hot id over several tasks.
+    If any id floods a table, repeated vendor rows are counted before the join: an id with a million trips
+    and a million reports then yields a million rows per vendor instead of their product. Otherwise that
+    shuffle would gain nothing and is left out.
 
     With ``keep_unmatched``, a trip without a vendor row stays, with null ``vendor`` and ``n_pairs``.
     """
-    has_id = F.col("id").isNotNull()
-    reports = vendors.where(has_id).groupBy("id", "vendor").agg(F.count("*").alias("n_pairs"))
-    if not keep_unmatched:
-        return trips.join(reports, "id")
-    # Trips without an id match nothing and would all hash to one task, so they go around the join.
-    joined = trips.where(has_id).join(reports, "id", "left")
-    return joined.unionByName(trips.where(~has_id), allowMissingColumns=True)
+    skew = skew or Skew.measure(trips, vendors, "id")
+    if skew.has_floods:
+        reports = vendors.groupBy("id", "vendor").agg(F.count("*").alias("n_pairs"))
+    else:
+        reports = vendors.withColumn("n_pairs", F.lit(1).cast("long"))
+    return salted_join(trips, reports, "id", Skew(left=skew.left), "left" if keep_unmatched else "inner")
 
 
-def measured_pairs(trips: DataFrame, vendors: DataFrame, zero_as: int | None = None) -> DataFrame:
+def distinct_vendor_pairs(trips: DataFrame, vendors: DataFrame) -> DataFrame:
+    """The distinct rows of ``vendor_pairs``.
+
+    A flood of repeats is removed before the join can multiply it. Otherwise they go afterwards, when
+    equal rows have already met in one task.
+    """
+    skew = Skew.measure(trips, vendors, "id")
+    if skew.has_floods:
+        return vendor_pairs(trips.distinct(), vendors.distinct(), Skew(left=skew.left))
+    return vendor_pairs(trips, vendors, skew).distinct()
+
+
+def measured_pairs(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     """``weighted_vendor_pairs`` of the measured trips. Measuring first leaves fewer columns to shuffle."""
-    return weighted_vendor_pairs(measured(trips, zero_as), vendors)
+    return weighted_vendor_pairs(measured(trips), vendors, Skew.measure(trips, vendors, "id"))
 
 
 def pickup_centroids(trips: DataFrame, keys: Sequence[ColumnOrName], weight: str | None = None) -> DataFrame:

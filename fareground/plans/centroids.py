@@ -11,6 +11,7 @@ from fareground.functions import clock, geo
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import grouped_mean
 from fareground.operators.geomedian import geometric_medians
+from fareground.plans.deliveries import delivery_skew, pair_views
 from fareground.plans.views import run_sql
 from fareground.scratch import scratch_path
 from fareground.sources.delimited import read_csv, read_plain
@@ -21,7 +22,7 @@ _CENTROID_QUERY = """
 SELECT hour(start_ts) AS hour_of_day,
        sum(lat_start * n_pairs) / sum(n_pairs) AS avg_lat,
        sum(lon_start * n_pairs) / sum(n_pairs) AS avg_lon
-FROM {view}
+FROM {view}_weighted
 GROUP BY hour_of_day
 ORDER BY hour_of_day NULLS LAST
 """
@@ -48,18 +49,18 @@ def centroid_from_csv(
     """The hourly centroid of the trips that have a vendor row, from CSV, computed in SQL.
 
     The joined trips stay available to further SQL as ``view``, one row per pair, and as ``view`` +
-    ``_weighted``, where equal pairs are one row with their number in ``n_pairs``.
+    ``_weighted``, where a row stands for ``n_pairs`` equal pairs.
     """
     trips, vendors = ops.located(read_csv(spark, trips_path, TRIPS)), read_csv(spark, vendors_path, VENDORS)
-    weighted = f"{view}_weighted"
-    views = {view: ops.vendor_pairs(trips, vendors), weighted: ops.weighted_vendor_pairs(trips, vendors)}
-    return run_sql(spark, _CENTROID_QUERY.format(view=weighted), views)
+    views = pair_views(trips, vendors, delivery_skew(spark, trips_path, vendors_path), view)
+    return run_sql(spark, _CENTROID_QUERY.format(view=view), views)
 
 
 def centroid_via_parquet(spark: SparkSession, trips_path: str, vendors_path: str, stage_path: str) -> DataFrame:
     """Store the located trips of CSV files with their vendors, and answer the hourly centroid from there."""
     trips, vendors = ops.located(read_csv(spark, trips_path, TRIPS)), read_csv(spark, vendors_path, VENDORS)
-    return _by_hour(stage(ops.vendor_pairs(trips, vendors), stage_path))
+    pairs = ops.vendor_pairs(trips, vendors, delivery_skew(spark, trips_path, vendors_path))
+    return _by_hour(stage(pairs, stage_path))
 
 
 def hourly_centroid(spark: SparkSession, data_dir: str) -> DataFrame:

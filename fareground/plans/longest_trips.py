@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import top_per_group, value_at_first
 from fareground.operators.percentiles import grouped_percentiles
+from fareground.plans.deliveries import delivery_skew, pair_views
 from fareground.plans.views import run_sql
 from fareground.scratch import scratch_path
 from fareground.sources.delimited import read_csv, read_plain
@@ -18,7 +19,7 @@ from fareground.sources.tables import delivery_paths, read_trip_tables, stage
 
 _LONGEST_QUERY = """
 SELECT vendor, longest.distance_km AS max_distance_km, longest.duration_s
-FROM (SELECT vendor, max(struct(distance_km, duration_s)) AS longest FROM {view} GROUP BY vendor)
+FROM (SELECT vendor, max(struct(distance_km, duration_s)) AS longest FROM {view}_weighted GROUP BY vendor)
 """
 
 
@@ -29,7 +30,9 @@ def longest_from_text(spark: SparkSession, trips_path: str, vendors_path: str, s
     """
     trips = read_plain(spark, trips_path, TRIPS, ["id", "start_ts", "end_ts", *ops.COORDINATES], strict)
     vendors = read_plain(spark, vendors_path, VENDORS, strict=strict)
-    return ops.longest_per_vendor(ops.measured_pairs(trips, vendors, zero_as=ops.ZERO_DURATION_MARK))
+    measured = ops.measured(trips, zero_as=ops.ZERO_DURATION_MARK)
+    skew = delivery_skew(spark, trips_path, vendors_path)
+    return ops.longest_per_vendor(ops.weighted_vendor_pairs(measured, vendors, skew))
 
 
 def longest_from_csv(
@@ -38,12 +41,11 @@ def longest_from_csv(
     """Each vendor's longest trip and its duration, from CSV, computed in SQL.
 
     The joined trips with ``distance_km`` and ``duration_s`` stay available to further SQL as ``view``, one
-    row per pair, and as ``view`` + ``_weighted``, where equal pairs are one row with their ``n_pairs``.
+    row per pair, and as ``view`` + ``_weighted``, where a row stands for ``n_pairs`` equal pairs.
     """
     trips, vendors = ops.measured(read_csv(spark, trips_path, TRIPS)), read_csv(spark, vendors_path, VENDORS)
-    weighted = f"{view}_weighted"
-    views = {view: ops.vendor_pairs(trips, vendors), weighted: ops.weighted_vendor_pairs(trips, vendors)}
-    return run_sql(spark, _LONGEST_QUERY.format(view=weighted), views)
+    views = pair_views(trips, vendors, delivery_skew(spark, trips_path, vendors_path), view)
+    return run_sql(spark, _LONGEST_QUERY.format(view=view), views)
 
 
 def longest_via_parquet(
@@ -56,7 +58,8 @@ def longest_via_parquet(
     trips, vendors = read_csv(spark, trips_path, TRIPS), read_csv(spark, vendors_path, VENDORS)
     if narrow_coordinates:
         trips = ops.narrow_coordinates(trips)
-    return ops.longest_per_vendor(stage(ops.vendor_pairs(ops.measured(trips), vendors), stage_path))
+    pairs = ops.vendor_pairs(ops.measured(trips), vendors, delivery_skew(spark, trips_path, vendors_path))
+    return ops.longest_per_vendor(stage(pairs, stage_path))
 
 
 def longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:

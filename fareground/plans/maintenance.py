@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from fareground.frames import local_table
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import grouped_mean
+from fareground.operators.skew import Skew, salted_join
 from fareground.operators.trip_lines import is_complete
 from fareground.scratch import materialize, scratch_path
 from fareground.sources.delimited import parse_csv
@@ -49,12 +50,11 @@ def merge_deliveries(
 
 def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     ids = delivered.select("id")
-    # Rows without an id match nothing and would all hash to one task, so they go around the join.
-    nameless, named = stored.where(F.isnull("id")), stored.where(F.isnotnull("id"))
-    replaced = named.where(F.col("origin") != "inserted").join(ids, "id", "left_semi")
-    origins = replaced.select("id", F.lit("updated").alias("origin")).distinct()
+    skew = Skew.measure(stored, ids, "id")
+    replaced = salted_join(stored.where(F.col("origin") != "inserted").select("id"), ids, "id", skew, "left_semi")
+    origins = replaced.distinct().withColumn("origin", F.lit("updated"))
     changes = delivered.join(origins, "id", "left").fillna({"origin": "inserted"})
-    return nameless.unionByName(named.join(ids, "id", "left_anti")).unionByName(changes)
+    return salted_join(stored, ids, "id", skew, "left_anti").unionByName(changes)
 
 
 def upsert_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

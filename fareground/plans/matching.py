@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareground.operators import trips as ops
+from fareground.operators.joins import with_strategy
 from fareground.operators.sampling import SEED, sample_by_key
+from fareground.operators.skew import Skew
 from fareground.scratch import scratch_path
 from fareground.sources.delimited import read_csv, write_csv
 from fareground.sources.schemas import TRIPS, VENDORS
@@ -28,8 +30,10 @@ def fetch_vendor_trips(
     vendors = stage(read_csv(spark, vendors_path, VENDORS), f"{stage_path}/trip_vendors")
     chosen = first_vendor_rows(vendors, n)
     # No trip beyond the last chosen id can match. Telling the scan so leaves a merge little to shuffle.
-    candidates = trips.where(F.col("id") <= chosen.agg(F.max("id")).scalar())
-    return ops.vendor_pairs(candidates, chosen, strategy)
+    candidates = trips.where(F.col("id") <= F.lit(chosen.agg(F.max("id")).first()[0]))
+    # Unless a merge is demanded, a few vendor rows are broadcast and no id can be hot.
+    skew = Skew.measure(candidates, chosen, "id") if strategy == "merge" else Skew()
+    return ops.vendor_pairs(candidates, with_strategy(chosen, strategy), skew)
 
 
 def limited_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fareground.functions import clock
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import value_at_first
+from fareground.operators.joins import with_strategy
 from fareground.plans.matching import first_vendor_rows
 from fareground.scratch import scratch_path
 from fareground.sources.delimited import cast_fields, read_csv, split_fields, write_csv
@@ -89,7 +90,8 @@ def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_vendor_pairs(spark: SparkSession, data_dir: str, strategy: str = "auto") -> DataFrame:
     """Every trip, located or not, once for each of its vendor rows."""
-    return ops.vendor_pairs(*read_trip_tables(spark, data_dir), strategy)
+    trips, vendors = read_trip_tables(spark, data_dir)
+    return ops.vendor_pairs(trips, with_strategy(vendors, strategy))
 
 
 def vendor_pairs_by_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,6 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     A trip that was sent or reported several times is one trip.
     """
     trips, vendors = read_trip_tables(spark, data_dir)
-    rides = trips.where(F.col("end_ts") > F.col("start_ts")).select("id", "start_ts", "end_ts").distinct()
-    peaks = peak_overlap(ops.weighted_vendor_pairs(rides, vendors), ["vendor"], "start_ts", "end_ts")
+    rides = trips.where(F.col("end_ts") > F.col("start_ts")).select("id", "start_ts", "end_ts")
+    peaks = peak_overlap(ops.distinct_vendor_pairs(rides, vendors), ["vendor"], "start_ts", "end_ts")
     return peaks.withColumnsRenamed({"n_intervals": "n_trips", "peak": "peak_trips"})

@@ -26,19 +26,27 @@ def named_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    if is_archive(path):
+        return read_parquet(spark, path, schemas.LINES).drop("line_id")
+    return named_lines(spark.read.text(path))
+
+
 def read_lines(spark: SparkSession, path: str, files: Collection[str] | None = None) -> DataFrame:
     """The ``file_name`` and ``line`` of every delivered line.
 
     With ``files``, as named by ``list_files``, the other text files are not opened, and an archive skips
     the row groups that hold only other files.
     """
-    if is_archive(path):
-        lines = read_parquet(spark, path, schemas.LINES).drop("line_id")
-    else:
-        lines = named_lines(spark.read.text(path))
+    lines = _scan(spark, path)
     return spread(lines if files is None else lines.where(F.col("file_name").isin(list(files))))
 
 
+def sample_lines(spark: SparkSession, path: str, share: float) -> DataFrame:
+    """A random ``share`` of the lines, for planning how to process all of them."""
+    return _scan(spark, path).sample(share, seed=0)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every delivered line with its ``line_id``.
 

@@ -3,7 +3,6 @@
 Each ``stream_...`` function replays a data folder through its job and returns the final table.
 """
 
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from fareground.frames import spread
 from fareground.operators import trip_lines
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import top_per_group
-from fareground.operators.joins import frequent_keys, salted_join
+from fareground.operators.skew import Skew
 from fareground.sources.schemas import TRIPS
 from fareground.sources.tables import read_table, read_trip_tables
 from fareground.streaming.replay import replay
@@ -81,21 +80,16 @@ def track_longest_trips(trips: DataFrame, output: Output, vendors: DataFrame) ->
 
 
 def match_trips_with_vendors(
-    trips: DataFrame,
-    vendors: DataFrame,
-    output: Output,
-    hot_trip_ids: Collection[str] = (),
-    hot_vendor_ids: Collection[str] = (),
+    trips: DataFrame, vendors: DataFrame, output: Output, skew: Skew | None = None
 ) -> list[StreamingQuery]:
     """Append each pair of a located trip and a vendor row to ``pairs`` once both have arrived.
 
-    Either side may come first by any length of time, so both are kept as state for good. Ids that are
-    known to flood a side are spread over several state partitions; those lists have no effect on the
+    Either side may come first by any length of time, so both are kept as state for good. The hot ids of
+    ``skew``, measured on earlier data, are spread over several state partitions. It has no effect on the
     result, but must stay the same from one start of an ``output`` to the next.
     """
-    rides = ops.located(trips).drop(*ops.COORDINATES)
-    pairs = salted_join(rides, vendors, "id", hot_trip_ids, hot_vendor_ids)
-    return [output.append(pairs.select("id", "vendor", "start_ts", "end_ts", "cost"), "pairs", large_state=True)]
+    pairs = ops.vendor_pairs(ops.located(trips).drop(*ops.COORDINATES), vendors, skew or Skew())
+    return [output.append(pairs, "pairs", large_state=True)]
 
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +117,5 @@ def stream_longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_vendor_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips matched with their vendor rows when both arrive as streams, in any order."""
     trips, vendors = read_trip_tables(spark, data_dir)
-    hot_ids = {"hot_trip_ids": frequent_keys(trips, "id"), "hot_vendor_ids": frequent_keys(vendors, "id")}
-    output = replay(partial(match_trips_with_vendors, **hot_ids), trips, vendors)
+    output = replay(partial(match_trips_with_vendors, skew=Skew.measure(trips, vendors, "id")), trips, vendors)
     return spark.read.parquet(output.table_path("pairs"))

@@ -1,6 +1,5 @@
 """The general operators against brute force, on rows with hot groups, ties and nulls."""
 
-import itertools
 import math
 import random
 from collections import Counter
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 from fareground.frames import local_table
 from fareground.operators.aggregates import top_per_group
 from fareground.operators.concurrency import peak_overlap
-from fareground.operators.joins import frequent_keys, join_on, lookup_join, salted_join
+from fareground.operators.joins import lookup_join, with_strategy
 from fareground.operators.percentiles import grouped_percentiles
 from fareground.operators.quoted_records import join_quoted_lines
 from fareground.operators.running import with_total_before
 from fareground.operators.sampling import sample_by_key, with_split
+from fareground.operators.skew import Skew, salted_join
 from tests.support import as_lines, assert_same_rows
 
 LINES = "line_id bigint, file_name string, line string"
@@ -80,18 +80,26 @@ def test_a_heavy_row_takes_only_the_places_there_are(spark):
         top_per_group(table, ["key"], ["score"], 5000)
 
 
-@pytest.mark.parametrize(("hot_on_left", "hot_on_right"), [((), ()), (["a"], ()), (["a"], ["a", "b"])])
-def test_salting_keeps_every_pair_once(spark, hot_on_left, hot_on_right):
-    left = [("a", 1)] * 20 + [("a", n) for n in range(20)] + [("b", 1), ("c", 1), (None, 1)]
-    right = [("a", 1), ("a", 1), ("a", None), ("b", 2), ("b", 3), ("d", 1), (None, 1)]
-    expected = [(k, x, y) for (k, x), (other, y) in itertools.product(left, right) if k == other and k]
-    tables = local_table(spark, left, "k string, x int"), local_table(spark, right, "k string, y int")
-    assert_same_rows(salted_join(*tables, "k", hot_on_left, hot_on_right, salts=4).collect(), expected)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_of_a_join(spark, how):
+    left = [("a", 1)] * 20 + [(key, n) for key in ("a", "c", None) for n in range(20)] + [("b", 1), ("e", 1)]
+    right = [("a", 1), ("a", 1), ("a", None), ("b", 2), ("b", 3), ("d", 1), ("e", 1), (None, 1)]
+    left, right = local_table(spark, left, "k string, x int"), local_table(spark, right, "k string, y int")
+    skew = Skew(left={"a": 3, "c": 2, None: 4}, right={"a": 2, "b": 4})
+    salted = salted_join(left.repartition(5), right.repartition(5), "k", skew, how)
+    assert_same_rows(salted.collect(), left.join(right, "k", how).collect())
 
 
-def test_frequent_keys_are_found_among_many_rare_ones(spark):
-    key = F.when(F.col("id") < 20_000, "hot").when(F.col("id") < 50_000, F.col("id").cast("string"))
-    assert frequent_keys(spark.range(60_000).select(key.alias("key")), "key") == ["hot"]
+def test_skew_is_measured_per_side_and_counts_null_as_a_key(spark):
+    def keys(*floods):
+        key = F.col("id").cast("string")
+        for value, n_rows in floods:
+            key = F.when(F.col("id") < n_rows, F.lit(value)).otherwise(key)
+        return spark.range(300_000).select(key.alias("key"))
+
+    assert Skew.measure(keys(), keys(), "key") == Skew()
+    assert Skew.measure(keys(), keys(("warm", 2_000)), "key") == Skew(has_floods=True)
+    assert Skew.measure(keys(("hot", 104_000)), keys((None, 160_000)), "key") == Skew({"hot": 6}, {None: 9}, True)
 
 
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
@@ -104,7 +112,7 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
 
 def test_unknown_options_are_refused(spark):
     with pytest.raises(ValueError, match="strategy"):
-        join_on(spark.range(1), spark.range(1), "id", "nested")
+        with_strategy(spark.range(1), "nested")
     with pytest.raises(ValueError, match="share"):
         sample_by_key(spark.range(1), "id", 75)
 

@@ -6,32 +6,40 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareground.operators import trips as ops
-from fareground.operators.joins import join_on
+from fareground.operators.joins import with_strategy
+from fareground.operators.skew import Skew
 from fareground.plans import centroids, features, longest_trips, maintenance, matching, trip_steps, words
 from tests.support import executed_plan, session_settings
 
-# Thresholds scaled down so that thousands of rows behave as billions would.
+# Thousands of rows are then shuffled as billions would be.
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "40",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+EAGER_SPLITTING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
 }
 
 
 def flooded_ids(spark, n_rows):
-    """Ids in twenty scan tasks, a third of them the same."""
+    """Ids in sixty scan tasks, a third of them the same."""
     trip_id = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    return spark.range(0, n_rows, 1, 20).select(trip_id.alias("id"), F.rand(1).alias("cost"))
+    return spark.range(0, n_rows, 1, 60).select(trip_id.alias("id"), F.rand(1).alias("cost"))
 
 
 @pytest.mark.parametrize("keep_unmatched", [False, True])
-def test_an_id_that_floods_both_tables_is_neither_multiplied_nor_left_to_one_task(spark, keep_unmatched):
+@pytest.mark.parametrize(
+    ("skew", "settings"), [(None, {}), (Skew(has_floods=True), EAGER_SPLITTING)], ids=["salted", "adaptive"]
+)
+def test_an_id_that_floods_both_tables_is_neither_multiplied_nor_left_to_one_task(
+    spark, skew, settings, keep_unmatched
+):
     trips = flooded_ids(spark, 90_000)
     vendors = flooded_ids(spark, 90_000).select("id", F.lit(1).alias("vendor"))
-    with session_settings(spark, SMALL_CLUSTER):
-        pairs = ops.weighted_vendor_pairs(trips, vendors, keep_unmatched)
+    with session_settings(spark, SMALL_CLUSTER | settings):
+        pairs = ops.weighted_vendor_pairs(trips, vendors, skew, keep_unmatched)
         tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("n_pairs"), F.sum("cost")).collect()
     assert sum(task[1] for task in tasks) == 90_000
     assert sum(task[2] for task in tasks) == 30_000**2 + 60_000
@@ -41,8 +49,8 @@ def test_an_id_that_floods_both_tables_is_neither_multiplied_nor_left_to_one_tas
 def test_a_broadcast_is_made_only_after_a_size_check(spark):
     left, right = spark.range(1000), spark.range(100)
     with session_settings(spark, SMALL_CLUSTER):
-        assert "BroadcastHashJoin" in executed_plan(join_on(left, right, "id", "broadcast", 100))
-    assert "Broadcast" not in executed_plan(join_on(left, right, "id", "broadcast", 99))
+        assert "BroadcastHashJoin" in executed_plan(left.join(with_strategy(right, "broadcast", 100), "id"))
+    assert "Broadcast" not in executed_plan(left.join(with_strategy(right, "broadcast", 99), "id"))
 
 
 def test_the_unreplicated_join_broadcasts_nothing(spark, sample_dir):

@@ -2,12 +2,38 @@
 
 import pytest
 
+from fareground.operators.skew import Skew
+from fareground.plans import centroids, longest_trips, maintenance, matching, vendor_reports
+from fareground.streaming import trips
 from tests.stated_jobs import STATED_JOBS
 from tests.support import assert_matches_sql
 
+JOINING_JOBS = [
+    centroids.hourly_centroid_sql,
+    centroids.centroid_variants,
+    centroids.vendor_hourly_centroid,
+    longest_trips.longest_trip,
+    longest_trips.longest_trip_parquet,
+    longest_trips.top_trips_per_vendor,
+    longest_trips.fastest_trips,
+    maintenance.upsert_trip_deliveries,
+    matching.limited_join_unreplicated,
+    vendor_reports.vendor_data_quality,
+    vendor_reports.vendor_day_totals,
+    vendor_reports.peak_concurrent_trips,
+    trips.stream_trip_vendor_match,
+]
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "statement"), STATED_JOBS, ids=[job.__name__ for job, _ in STATED_JOBS])
 def test_job_matches_its_statement(spark, request, job, statement, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, data_dir), data_dir, statement)
+
+
+@pytest.mark.parametrize("job", JOINING_JOBS)
+def test_the_route_for_hot_ids_gives_the_same_result(spark, awkward_dir, monkeypatch, job):
+    skew = Skew(left={"hot": 3, "7": 2, None: 2}, right={"hot": 2, "": 2}, has_floods=True)
+    monkeypatch.setattr(Skew, "of_samples", lambda *samples: skew)
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, dict(STATED_JOBS)[job])

@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fareground.operators.skew import Skew
 from fareground.plans.classification import train_on
 from fareground.plans.corpus import stored_documents
 from fareground.sources.schemas import COMPLAINTS, TRIPS, VENDORS
@@ -100,7 +101,8 @@ def test_either_side_may_wait_for_its_match_across_restarts(spark, tmp_path, out
     rides, reports = Inbox(spark, tmp_path / "trips", TRIPS), Inbox(spark, tmp_path / "vendors", VENDORS)
 
     def matched():
-        await_all(trips.match_trips_with_vendors(rides.stream, reports.stream, output, ["hot"], ["hot"]))
+        skew = Skew(left={"hot": 3}, right={"hot": 2})
+        await_all(trips.match_trips_with_vendors(rides.stream, reports.stream, output, skew))
         return sorted(spark.read.parquet(output.table_path("pairs")).select("id", "vendor").collect())
 
     rides.deliver(trip("early"), trip("hot"), trip("hot", cost=1.0), trip(None))
