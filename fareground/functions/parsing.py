@@ -14,7 +14,7 @@ from fareground.functions import ColumnOrName, as_column
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def _cast_if_like(text: ColumnOrName, pattern: str, data_type: str) -> Column:
@@ -63,8 +63,20 @@ def occurrences(text: ColumnOrName, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
-def csv_field_count(line: ColumnOrName) -> Column:
-    """The number of fields of a CSV record; commas inside a quoted field separate nothing."""
-    line = as_column(line)
-    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return occurrences(bare, ",") + 1
+def split_csv(record: ColumnOrName) -> Column:
+    """The fields of a CSV record, still in their quotes. Commas inside a quoted field separate nothing.
+
+    ``from_csv`` is not used because junk harms more than its own row there: a line with tens of thousands
+    of commas fails the job, and the character U+FFFF spills text into the next record.
+    """
+    record = as_column(record)
+    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+
+
+def unquote(field: ColumnOrName) -> Column:
+    """A CSV field without its enclosing quotes, and with doubled quotes inside them made single."""
+    field = as_column(field)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

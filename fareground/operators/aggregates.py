@@ -4,8 +4,9 @@ Every one of them runs a partial step inside the scan tasks, so a hot group reac
 few rows per scan task and never as its raw rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,20 @@ def grouped_argmax(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(F.max(F.struct(*by)).alias("best")).select(*keys, "best.*")
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each task's Arrow batches, as a step before an exact de-duplication.
+
+    A stream's ``dropDuplicates`` has no such partial step, so a flood of copies would all reach one task.
+    """
+
+    # Defined here so that it is shipped by value and executors need not have the package.
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def value_at_first(value: str, order_by: str) -> Column:
     """Aggregate: the ``value`` of the row with the least ``order_by``.
 

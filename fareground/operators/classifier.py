@@ -124,9 +124,9 @@ class TextClassifier:
         return cls(Vocabulary.load(spark, f"{path}/vocabulary"), labels, model)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model, vocabulary, idf values and labels, in place of an earlier classifier."""
+        """Store the model, vocabulary, idf values and labels under a new path."""
         if self.model is not None:
-            PipelineModel([self.model]).write().overwrite().save(f"{path}/model")
+            PipelineModel([self.model]).save(f"{path}/model")
         self.vocabulary.save(spark, f"{path}/vocabulary")
         write_parquet(local_table(spark, enumerate(self.labels), _LABELS_LAYOUT).coalesce(1), f"{path}/labels")
 

@@ -81,8 +81,9 @@ class DurationModel:
         means = {name: name for name in (*_NUMBERS, "log_duration")}
         groups = grouped_mean(inputs.withColumn("log_duration", F.log("duration_s")), [*_CATEGORIES, band], means)
         with cached(inputs), cached(groups):
-            # Durations are whole seconds up to three hours, so the exact median needs little memory.
-            median_s = inputs.agg(F.median("duration_s")).first()[0]
+            # Durations are whole seconds up to three hours, so their histogram gives the exact median.
+            histogram = inputs.groupBy("duration_s").count()
+            median_s = histogram.agg(F.percentile("duration_s", 0.5, F.col("count"))).first()[0]
             return cls(None if median_s is None else _regression().fit(groups), median_s)
 
     def predict(self, trips: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def geometric_medians(
 
     results = []
     for group, n_points, *_ in groups:
-        median_lon, median_lat = np.degrees(_angles(best[group].frame[0]))
+        # Rounding off the noise of the detour through vectors gives a shared point its own coordinates.
+        median_lon, median_lat = np.degrees(_angles(best[group].frame[0])).round(12)
         results.append((group, n_points, median_lat, median_lon, best[group].distance * EARTH_RADIUS_KM))
     layout = "n_points bigint, median_lat double, median_lon double, mean_distance_km double"
     return local_table(points.sparkSession, results, f"{_key_layout(points, key)}, {layout}")

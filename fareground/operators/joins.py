@@ -44,7 +44,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    keys: Sequence[str],
     popularity: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -52,12 +52,13 @@ def lookup_join(
 
     ``popularity`` says how many of the rows use each key. If the table is too large to broadcast, its
     most popular keys still are, and only the rows with other keys are shuffled. None of those keys can
-    be hot, because ``max_broadcast_rows`` others are at least as popular.
+    be hot: each has at most one in ``max_broadcast_rows`` of the rows.
     """
+    keys = list(keys)
     if fits_broadcast(lookup, max_broadcast_rows):
-        return rows.join(F.broadcast(lookup), key)
+        return rows.join(F.broadcast(lookup), keys)
     # Fewer than ``max_broadcast_rows`` keys can each exceed that fraction of the total.
     threshold = lookup.agg(F.sum(popularity)).first()[0] / max_broadcast_rows
     head, tail = lookup.where(F.col(popularity) > threshold), lookup.where(F.col(popularity) <= threshold)
-    rare = rows.join(F.broadcast(head.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(head), key).unionByName(rare.join(tail, key))
+    rare = rows.join(F.broadcast(head.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(head), keys).unionByName(rare.join(tail, keys))

@@ -30,7 +30,8 @@ def join_quoted_lines(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES
     record = ["file_name", "record_no"]
     parts = lines.where(is_part).withColumn("record_no", F.shiftright("toggles_before", 1))
     sizes = parts.groupBy(*record).agg(F.sum(F.octet_length("line") + 1).alias("n_bytes"))
-    parts = parts.join(sizes.where(F.col("n_bytes") > max_record_bytes), record, "left")
+    # There is at most one oversized record per ``max_record_bytes`` of input: fewer than scan tasks.
+    parts = parts.join(F.broadcast(sizes.where(F.col("n_bytes") > max_record_bytes)), record, "left")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))
     joined = parts.groupBy(*record, F.when(F.col("n_bytes").isNotNull(), F.col("line_id"))).agg(
         F.min("line_id").alias("line_id"), F.array_join(in_order["line"], "\n").alias("line")

@@ -2,7 +2,7 @@
 
 The map is cut into tiles of fixed size that overlap by one row and one column. Each tile joins its own
 cells into *patches* in one step. Only the far smaller graph of patches that share a cell is then
-connected by rounds of joins.
+connected by repeated joins.
 """
 
 import numpy as np
@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """The least node of its ``component`` for every ``node`` that is not that least node itself.
 
     This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). A chain of n nodes takes about log n rounds, and the neighbours of a hub are reduced
+    Beyond" (2014). A chain of n nodes takes about log n passes, and the neighbours of a hub are reduced
     to their minimum rather than gathered.
     """
     edges = checkpoint(_directed(edges, F.col(one_end), F.col(other_end)))

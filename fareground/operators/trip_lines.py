@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareground.functions.numeric import all_of, any_of
-from fareground.functions.parsing import csv_field_count
+from fareground.functions.parsing import split_csv
 from fareground.operators.trips import COORDINATES, has_position
 from fareground.sources.delimited import parse_csv
 from fareground.sources.schemas import TRIPS
@@ -21,9 +21,11 @@ def judged(lines: DataFrame, min_fields: int = len(TRIPS)) -> DataFrame:
     The value of the cost, coordinate range and duration are not judged: such trips are odd but can be
     analysed. Each line is judged alone, so this works on streams too.
     """
+    # The cost is the last field, so only a line without one has to be cut a second time to be counted.
+    is_short = F.isnull("cost") & (F.size(split_csv("line")) < min_fields)
     reason = (
         F.when(F.col("line") == "", "empty")
-        .when(csv_field_count("line") < min_fields, "too_few_fields")
+        .when(is_short, "too_few_fields")
         .when(F.isnull("id"), "no_id")
         .when(F.isnull("start_ts") | F.isnull("end_ts"), "bad_time")
         .when(any_of(map(F.isnull, COORDINATES)), "bad_coordinate")

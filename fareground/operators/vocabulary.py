@@ -103,7 +103,7 @@ class Vocabulary:
         return cls.from_table(spark.read.schema(_SAVED_LAYOUT).parquet(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the terms and their idf values as Parquet, in place of earlier output."""
+        """Store the terms and their idf values as Parquet at a new path."""
         write_parquet(self.to_table(spark).coalesce(1), path)
 
     def to_table(self, spark: SparkSession) -> DataFrame:

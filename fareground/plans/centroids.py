@@ -60,7 +60,7 @@ def centroid_via_parquet(spark: SparkSession, trips_path: str, vendors_path: str
     """Store the located trips of CSV files with their vendors, and answer the hourly centroid from there."""
     trips, vendors = ops.located(read_csv(spark, trips_path, TRIPS)), read_csv(spark, vendors_path, VENDORS)
     pairs = ops.vendor_pairs(trips, vendors, delivery_skew(spark, trips_path, vendors_path))
-    return _by_hour(stage(pairs, stage_path))
+    return _by_hour(stage(pairs, stage_path, replace=True))
 
 
 def hourly_centroid(spark: SparkSession, data_dir: str) -> DataFrame:

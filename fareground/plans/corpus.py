@@ -19,7 +19,7 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_documents(spark: SparkSession, complaints_path: str, stop_words: Collection[str] = ()) -> DataFrame:
     """The documents of delivered complaint text, one per valid line, named by ``line_id``."""
-    return to_documents(complaint_fields(read_numbered_lines(spark, complaints_path)), stop_words)
+    return to_documents(complaint_fields(spread(read_numbered_lines(spark, complaints_path))), stop_words)
 
 
 def fitted_corpus(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> tuple[DataFrame, Vocabulary]:

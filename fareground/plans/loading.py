@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareground.frames import cached
+from fareground.frames import cached, spread
 from fareground.operators import trip_lines
 from fareground.operators.quoted_records import join_quoted_lines
 from fareground.scratch import scratch_path
@@ -15,8 +15,8 @@ from fareground.sources.tables import stage, table_path
 
 
 def _load(spark: SparkSession, path: str, schema: StructType, output: str, strict: bool) -> DataFrame:
-    lines = read_numbered_lines(spark, path).where(F.col("line") != "")
-    return stage(parse_csv(lines, schema, keep=["line_id"], strict=strict), output)
+    lines = spread(read_numbered_lines(spark, path)).where(F.col("line") != "")
+    return stage(parse_csv(lines, schema, keep=["line_id"], strict=strict), output, replace=True)
 
 
 def load_trips(spark: SparkSession, trips_path: str, output: str, strict: bool = False) -> DataFrame:
@@ -38,17 +38,17 @@ def load_vendors(spark: SparkSession, vendors_path: str, output: str, strict: bo
 def load_complaints(spark: SparkSession, complaints_path: str, output: str) -> DataFrame:
     """Store the records of quoted, multi-line complaint CSV, with no narrative cut at a comma or line end."""
     records = join_quoted_lines(read_numbered_lines(spark, complaints_path))
-    return stage(parse_csv(records, COMPLAINT_FIELDS, keep=["line_id", "file_name"]), output)
+    return stage(parse_csv(records, COMPLAINT_FIELDS, keep=["line_id", "file_name"]), output, replace=True)
 
 
 def validate_trips(spark: SparkSession, trips_path: str, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Store the usable lines of a trip delivery as typed trips and the others as text with a reason.
 
-    Returns the quarantine. Fails unless the two stored tables together account for every line.
+    Both paths must be new. Returns the quarantine, and fails unless the two tables account for every line.
     """
     lines = read_numbered_lines(spark, trips_path)
     # Both outputs come from one parse; the text is kept only where the quarantine needs it.
-    verdicts = trip_lines.judged(lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+    verdicts = trip_lines.judged(spread(lines)).withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
     with cached(verdicts):
         trips = stage(trip_lines.accepted(verdicts), accepted_path)
         quarantine = stage(trip_lines.rejected(verdicts), quarantine_path)

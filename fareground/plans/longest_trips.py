@@ -59,7 +59,7 @@ def longest_via_parquet(
     if narrow_coordinates:
         trips = ops.narrow_coordinates(trips)
     pairs = ops.vendor_pairs(ops.measured(trips), vendors, delivery_skew(spark, trips_path, vendors_path))
-    return ops.longest_per_vendor(stage(pairs, stage_path))
+    return ops.longest_per_vendor(stage(pairs, stage_path, replace=True))
 
 
 def longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def fastest_trips(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return fastest.select("trip_date", "place", "id", "vendor", "distance_km", "duration_s", "speed_kmh")
 
 
-def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.0019) -> DataFrame:
+def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.002) -> DataFrame:
     """Each vendor's median and high trip distances: a sturdier picture than the maximum.
 
     Every estimate is a distance that occurs, with a rank off by at most ``rank_error`` of the vendor's

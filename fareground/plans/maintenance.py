@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from fareground.frames import local_table
+from fareground.frames import local_table, spread
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import grouped_mean
 from fareground.operators.skew import Skew, salted_join
@@ -42,7 +42,7 @@ def merge_deliveries(
         initial = read_parquet(spark, initial_trips, TRIPS) if initial_trips else spark.createDataFrame([], TRIPS)
         stored = initial.withColumn("origin", F.lit("kept"))
 
-    lines = parse_csv(read_numbered_lines(spark, trips_path), TRIPS, keep=["line_id"]).where(is_complete())
+    lines = parse_csv(spread(read_numbered_lines(spark, trips_path)), TRIPS, keep=["line_id"]).where(is_complete())
     latest = lines.groupBy("id").agg(*[F.max_by(name, "line_id").alias(name) for name in TRIPS.names[1:]])
     snapshots.write(_merged(stored, materialize(latest, "delivered")), version)
     return snapshots.read()
@@ -51,10 +51,13 @@ def merge_deliveries(
 def _merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     ids = delivered.select("id")
     skew = Skew.measure(stored, ids, "id")
-    replaced = salted_join(stored.where(F.col("origin") != "inserted").select("id"), ids, "id", skew, "left_semi")
-    origins = replaced.distinct().withColumn("origin", F.lit("updated"))
-    changes = delivered.join(origins, "id", "left").fillna({"origin": "inserted"})
-    return salted_join(stored, ids, "id", skew, "left_anti").unionByName(changes)
+    # Most delivered trips are new. Finding the few corrected ids from the id column first usually leaves a
+    # list small enough to broadcast, so that the full stored rows are copied without a shuffle.
+    known = salted_join(stored.select("id", "origin"), ids, "id", skew, "left_semi")
+    origin = F.when(F.bool_and(F.col("origin") == "inserted"), "inserted").otherwise("updated")
+    corrected = materialize(known.groupBy("id").agg(origin.alias("origin")), "corrected")
+    changes = delivered.join(corrected, "id", "left").fillna({"origin": "inserted"})
+    return salted_join(stored, corrected.select("id"), "id", skew, "left_anti").unionByName(changes)
 
 
 def upsert_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def fetch_vendor_trips(
     ``strategy`` is ``auto``, ``broadcast`` or ``merge``; with ``merge``, neither side is copied to every
     worker.
     """
-    trips = stage(read_csv(spark, trips_path, TRIPS), f"{stage_path}/trips")
-    vendors = stage(read_csv(spark, vendors_path, VENDORS), f"{stage_path}/trip_vendors")
+    trips = stage(read_csv(spark, trips_path, TRIPS), f"{stage_path}/trips", replace=True)
+    vendors = stage(read_csv(spark, vendors_path, VENDORS), f"{stage_path}/trip_vendors", replace=True)
     chosen = first_vendor_rows(vendors, n)
     # No trip beyond the last chosen id can match. Telling the scan so leaves a merge little to shuffle.
     candidates = trips.where(F.col("id") <= F.lit(chosen.agg(F.max("id")).first()[0]))

@@ -10,6 +10,7 @@ from fareground.frames import cached, local_table
 from fareground.functions import geo
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import grouped_mean, top_per_group
+from fareground.operators.joins import lookup_join
 from fareground.operators.kmeans import Centre, refine_centres
 from fareground.operators.percentiles import grouped_percentiles
 from fareground.operators.regions import with_region
@@ -53,7 +54,7 @@ def distance_outliers(spark: SparkSession, data_dir: str, factor: float = 10.0,
     trips = ops.with_distance(_pickups(spark, data_dir))
     cell = ["cell_x", "cell_y"]
     medians = grouped_percentiles(trips, cell, "distance_km", {"median_km": 50})
-    compared = trips.join(medians.where(F.col("n_trips") >= min_trips), cell)
+    compared = lookup_join(trips, medians.where(F.col("n_trips") >= min_trips), cell, popularity="n_trips")
     outliers = compared.where(F.col("distance_km") > factor * F.col("median_km"))
     return outliers.select("id", "start_ts", *cell, "distance_km", "median_km")
 

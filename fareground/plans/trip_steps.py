@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareground.frames import spread
 from fareground.functions import clock
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import value_at_first
@@ -41,7 +42,7 @@ def export_measured_trips(spark: SparkSession, data_dir: str, output: str | None
 
 def trip_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered trip line cut at its commas, before any field is read as a number or a time."""
-    lines = read_numbered_lines(spark, table_path(data_dir, "trip_lines"))
+    lines = spread(read_numbered_lines(spark, table_path(data_dir, "trip_lines")))
     return split_fields(lines, TRIPS.names).select("line_id", *TRIPS.names)
 
 
@@ -75,7 +76,8 @@ def pickup_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_in_hour_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips by hour of the day, then by start and id, so that a busy hour is sorted by many tasks."""
     order = [F.asc_nulls_last(name) for name in ("hour_of_day", "start_ts", "id")]
-    return pickup_hours(spark, data_dir).orderBy(*order)
+    # The task number parts even a flood of exact copies.
+    return pickup_hours(spark, data_dir).orderBy(*order, F.spark_partition_id())
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ from fareground.operators.vocabulary import (
 from fareground.plans.corpus import fitted_corpus, stored_documents
 from fareground.scratch import materialize
 
+_SKETCH_MERGERS = 1024
+
 
 def _statistics_of_all(documents: DataFrame) -> DataFrame:
     return term_statistics(documents, counts_toward_df=F.lit(True))
@@ -67,7 +69,7 @@ def document_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     documents = stored_documents(spark, data_dir)
     frequencies = materialize(_statistics_of_all(documents).drop("term_count"), "document-frequencies")
     n_documents = frequencies.where(~_is_word()).select("doc_freq").scalar()
-    entries = lookup_join(term_counts(documents), frequencies, "term", popularity="doc_freq")
+    entries = lookup_join(term_counts(documents), frequencies, ["term"], popularity="doc_freq")
     tfidf = F.col("term_count") / F.col("n_tokens") * F.log(n_documents / F.col("doc_freq"))
     weighted = entries.select("doc_id", "term", tfidf.alias("tfidf"))
     keywords = top_per_group(weighted, ["doc_id"], [F.round("tfidf", 9).desc(), "term"], k)
@@ -118,7 +120,7 @@ def term_label_chi_square(spark: SparkSession, data_dir: str, min_documents: int
     sizes = materialize(documents.groupBy("label").agg(F.count("*").alias("label_size")), "label-sizes")
     holdings = documents.select("label", F.explode(F.array_distinct("tokens")).alias("term"))
     cells = holdings.groupBy("term", "label").agg(F.count("*").alias("observed"))
-    cells = lookup_join(cells, sizes, "label", popularity="label_size").withColumns(
+    cells = lookup_join(cells, sizes, ["label"], popularity="label_size").withColumns(
         {
             "doc_freq": F.sum("observed").over(Window.partitionBy("term")),
             "n_documents": sizes.agg(F.sum("label_size").cast("double")).scalar(),
@@ -145,7 +147,14 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000
     """
     tokens = stored_documents(spark, data_dir).select(F.explode_outer("tokens").alias("term")).dropna()
     # The sketch errs by less than three tokens in as many as it tracks.
-    leaders = F.call_function("approx_top_k", F.col("term"), F.lit(2 * one_in), F.lit(12 * one_in))
-    summary = tokens.agg(leaders.alias("leaders"), F.count("*").alias("n_tokens"))
+    tracked = F.lit(12 * one_in)
+    # Sketches are merged in two steps, so that no task receives one from every scan task.
+    sketches = tokens.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))).agg(
+        F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"),
+        F.count("*").alias("n_tokens"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
+    summary = sketches.groupBy(F.lit("all")).agg(leaders.alias("leaders"), F.sum("n_tokens").alias("n_tokens"))
     counts = summary.select(F.inline("leaders").alias("term", "approx_count"), "n_tokens")
     return counts.where(F.col("approx_count") >= F.col("n_tokens") * 0.75 / one_in)

@@ -7,6 +7,7 @@ In both, fields are named by position and extra fields are ignored. A field that
 unreadable becomes null and never affects its neighbours.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,27 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fareground.frames import fence
-from fareground.functions.parsing import parse_as
-from fareground.sources.lines import is_archive, read_lines
+from fareground.functions.parsing import parse_as, split_csv, unquote
+from fareground.sources.lines import read_lines
 
-_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_WRITER_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
 
 
-def _text_layout(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in names)
-
-
-def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def split_fields(lines: DataFrame, names: Sequence[str], separator: str = ",") -> DataFrame:
     """Add the plain fields of ``line`` as text columns: null if missing, ``''`` if empty."""
-    fields = F.split("line", ",", len(names) + 1)
+    fields = F.split("line", re.escape(separator), len(names) + 1)
     return lines.withColumns({name: F.get(fields, position) for position, name in enumerate(names)})
 
 
 def csv_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the CSV fields of ``line`` as text columns, without their enclosing quotes."""
-    record = F.from_csv("line", _text_layout(names), _CSV_DIALECT)
-    return lines.withColumn("record", record).select(*lines.columns, "record.*")
+    named = {name: unquote(F.get("fields", position)) for position, name in enumerate(names)}
+    return lines.withColumn("fields", split_csv("line")).withColumns(named).drop("fields")
 
 
 def _typed_value(field: StructField, strict: bool) -> Column:
@@ -81,14 +82,10 @@ def read_csv(
     strict: bool = False,
 ) -> DataFrame:
     """Read ``columns`` (by default all) of a delivery of headerless CSV."""
-    if is_archive(path):
-        fields = csv_fields(read_lines(spark, path).where(F.col("line") != ""), schema.names)
-    else:
-        fields = spark.read.options(**_CSV_DIALECT).csv(path, _text_layout(schema.names), header=False)
+    fields = csv_fields(read_lines(spark, path).where(F.col("line") != ""), schema.names)
     return cast_fields(fields.select(*columns or schema.names), schema, strict)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write headerless CSV files that ``read_csv`` reads back, in place of earlier output."""
-    writer = rows.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat=_TIME_FORMAT)
-    writer.csv(path, header=False)
+    """Write headerless CSV files, which ``read_csv`` reads back, to a new folder."""
+    rows.write.options(**_WRITER_OPTIONS).csv(path, header=False)

@@ -14,6 +14,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or []]
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, or a file's own name; none if the path does not exist."""
+    system, located = _open(spark, path)
+    return [status.getPath().getName() for status in system.listStatus(located)] if system.exists(located) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, located = _open(spark, path)

@@ -54,7 +54,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     takes a scratch copy of them; prefer ``read_lines`` where order plays no role.
     """
     if is_archive(path):
-        return spread(read_parquet(spark, path, schemas.LINES))
+        return read_parquet(spark, path, schemas.LINES)
     return _numbered(spark.read.text(path))
 
 
@@ -73,7 +73,7 @@ def _numbered(text: DataFrame) -> DataFrame:
     last_line_id = F.sum("n_lines").over(Window.orderBy(*split))
     shifts = materialize(splits.select(*split, (last_line_id - F.col("last_serial")).alias("shift")), "shifts")
     line_id = F.col("serial") + F.col("shift")
-    return spread(scanned).join(shifts, split).select(line_id.alias("line_id"), "file_name", "line")
+    return scanned.join(shifts, split).select(line_id.alias("line_id"), "file_name", "line")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -84,5 +84,5 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column as text files, in place of earlier output."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write the ``line`` column as text files to a new folder."""
+    lines.select("line").write.text(path)

@@ -1,5 +1,6 @@
 """Parquet tables that are updated by writing a new version beside the old one."""
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,37 +9,34 @@ from pyspark.sql import functions as F
 
 from fareground.sources.filesystem import matching_paths
 
-_PREFIX = "version-"
-
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table kept as numbered folders ``version-N`` under ``path``.
+    """A table kept as folders ``version-N-ATTEMPT`` under ``path``.
 
-    A version counts once Spark has put its ``_SUCCESS`` marker there. A writer that is stopped thus
-    leaves the earlier version readable, and writing the same version again is harmless, which is what
-    a restarted job or a replayed stream batch does. One writer at a time is assumed. Old versions are
-    kept, because a reader may still be using them.
+    A folder counts once Spark has put its ``_SUCCESS`` marker there. A writer that is stopped thus leaves
+    the earlier version readable, and writing the same version again is harmless, which is what a
+    restarted job or a repeated stream batch does. One writer at a time is assumed. No folder is ever
+    removed, because a reader may still be using it.
     """
 
     spark: SparkSession
     path: str
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """The newest complete version, optionally among those below ``before``."""
-        markers = matching_paths(self.spark, f"{self.path}/{_PREFIX}*/_SUCCESS")
-        versions = (int(marker.split("/")[-2].removeprefix(_PREFIX)) for marker in markers)
-        return max((version for version in versions if before is None or version < before), default=None)
+    def _complete_versions(self) -> dict[int, str]:
+        markers = matching_paths(self.spark, f"{self.path}/version-*/_SUCCESS")
+        folders = sorted(marker.removesuffix("/_SUCCESS") for marker in markers)
+        return {int(folder.split("-")[-2]): folder for folder in folders}
 
     def next_version(self) -> int:
         """The number that a batch writer should give its output."""
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        return max(self._complete_versions(), default=-1) + 1
 
     def read_before(self, version: int | None) -> DataFrame | None:
         """What the table held before ``version`` was written; None if it did not exist."""
-        earlier = self.latest_version(version)
-        return None if earlier is None else self.spark.read.parquet(self._folder(earlier))
+        folders = self._complete_versions()
+        earlier = [number for number in folders if version is None or number < version]
+        return self.spark.read.parquet(folders[max(earlier)]) if earlier else None
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -49,8 +47,8 @@ class SnapshotTable:
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of ``version``."""
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/version-{version}-{time.time_ns()}")
 
     def with_changes(self, changes: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
         """The rows from before ``version``, with ``changes`` replacing those of the same ``keys``.
@@ -65,6 +63,3 @@ class SnapshotTable:
         both = changes.withColumn("is_change", F.lit(True)).unionByName(earlier)
         newest = [F.max_by(name, "is_change").alias(name) for name in changes.columns if name not in keys]
         return both.groupBy(*keys).agg(*newest).select(*changes.columns)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version}"

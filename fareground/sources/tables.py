@@ -1,28 +1,40 @@
 """Parquet tables, and the data folder that holds the inputs as ``NAME.parquet``."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareground.frames import collect_bounded
 from fareground.sources import schemas
+from fareground.sources.filesystem import entry_names
 
 # A stop list is configuration that travels with every task, so it has to be small.
 MAX_STOP_WORDS = 100_000
 
+# Data files, and the hidden markers and work folders of the committers.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*\.parquet|_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging-.*")
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Open a Parquet table. Declaring the schema spares a job that reads file footers."""
     return spark.read.schema(schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Store ``rows`` in place of earlier or half-written output."""
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, replace: bool = False) -> None:
+    """Store ``rows`` at a new path or, with ``replace``, in place of earlier or half-written output.
+
+    A path that holds anything but a Parquet table written by Spark is never replaced, so a mistaken
+    argument cannot cost a delivery or a data folder.
+    """
+    if replace and not all(map(_WRITTEN_BY_SPARK.fullmatch, entry_names(rows.sparkSession, path))):
+        raise FileExistsError(f"{path} holds something other than earlier output")
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
 
 
-def stage(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` at ``path`` and return the table as read back."""
-    write_parquet(rows, path)
+def stage(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Store ``rows`` as ``write_parquet`` does, and return the table as read back."""
+    write_parquet(rows, path, replace)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareground.frames import spread
 from fareground.operators import trip_lines
 from fareground.operators import trips as ops
-from fareground.operators.aggregates import top_per_group
+from fareground.operators.aggregates import thin_out_copies, top_per_group
 from fareground.operators.skew import Skew
 from fareground.sources.schemas import TRIPS
 from fareground.sources.tables import read_table, read_trip_tables
@@ -28,8 +28,9 @@ def ingest_trips(lines: DataFrame, output: Output) -> list[StreamingQuery]:
     A line may end before its cost.
     """
     verdicts = trip_lines.judged(lines, min_fields=len(TRIPS) - 1)
+    new_trips = thin_out_copies(trip_lines.accepted(verdicts)).dropDuplicates()
     return [
-        output.append(trip_lines.accepted(verdicts).dropDuplicates(), "trips", large_state=True),
+        output.append(new_trips, "trips", large_state=True),
         output.append(trip_lines.rejected(verdicts), "quarantine"),
     ]
 

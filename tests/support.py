@@ -132,7 +132,7 @@ def stopping_writes(table_name, committed=False):
         write(table, rows, version)
         if Path(table.path).name == table_name:
             if not committed:
-                Path(f"{table.path}/version-{version}/_SUCCESS").unlink()
+                max(Path(table.path).glob(f"version-{version}-*/_SUCCESS")).unlink()
             raise InterruptedError("stopped by the test")
 
     return mock.patch.object(SnapshotTable, "write", write_and_stop)

@@ -56,7 +56,7 @@ def test_a_type_without_a_parser_is_refused(spark):
 
 def test_commas_inside_quotes_separate_no_fields(spark):
     lines = {"": 1, "a,b,": 3, '"a,b",c': 2, '"a"",b",c': 2, 'a"b,c"d': 2, '"' + "x," * 50_000 + '"': 1}
-    assert evaluate(spark, parsing.csv_field_count("x"), lines) == list(lines.values())
+    assert evaluate(spark, F.size(parsing.split_csv("x")), lines) == list(lines.values())
 
 
 def test_durations_ignore_daylight_saving(spark):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareground.frames import local_table
-from fareground.operators.aggregates import top_per_group
+from fareground.operators.aggregates import thin_out_copies, top_per_group
 from fareground.operators.concurrency import peak_overlap
 from fareground.operators.joins import lookup_join, with_strategy
 from fareground.operators.percentiles import grouped_percentiles
@@ -72,6 +72,11 @@ def test_peaks_match_counting_at_every_start(spark):
     assert_same_rows(peak_overlap(table, ["key"], "a", "b").collect(), expected)
 
 
+def test_thinning_leaves_each_task_one_copy(spark):
+    flood = spark.range(0, 9000, 1, 3).select(F.when(F.col("id") % 2 == 0, "copy").alias("text"))
+    assert Counter(thin_out_copies(flood).collect()) == {("copy",): 3, (None,): 3}
+
+
 def test_a_heavy_row_takes_only_the_places_there_are(spark):
     table = local_table(spark, [(1, 9, 2), (1, 8, 10**15), (1, 7, 1)], "key int, score int, n bigint")
     top = top_per_group(table, ["key"], [F.desc("score")], 4, weight="n")
@@ -106,7 +111,7 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     keys = [key for key in range(1, 40) for _ in range(200 // key**2 + 1)]
     rows = local_table(spark, [(key,) for key in keys], "key int")
     lookup = local_table(spark, Counter(keys).items(), "key int, uses bigint")
-    joined = lookup_join(rows, lookup, "key", "uses", max_broadcast_rows=10)
+    joined = lookup_join(rows, lookup, ["key"], "uses", max_broadcast_rows=10)
     assert_same_rows(joined.collect(), [(key, keys.count(key)) for key in keys])
 
 

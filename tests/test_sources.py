@@ -1,20 +1,21 @@
 """Real text files, line archives, versioned tables and the scratch folder."""
 
 import gzip
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from fareground.frames import collect_bounded, local_table, spread
 from fareground.plans import centroids, centroids_sql, loading, loading_sql, longest_trips, longest_trips_sql
 from fareground.scratch import materialize, shared_folder
-from fareground.sources.delimited import read_csv, read_plain
+from fareground.sources.delimited import parse_csv, read_csv, read_plain
 from fareground.sources.lines import list_files, read_lines, read_numbered_lines
-from fareground.sources.schemas import TRIPS, VENDORS
+from fareground.sources.schemas import COMPLAINT_FIELDS, TRIPS, VENDORS
 from fareground.sources.snapshots import SnapshotTable
-from fareground.sources.tables import table_path
+from fareground.sources.tables import stage, table_path
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -34,6 +35,21 @@ def test_text_files_read_like_their_archive(spark, awkward_dir, tmp_path, reader
     assert_same_rows(from_files.collect(), reader(spark, table_path(awkward_dir, name), schema).collect())
 
 
+def test_any_text_survives_a_trip_through_csv(spark):
+    # Made-up junk of the characters that CSV parsers treat specially.
+    rng, alphabet = random.Random(9), 'a ,""\n\r\t\\\0#\ufeff\uffff\U0001f695'
+    records = [["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(3)] for _ in range(5000)]
+    records.append(["wide"] * 30_000)
+
+    def encoded(field):
+        needs_quotes = set(field) & set(',"\n') or rng.random() < 0.2
+        return '"' + field.replace('"', '""') + '"' if needs_quotes else field
+
+    lines = local_table(spark, [(",".join(map(encoded, record)),) for record in records], "line string")
+    expected = [tuple(field or None for field in record[:3]) for record in records]
+    assert parse_csv(lines, COMPLAINT_FIELDS).collect() == expected
+
+
 def test_jobs_take_real_files(spark, sample_dir, tmp_path):
     trips, vendors = (unpack_lines(sample_dir, name, tmp_path / name) for name in ("trip_lines", "vendor_lines"))
     results = {
@@ -92,13 +108,27 @@ def test_strict_reading_checks_vendors_and_allows_empty_fields(spark, tmp_path):
         longest_trips.longest_from_text(spark, trips, bad_code, strict=True).collect()
 
 
+def test_only_earlier_output_is_replaced_and_only_on_request(spark, tmp_path):
+    table = str(tmp_path / "table")
+    stage(spark.range(2), table)
+    with pytest.raises(AnalysisException, match="already exists"):
+        stage(spark.range(3), table)
+    assert stage(spark.range(3), table, replace=True).count() == 3
+
+    delivery = write_text(tmp_path / "inbox/trips.csv", [trip_line()])
+    for mistaken in (str(tmp_path), str(tmp_path / "inbox"), delivery):
+        with pytest.raises(FileExistsError):
+            stage(spark.range(3), mistaken, replace=True)
+    assert Path(delivery).exists()
+
+
 def test_a_half_written_version_is_invisible_and_replaceable(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.write(spark.range(2), 9)
     table.write(spark.range(5), 10)
-    (tmp_path / "table/version-10/_SUCCESS").unlink()
+    next(tmp_path.glob("table/version-10-*/_SUCCESS")).unlink()
     assert (table.read().count(), table.next_version()) == (2, 10)
     table.write(spark.range(3), 10)
     assert (table.read().count(), table.read_before(10).count()) == (3, 2)

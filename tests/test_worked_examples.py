@@ -68,7 +68,10 @@ def test_narrow_coordinates_are_stored_in_32_bits(spark, deliveries, tmp_path):
 def test_the_joined_trips_stay_available_to_sql(spark, deliveries):
     longest_trips.longest_from_csv(spark, *deliveries, view="rides")
     assert spark.sql("SELECT count(*), max(duration_s) FROM rides").first() == (7, 5400)
-    assert spark.sql("SELECT count(*), sum(n_pairs) FROM rides_weighted").first() == (6, 7)
+    pair = "id, vendor, distance_km, duration_s"
+    weighted = spark.sql(f"SELECT {pair}, sum(n_pairs) FROM rides_weighted GROUP BY ALL").collect()
+    assert len(weighted) == 6
+    assert_same_rows(weighted, spark.sql(f"SELECT {pair}, count(*) FROM rides GROUP BY ALL").collect())
 
 
 def test_analysts_bring_their_own_sql(spark, tmp_path):
