@@ -15,9 +15,10 @@ class Centre(NamedTuple):
     n_points: int = 0
 
 
-def nearest_centre(lon: str, lat: str, centres: Sequence[Centre]) -> Column:
-    """The index of the closest centre by Euclidean distance in degrees; the lowest wins a tie."""
-    gaps = [(F.col(lon) - centre.lon, F.col(lat) - centre.lat) for centre in centres]
+def _nearest(lon: str, lat: str, k: int) -> Column:
+    """The index of the closest of ``centres`` by Euclidean distance in degrees; the lowest wins a tie."""
+    centres = F.col("centres")
+    gaps = [(F.col(lon) - centres[2 * number], F.col(lat) - centres[2 * number + 1]) for number in range(k)]
     squared = F.array(*[east * east + north * north for east, north in gaps])
     return F.array_position(squared, F.array_min(squared)) - 1
 
@@ -28,13 +29,14 @@ def refine_centres(points: DataFrame, lon: str, lat: str, centres: Sequence[Cent
     A centre without points stays where it is. Each step is one scan of ``points``, which the caller
     should cache, and shuffles one row per centre and task.
     """
-    centres = list(centres)
-    for _ in range(steps if centres else 0):
-        assigned = points.withColumn("cluster", nearest_centre(lon, lat, centres))
+    if not centres:
+        return []
+    nearest = _nearest(lon, lat, len(centres))
+    for _ in range(steps):
+        # As a generated column the centres are data, not code, so every step reuses one compiled plan.
+        positions = F.explode(F.lit([[degrees for centre in centres for degrees in (centre.lon, centre.lat)]]))
+        assigned = points.withColumn("centres", positions).withColumn("cluster", nearest)
         means = assigned.groupBy("cluster").agg(F.avg(lon), F.avg(lat), F.count("*")).collect()
         found = {cluster: Centre(*summary) for cluster, *summary in means}
-        moved = [found.get(cluster, centre._replace(n_points=0)) for cluster, centre in enumerate(centres)]
-        if moved == centres:
-            break
-        centres = moved
-    return centres
+        centres = [found.get(cluster, centre._replace(n_points=0)) for cluster, centre in enumerate(centres)]
+    return list(centres)

@@ -1,12 +1,11 @@
 """Themes of the complaints, found without their labels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareground.frames import fence
-from fareground.functions import text
+from fareground.functions import text, vectors
 from fareground.operators.documents import is_labelled
 from fareground.operators.sampling import SEED
 from fareground.operators.vocabulary import Vocabulary, leading_words
@@ -15,12 +14,11 @@ from fareground.scratch import materialize
 
 
 def _with_topic(vectorized: DataFrame, n_topics: int, seed: int) -> DataFrame:
-    """K-means on vectors of length 1, so that texts are compared by their mix of words, not its sharpness."""
+    """K-means by angle, so that texts are compared by their mix of words rather than by its sharpness."""
     if vectorized.isEmpty():
         return vectorized.withColumn("topic", F.lit(0))
-    directions = Normalizer(p=2.0, inputCol="features", outputCol="direction").transform(vectorized)
-    clustering = KMeans(featuresCol="direction", predictionCol="topic", k=n_topics, seed=seed)
-    return clustering.fit(directions).transform(directions)
+    clustering = KMeans(predictionCol="topic", k=n_topics, distanceMeasure="cosine", seed=seed)
+    return clustering.fit(vectorized).transform(vectorized)
 
 
 def _product_mix(assigned: DataFrame) -> DataFrame:
@@ -45,12 +43,12 @@ def complaint_topics(
 
     Labels play no part in the grouping. They are shown afterwards: a theme whose ``leading_label`` has a
     small share cuts across the products and points to an issue that the product list misses. Complaints
-    without a vocabulary word belong to no theme.
+    without a word of any weight belong to no theme.
     """
     documents = stored_documents(spark, data_dir)
     vocabulary = Vocabulary.fit(documents, vocabulary_size, counts_toward_df=F.lit(True))
-    vectorized = fence(vocabulary.vectorize(documents).select("label", "n_known", "features"))
-    assigned = _with_topic(materialize(vectorized.where(F.col("n_known") > 0), "vectors"), n_topics, seed)
+    vectorized = fence(vocabulary.vectorize(documents).select("label", "features"))
+    assigned = _with_topic(materialize(vectorized.where(vectors.total("features") > 0), "vectors"), n_topics, seed)
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     leaders = leading_words(assigned, vocabulary, "topic", n_words)
