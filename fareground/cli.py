@@ -30,7 +30,7 @@ from fareground.plans import (
     words,
 )
 from fareground.session import build_session
-from fareground.streaming import complaints, trips
+from fareground.streaming import complaints, follow, trips
 
 Job = Callable[..., DataFrame]
 
@@ -51,6 +51,7 @@ _JOB_MODULES = (
     topics,
     trips,
     complaints,
+    follow,
     trip_steps,
     complaint_steps,
 )

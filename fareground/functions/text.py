@@ -1,5 +1,6 @@
 """Cleaning free text and cutting it into words. Whole texts are always processed."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fareground.functions import ColumnOrName, as_column
 
+_WORD = "[a-z]+"
+
 
 def letters_only(text: ColumnOrName) -> Column:
     """The lower-cased text with each run of anything but a-z and spaces replaced by one space."""
@@ -15,14 +18,30 @@ def letters_only(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The maximal a-z runs of the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def _among(listed: Collection[str]) -> str:
+    """SQL for a hashed lookup. As text, a long list reaches Spark in one call rather than one per word.
+
+    Only runs of a-z can equal a token, so other entries are left out and nothing needs escaping.
+    """
+    return "IN ('" + "', '".join(word for word in listed if re.fullmatch(_WORD, word)) + "')"
+
+
+def without_words(tokens: str, unwanted: Collection[str]) -> Column:
+    """The words in the column ``tokens`` that are not ``unwanted``, with order and repeats kept."""
+    return F.expr(f"filter(`{tokens}`, token -> token NOT {_among(unwanted)})")
+
+
+def only_words(tokens: str, wanted: Collection[str]) -> Column:
+    """The words in the column ``tokens`` that are ``wanted``, with order and repeats kept."""
+    return F.expr(f"filter(`{tokens}`, token -> token {_among(wanted)})")
 
 
-def without_words(tokens: ColumnOrName, unwanted: Collection[str]) -> Column:
-    """The tokens that are not ``unwanted``, with order and repeats kept."""
-    if not unwanted:
-        return as_column(tokens)
-    return F.filter(tokens, lambda token: ~token.isin(*unwanted))
+def has_any_word(tokens: str, wanted: Collection[str]) -> Column:
+    """Whether the column ``tokens`` holds a ``wanted`` word."""
+    return F.expr(f"exists(`{tokens}`, token -> token {_among(wanted)})")
 
 
 def space_separated(values: ColumnOrName) -> Column:

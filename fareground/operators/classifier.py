@@ -59,6 +59,27 @@ def accuracy_by(predictions: DataFrame, *keys: str) -> DataFrame:
     return predictions.groupBy(*keys).agg(F.count("*").alias("n_scored"), accuracy().alias("accuracy"))
 
 
+def scores_per_label(predictions: DataFrame) -> DataFrame:
+    """How often each label is true, predicted and both, with its ``precision``, ``recall`` and ``f1``."""
+    roles = predictions.select(
+        F.posexplode(F.array("label", "predicted_label")).alias("role", "label"),
+        (F.col("predicted_label") == F.col("label")).alias("is_right"),
+    )
+    is_truth = F.col("role") == 0
+    counts = roles.dropna(subset="label").groupBy("label").agg(
+        F.count_if(is_truth).alias("n_true"),
+        F.count_if(~is_truth).alias("n_predicted"),
+        F.count_if(is_truth & F.col("is_right")).alias("n_right"),
+    )
+    return counts.withColumns(
+        {
+            "precision": F.try_divide("n_right", "n_predicted"),
+            "recall": F.try_divide("n_right", "n_true"),
+            "f1": 2 * F.col("n_right") / (F.col("n_true") + F.col("n_predicted")),
+        }
+    )
+
+
 def _trainer(n_terms: int, hidden_units: int, n_labels: int, seed: int) -> Estimator:
     if hidden_units:
         layers = [n_terms, hidden_units, n_labels]

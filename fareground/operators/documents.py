@@ -31,6 +31,11 @@ def with_label(complaints: DataFrame) -> DataFrame:
     return complaints.withColumn("label", F.lower("product"))
 
 
+def with_words(complaints: DataFrame) -> DataFrame:
+    """Add all words of the narrative as ``tokens``."""
+    return complaints.withColumn("tokens", text.words("narrative"))
+
+
 def is_labelled() -> Column:
     """Whether the filer chose a product; never null."""
     return F.col("label").isNotNull() & (F.col("label") != "")
@@ -43,8 +48,8 @@ def labelled(documents: DataFrame) -> DataFrame:
 
 def to_documents(complaints: DataFrame, stop_words: Collection[str], date_prefix: str = DATE_PREFIX) -> DataFrame:
     """Keep the valid complaints, and add ``label`` and ``tokens``: the words that are no stop words."""
-    tokens = text.without_words(text.words("narrative"), stop_words)
-    return with_label(valid_records(complaints, date_prefix)).withColumn("tokens", tokens)
+    documents = with_words(with_label(valid_records(complaints, date_prefix)))
+    return documents.withColumn("tokens", text.without_words("tokens", stop_words)) if stop_words else documents
 
 
 def term_counts(documents: DataFrame) -> DataFrame:

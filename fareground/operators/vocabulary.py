@@ -8,7 +8,8 @@ Fitting is one pass that shuffles a partial count per word and task. Weighting i
 shuffle at all, because the vocabulary is small by definition and travels to the documents.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import astuple, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -16,8 +17,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareground.frames import collect_bounded, fence, local_table
-from fareground.functions import ColumnOrName, vectors
+from fareground.frames import fence, local_table
+from fareground.functions import ColumnOrName, text, vectors
 from fareground.operators.aggregates import first_rows, top_per_group
 from fareground.operators.documents import is_labelled, labelled
 from fareground.sources.tables import write_parquet
@@ -28,7 +29,7 @@ MAX_VOCABULARY_SIZE = 262_144
 # No token is empty, so this term is free to describe the corpus as a whole.
 CORPUS_TERM = ""
 
-_SAVED_LAYOUT = "term_index int, term string, idf double"
+_SAVED_LAYOUT = "terms array<string>, idf array<double>, n_documents bigint"
 
 
 def term_statistics(documents: DataFrame, counts_toward_df: Column | None = None) -> DataFrame:
@@ -80,6 +81,7 @@ class Vocabulary:
 
     terms: tuple[str, ...]
     idf: tuple[float, ...]
+    n_documents: int
 
     def __len__(self) -> int:
         return len(self.terms)
@@ -89,38 +91,30 @@ class Vocabulary:
         cls, documents: DataFrame, size: int = VOCABULARY_SIZE, counts_toward_df: Column | None = None
     ) -> "Vocabulary":
         """Choose the ``size`` most frequent tokens of ``documents``."""
-        return cls.from_table(vocabulary_table(term_statistics(documents, counts_toward_df), size))
-
-    @classmethod
-    def from_table(cls, table: DataFrame) -> "Vocabulary":
-        """Fetch a table of ``term_index``, ``term`` and ``idf``."""
-        rows = sorted(collect_bounded(table.select("term_index", "term", "idf"), MAX_VOCABULARY_SIZE, "terms"))
-        return cls(tuple(row.term for row in rows), tuple(row.idf or 0.0 for row in rows))
+        leaders = leading_terms(term_statistics(documents, counts_toward_df), size).collect()
+        if not leaders:
+            return cls((), (), 0)
+        corpus, *rows = sorted(leaders, key=lambda row: row.place)
+        idf = (math.log(corpus.doc_freq / row.doc_freq) if row.doc_freq else 0.0 for row in rows)
+        return cls(tuple(row.term for row in rows), tuple(idf), corpus.doc_freq)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read what ``save`` wrote."""
-        return cls.from_table(spark.read.schema(_SAVED_LAYOUT).parquet(path))
+        saved = spark.read.schema(_SAVED_LAYOUT).parquet(path).first()
+        return cls(tuple(saved.terms), tuple(saved.idf), saved.n_documents)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the terms and their idf values as Parquet at a new path."""
-        write_parquet(self.to_table(spark).coalesce(1), path)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per term: ``term_index``, ``term`` and ``idf``."""
-        return local_table(spark, zip(range(len(self)), self.terms, self.idf), _SAVED_LAYOUT)
+        write_parquet(local_table(spark, [astuple(self)], _SAVED_LAYOUT), path)
 
     def head(self, size: int) -> "Vocabulary":
         """What fitting with a smaller ``size`` would have given."""
-        return Vocabulary(self.terms[:size], self.idf[:size])
-
-    def knows(self, token: Column) -> Column:
-        """Whether a token is a term."""
-        return token.isin(list(self.terms))
+        return Vocabulary(self.terms[:size], self.idf[:size], self.n_documents)
 
-    def encode(self, tokens: ColumnOrName) -> Column:
-        """The positions of the known tokens, in text order and with repeats."""
-        known = F.filter(tokens, self.knows)
+    def encode(self, tokens: str) -> Column:
+        """The positions of the known words in the column ``tokens``, in text order and with repeats."""
+        known = text.only_words(tokens, self.terms)
         return F.transform(known, lambda token: (F.array_position(self._as_array(), token) - 1).cast("int"))
 
     def decode(self, term_index: ColumnOrName) -> Column:
@@ -128,7 +122,7 @@ class Vocabulary:
         return F.get(self._as_array(), term_index)
 
     def _as_array(self) -> Column:
-        return F.lit(list(self.terms)).cast("array<string>")
+        return F.split(F.lit(" ".join(self.terms)), " ")
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
         """Replace ``narrative`` and ``tokens`` by sparse vectors and the number of known tokens.

@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareground.frames import cached, local_table, side_by_side
-from fareground.operators.classifier import TextClassifier, accuracy_by, count_labels
-from fareground.operators.documents import is_labelled, labelled
+from fareground.operators.classifier import TextClassifier, accuracy_by, count_labels, scores_per_label
+from fareground.operators.documents import complaint_fields, is_labelled, labelled, to_documents
 from fareground.operators.sampling import SEED, TRAIN_SHARE, unseen_examples, with_fold, with_split
 from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
-from fareground.plans.corpus import delivered_documents, fitted_corpus, stored_documents, stored_examples
+from fareground.plans.corpus import (
+    delivered_documents,
+    fitted_corpus,
+    quoted_documents,
+    stored_documents,
+    stored_examples,
+)
 from fareground.plans.reporting import publish_report
 from fareground.scratch import materialize, scratch_path
+from fareground.sources.lines import read_lines
 from fareground.sources.tables import read_stop_words, stage, table_path
 
 _log = logging.getLogger(__name__)
@@ -41,14 +48,18 @@ def classify_text(
     vocabulary_size: int = VOCABULARY_SIZE,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
+    quoted: bool = False,
 ) -> DataFrame:
     """From delivered complaint text to one row: the size of every step and the test ``accuracy``.
 
     The test rows are the distinct labelled vectors that training did not have. ``majority_share`` is what
     always guessing their commonest label would score. The features are fitted before the split, which is
     logged and attached to the ``accuracy`` column as its comment.
+
+    Lines are cut at every comma unless the files are read as ``quoted`` CSV, which keeps narratives whole.
     """
-    documents = delivered_documents(spark, complaints_path, stop_words).withColumnRenamed("line_id", "doc_id")
+    read = quoted_documents if quoted else delivered_documents
+    documents = read(spark, complaints_path, stop_words).withColumnRenamed("line_id", "doc_id")
     vocabulary = Vocabulary.fit(documents, vocabulary_size)
     split = with_split(stored_examples(documents, vocabulary), train_share, seed)
     labels = count_labels(split)
@@ -62,7 +73,7 @@ def classify_text(
     n_test = F.sum("n_rows")
     _log.warning(LEAKAGE_NOTE)
     return per_label.agg(
-        F.lit(documents.count()).cast("long").alias("n_documents"),
+        F.lit(vocabulary.n_documents).cast("long").alias("n_documents"),
         F.lit(len(vocabulary)).alias("n_terms"),
         F.lit(sum(labels.values())).cast("long").alias("n_vectors"),
         F.lit(len(labels)).alias("n_labels"),
@@ -78,6 +89,12 @@ def text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_text(spark, table_path(data_dir, "complaint_lines"), read_stop_words(spark, data_dir))
 
 
+def whole_text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``text_classification`` on whole quoted narratives, to show what cutting them at a comma costs."""
+    delivery = table_path(data_dir, "complaint_lines")
+    return classify_text(spark, delivery, read_stop_words(spark, data_dir), quoted=True)
+
+
 def classifier_fit(
     spark: SparkSession, data_dir: str, model_path: str | None = None, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
@@ -87,6 +104,22 @@ def classifier_fit(
     return TextClassifier.load(spark, model_path).weights(spark)
 
 
+def predict_lines(lines: DataFrame, classifier: TextClassifier) -> DataFrame:
+    """The predicted product of each valid complaint line of a table or a stream.
+
+    A prediction carries the line's ``line_id``, or else all of its columns. The ``filed_label`` is passed
+    along for comparison; the classifier never sees it.
+    """
+    identity = ["line_id"] if "line_id" in lines.columns else lines.columns
+    scored = classifier.classify(to_documents(complaint_fields(lines), stop_words=()))
+    return scored.select(*identity, F.col("label").alias("filed_label"), "n_known", "predicted_label")
+
+
+def classify_delivery(spark: SparkSession, complaints_path: str, model_path: str) -> DataFrame:
+    """Predict the product of delivered complaint lines with the classifier saved at ``model_path``."""
+    return predict_lines(read_lines(spark, complaints_path), TextClassifier.load(spark, model_path))
+
+
 def classifier_predict(
     spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SEED
 ) -> DataFrame:
@@ -125,6 +158,11 @@ def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classifier_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision, recall and F1 per product, since overall accuracy hides the rare ones."""
+    return scores_per_label(classifier_predict(spark, data_dir).where(~F.col("is_train")))
+
+
 def classifier_cross_validation(
     spark: SparkSession, data_dir: str, output: str | None = None, folds: int = 4, seed: int = SEED
 ) -> DataFrame:

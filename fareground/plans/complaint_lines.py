@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from fareground.functions import text
 from fareground.functions.parsing import occurrences
-from fareground.operators.documents import DATE_PREFIX, complaint_fields, to_documents, valid_records, with_label
+from fareground.operators.documents import (
+    DATE_PREFIX,
+    complaint_fields,
+    to_documents,
+    valid_records,
+    with_label,
+    with_words,
+)
 from fareground.operators.running import with_row_number
 from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from fareground.sources.lines import read_lines, read_numbered_lines
@@ -29,9 +36,9 @@ def complaint_line_funnel(spark: SparkSession, data_dir: str, vocabulary_size: i
         .when(~F.col("date_received").startswith(DATE_PREFIX), "wrong_date")
         .when(F.col("narrative") == "", "empty_text")
         .when(F.col("product") == "", "no_label")
-        .when(F.exists(text.words("narrative"), vocabulary.knows), "usable")
+        .when(text.has_any_word("tokens", vocabulary.terms), "usable")
         .otherwise("no_term")
     )
-    return lines.groupBy("file_name", outcome.alias("outcome")).agg(
+    return with_words(lines).groupBy("file_name", outcome.alias("outcome")).agg(
         F.count("*").alias("n_lines"), F.count_if(occurrences("line", ",") > 2).alias("n_cut")
     )

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareground.frames import spread
 from fareground.operators.documents import complaint_fields, to_documents
+from fareground.operators.quoted_records import join_quoted_lines
 from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from fareground.scratch import materialize
+from fareground.sources.delimited import parse_csv
 from fareground.sources.lines import read_numbered_lines
+from fareground.sources.schemas import COMPLAINT_FIELDS
 from fareground.sources.tables import read_stop_words, read_table
 
 
@@ -22,6 +25,12 @@ def delivered_documents(spark: SparkSession, complaints_path: str, stop_words: C
     return to_documents(complaint_fields(spread(read_numbered_lines(spark, complaints_path))), stop_words)
 
 
+def quoted_documents(spark: SparkSession, complaints_path: str, stop_words: Collection[str]) -> DataFrame:
+    """The documents of delivered complaint CSV with their whole narratives, named by their first ``line_id``."""
+    records = join_quoted_lines(read_numbered_lines(spark, complaints_path))
+    return to_documents(materialize(parse_csv(records, COMPLAINT_FIELDS, ["line_id"]), "complaints"), stop_words)
+
+
 def fitted_corpus(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZE) -> tuple[DataFrame, Vocabulary]:
     """The stored documents and the vocabulary fitted on all of them."""
     documents = stored_documents(spark, data_dir)

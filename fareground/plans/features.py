@@ -28,7 +28,7 @@ def _entries(spark: SparkSession, data_dir: str, vocabulary_size: int, **columns
 def _example_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` and ``label`` of the examples; finding one known word is enough, so no vector is built."""
     documents, vocabulary = fitted_corpus(spark, data_dir)
-    return labelled(documents).where(F.exists(text.words("narrative"), vocabulary.knows)).select("doc_id", "label")
+    return labelled(documents).where(text.has_any_word("tokens", vocabulary.terms)).select("doc_id", "label")
 
 
 def term_frequency(spark: SparkSession, data_dir: str, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:

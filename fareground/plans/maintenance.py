@@ -1,6 +1,7 @@
 """Stored tables that outlive a run: merged, extended or partly replaced as new data comes."""
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from fareground.sources.delimited import parse_csv
 from fareground.sources.lines import list_files, read_lines, read_numbered_lines
 from fareground.sources.schemas import TRIPS
 from fareground.sources.snapshots import SnapshotTable
-from fareground.sources.tables import read_parquet, read_table, stage, table_path
+from fareground.sources.tables import read_parquet, read_table, stage, stage_bucketed, table_path
 
 # The names of the files of one run become a filter in its plan.
 MAX_FILES_PER_RUN = 10_000
@@ -141,6 +142,23 @@ def store_trips_by_day(spark: SparkSession, data_dir: str, store: str | None = N
     )
 
 
+def bucketed_longest_trip(
+    spark: SparkSession, data_dir: str, store: str | None = None, prefix: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store both trip tables in buckets by id, and find each vendor's longest trip without a join shuffle.
+
+    The shuffle is paid once, for all later reports over the catalog tables ``PREFIX_trips`` and
+    ``PREFIX_trip_vendors``. By default there are as many buckets as shuffle partitions.
+    """
+    store, prefix = store or scratch_path(spark, "buckets"), prefix or f"bucketed_{uuid.uuid4().hex}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    trips, vendors = (
+        stage_bucketed(read_table(spark, data_dir, name), f"{prefix}_{name}", f"{store}/{name}", "id", buckets)
+        for name in ("trips", "trip_vendors")
+    )
+    return ops.longest_per_vendor(ops.measured_pairs(trips, vendors))
+
+
 def daily_sketches(trips: DataFrame) -> DataFrame:
     """Per ``trip_date``: ``n_rows`` and HyperLogLog sketches of the ``ids`` and the pickup ``points``."""
     # Ids are hashed first because the sketch would pass over an empty string.

@@ -1,6 +1,7 @@
 """The results of ``maintenance`` in DuckDB's SQL."""
 
 from fareground.plans import common_sql as sql
+from fareground.plans.longest_trips_sql import longest_per_vendor
 
 MERGED_TRIPS = f"""
 WITH delivered AS (
@@ -16,6 +17,8 @@ SELECT {sql.DATE} AS trip_date, {sql.HOUR} AS hour_of_day, count(*) AS n_trips,
 FROM {sql.CSV_TRIPS} WHERE {sql.LOCATED} AND start_ts IS NOT NULL GROUP BY 1, 2
 """
 
+LONGEST_STORED_TRIP = longest_per_vendor("trips", "trip_vendors")
+
 STORED_DAYS = f"""
 SELECT {sql.DATE} AS trip_date, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
        min(start_ts) AS first_start, max(start_ts) AS last_start

@@ -38,6 +38,19 @@ def stage(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def stage_bucketed(rows: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``rows`` at a new path as the catalog table ``name``, in buckets by ``key``, and return it.
+
+    Tables with the same buckets join without a shuffle. Rebalancing gives each bucket one file, but
+    splits the bucket of a hot key over several tasks.
+    """
+    if entry_names(rows.sparkSession, path):
+        raise FileExistsError(f"{path} already exists")
+    writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=path)
+    return rows.sparkSession.table(name)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"

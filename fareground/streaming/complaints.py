@@ -7,14 +7,13 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareground.frames import spread
 from fareground.operators.classifier import TextClassifier
-from fareground.operators.documents import complaint_fields, to_documents
+from fareground.operators.documents import to_documents
 from fareground.operators.vocabulary import VOCABULARY_SIZE, leading_terms, term_statistics, vocabulary_table
-from fareground.plans.classification import train_on
+from fareground.plans.classification import predict_lines, train_on
 from fareground.plans.corpus import stored_documents
 from fareground.scratch import scratch_path
 from fareground.sources.tables import read_stop_words, read_table
@@ -42,15 +41,8 @@ def track_vocabulary(
 
 
 def route_complaints(lines: DataFrame, output: Output, classifier: TextClassifier) -> list[StreamingQuery]:
-    """Append the predicted product of each valid complaint line to ``predictions``.
-
-    A prediction carries the ``line_id`` of an archived line, or else the file name and the line itself.
-    The filed label is passed along for comparison; the classifier never sees it.
-    """
-    identity = ["line_id"] if "line_id" in lines.columns else lines.columns
-    scored = classifier.classify(to_documents(complaint_fields(lines), stop_words=()))
-    predictions = scored.select(*identity, F.col("label").alias("filed_label"), "n_known", "predicted_label")
-    return [output.append(predictions, "predictions")]
+    """Append the predicted product of each valid complaint line to ``predictions``."""
+    return [output.append(predict_lines(lines, classifier), "predictions")]
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +57,4 @@ def stream_classify_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     train_on(stored_documents(spark, data_dir)).save(spark, model_path)
     job = partial(route_complaints, classifier=TextClassifier.load(spark, model_path))
     output = replay(job, spread(read_table(spark, data_dir, "complaint_lines")))
-    return spark.read.parquet(output.table_path("predictions"))
+    return output.appended(spark, "predictions")

@@ -65,6 +65,10 @@ class Output:
         """The table ``name``, for results that get a new version with every batch."""
         return SnapshotTable(spark, self.table_path(name))
 
+    def appended(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows that completed batches have appended to the table ``name``."""
+        return spark.read.parquet(self.table_path(name))
+
     def append(self, rows: DataFrame, name: str, large_state: bool = False) -> StreamingQuery:
         """Append ``rows`` to the Parquet table ``name``, each exactly once."""
         writer = rows.writeStream.format("parquet").option("path", self.table_path(name))

@@ -96,7 +96,7 @@ def match_trips_with_vendors(
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct usable trips of the delivered lines, loaded as a stream."""
     output = replay(ingest_trips, spread(read_table(spark, data_dir, "trip_lines")))
-    return spark.read.parquet(output.table_path("trips"))
+    return output.appended(spark, "trips")
 
 
 def stream_hourly_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +119,4 @@ def stream_trip_vendor_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips matched with their vendor rows when both arrive as streams, in any order."""
     trips, vendors = read_trip_tables(spark, data_dir)
     output = replay(partial(match_trips_with_vendors, skew=Skew.measure(trips, vendors, "id")), trips, vendors)
-    return spark.read.parquet(output.table_path("pairs"))
+    return output.appended(spark, "pairs")

@@ -63,6 +63,7 @@ STATED_JOBS = [
     (maintenance.upsert_trip_deliveries, maintenance_sql.MERGED_TRIPS),
     (maintenance.incremental_centroid_table, maintenance_sql.CENTROIDS_BY_DATE_AND_HOUR),
     (maintenance.store_trips_by_day, maintenance_sql.STORED_DAYS),
+    (maintenance.bucketed_longest_trip, maintenance_sql.LONGEST_STORED_TRIP),
     (complaint_lines.split_complaint_lines, complaint_lines_sql.NUMBERED_RECORDS),
     (complaint_lines.complaint_line_funnel, complaint_lines_sql.LINE_FUNNEL),
     (words.complaint_tokens, words_sql.COMPLAINT_TOKENS),

@@ -100,8 +100,10 @@ def test_cells_round_down(spark):
 def test_words_are_runs_of_plain_letters(spark):
     sentence = ["The BANK didn't\trefund $40, the naïve bank"]
     assert evaluate(spark, text.letters_only("x"), sentence) == ["the bank didn t refund   the na ve bank"]
-    tokens = text.without_words(text.words("x"), {"the", "t"})
-    assert evaluate(spark, tokens, sentence) == [["bank", "didn", "refund", "na", "ve", "bank"]]
+    words = evaluate(spark, text.words("x"), sentence)
+    tokens = evaluate(spark, text.without_words("x", {"the", "t", "didn't", "BANK"}), words, "x array<string>")
+    assert tokens == [["bank", "didn", "refund", "na", "ve", "bank"]]
+    assert evaluate(spark, text.only_words("x", []), words, "x array<string>") == [[]]
 
 
 def test_draws_are_uniform_and_follow_the_seed(spark):

@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from fareground.operators.classifier import TextClassifier
-from fareground.plans import classification, common_sql, durations, features_sql, topics
+from fareground.frames import local_table
+from fareground.operators.classifier import TextClassifier, scores_per_label
+from fareground.plans import classification, common_sql, durations, features_sql, loading_sql, topics
 from fareground.streaming import complaints
-from tests.support import assert_same_rows, query, trip, write_tables
+from tests.support import assert_same_rows, query, trip, write_tables, write_text
 
 THEMES = {
     "loan": ["mortgage", "escrow", "lender"],
@@ -48,6 +49,28 @@ def test_delivered_text_is_counted_exactly_and_classified(spark, sample_dir):
     assert "test rows" in result.schema["accuracy"].metadata["comment"]
 
 
+def test_whole_narratives_classify_better_than_cut_ones(spark, sample_dir):
+    whole = classification.whole_text_classification(spark, sample_dir).first()
+    valid = f"SELECT count(*) FROM ({loading_sql.QUOTED_COMPLAINT_RECORDS}) WHERE {common_sql.IS_VALID}"
+    assert [(whole.n_documents,)] == query(sample_dir, valid)[0]
+    assert whole.accuracy > classification.text_classification(spark, sample_dir).first().accuracy + 0.1
+
+
+def test_scores_per_label_on_known_predictions(spark):
+    pairs = [("a", "a"), ("a", "a"), ("a", "b"), ("a", None), ("c", "a")]
+    scores = scores_per_label(local_table(spark, pairs, "label string, predicted_label string"))
+    expected = [("a", 4, 3, 2, 2 / 3, 0.5, 4 / 7), ("b", 0, 1, 0, 0.0, None, 0.0), ("c", 1, 0, 0, None, 0.0, 0.0)]
+    assert_same_rows(scores.collect(), expected)
+
+
+def test_a_saved_classifier_scores_a_delivery(spark, tmp_path):
+    model_path = str(tmp_path / "model")
+    classification.classifier_fit(spark, write_tables(tmp_path, complaints=themed_complaints()), model_path)
+    delivery = write_text(tmp_path / "new.csv", ["2016,Loan,the collector calls", "no record"])
+    (scored,) = classification.classify_delivery(spark, delivery, model_path).collect()
+    assert scored[1:] == ("2016,Loan,the collector calls", "loan", 2, "debt")
+
+
 def test_the_returned_weights_separate_the_labels(spark, sample_dir):
     weights = {row[:2]: row.weight for row in classification.classifier_fit(spark, sample_dir).collect()}
     truth = {doc_id: label for doc_id, label, _ in query(sample_dir, features_sql.TRAINING_SPLIT)[0]}
@@ -208,7 +231,9 @@ def test_a_predicted_duration_ignores_the_outcome_of_later_trips(spark, tmp_path
     ("job", "n_rows_without_data"),
     [
         (classification.text_classification, 1),
+        (classification.whole_text_classification, 1),
         (classification.classifier_fit, 0),
+        (classification.classifier_label_scores, 0),
         (classification.classifier_confusion, 0),
         (classification.classifier_cross_validation, 0),
         (classification.classifier_grid_search, 6),

@@ -82,6 +82,12 @@ def test_weighting_cuts_each_text_once_and_neither_shuffles_by_key_nor_calls_pyt
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 
+def test_bucketed_tables_join_without_a_shuffle(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(maintenance.bucketed_longest_trip(spark, sample_dir))
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning(id" not in plan
+
+
 def test_one_stored_day_is_read_from_its_folder_alone(spark, awkward_dir, tmp_path):
     maintenance.write_days(trip_steps.stored_trips(spark, awkward_dir), str(tmp_path))
     plan = executed_plan(maintenance.read_days(spark, str(tmp_path)).where("trip_date = '2015-03-08'"))

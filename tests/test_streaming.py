@@ -11,7 +11,7 @@ from fareground.operators.skew import Skew
 from fareground.plans.classification import train_on
 from fareground.plans.corpus import stored_documents
 from fareground.sources.schemas import COMPLAINTS, TRIPS, VENDORS
-from fareground.streaming import complaints, trips
+from fareground.streaming import complaints, follow, trips
 from fareground.streaming.inbox import watch_lines, watch_table
 from fareground.streaming.sinks import Output, await_all
 from tests.support import (
@@ -149,3 +149,26 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path, outpu
     before = spark.conf.getAll
     await_all(trips.ingest_trips(Inbox(spark, tmp_path / "inbox").stream, output))
     assert spark.conf.getAll == before
+
+
+def test_every_job_can_follow_a_real_inbox(spark, tmp_path):
+    filed = [(1, "2015", "Loan", "mortgage escrow"), (2, "2015", "Card", "the rewards")]
+    data_dir = write_tables(tmp_path / "data", complaints=filed, stop_words=[("the",)])
+    rides, vendors, texts, trip_text, complaint_text, model = (str(tmp_path / name) for name in "abcdef")
+    write_parquet_file(f"{rides}/1", [trip("1"), trip("2")], TRIPS)
+    write_parquet_file(f"{vendors}/1", [("1", 7)], VENDORS)
+    write_parquet_file(f"{texts}/1", filed, COMPLAINTS)
+    write_text(f"{trip_text}/1", [trip_line()] * 2)
+    write_text(f"{complaint_text}/1", ["2016,,escrow"])
+    train_on(stored_documents(spark, data_dir)).save(spark, model)
+
+    for job, inputs, n_rows in [
+        (follow.follow_trip_lines, [trip_text], 1),
+        (follow.follow_hourly_centroid, [rides], 1),
+        (follow.follow_pickup_windows, [rides], 4),
+        (follow.follow_longest_trips, [rides, vendors], 1),
+        (follow.follow_vendor_matches, [rides, vendors], 1),
+        (follow.follow_vocabulary, [texts, data_dir], 3),
+        (follow.follow_complaint_lines, [complaint_text, model], 1),
+    ]:
+        assert job(spark, *inputs, str(tmp_path / job.__name__)).count() == n_rows
