@@ -9,20 +9,23 @@ from fareground.functions.numeric import all_of
 
 JOIN_STRATEGIES = ("auto", "broadcast", "merge")
 
-# The most rows of a narrow table that are copied to every executor.
+# The most that is ever copied to every executor.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_TEXT_BYTES = 32 * 1024 * 1024
 
 
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``rows`` has at most ``max_rows`` rows."""
-    return rows.count() <= max_rows
+    """Whether a table of plain columns is measured to be small, in rows and in the length of its text."""
+    lengths = [F.sum(F.octet_length(name)) for name, data_type in rows.dtypes if data_type == "string"]
+    n_rows, *n_bytes = rows.agg(F.count("*"), *lengths).first()
+    return n_rows <= max_rows and sum(filter(None, n_bytes)) <= MAX_BROADCAST_TEXT_BYTES
 
 
 def with_strategy(side: DataFrame, strategy: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark the smaller side of a join with how it is to travel. The rows are the same under every strategy.
 
     * ``auto``: Spark chooses from the sizes it measures.
-    * ``broadcast``: the side is counted and copied to every executor if it is small enough; if it is not,
+    * ``broadcast``: the side is measured and copied to every executor if it is small enough; if it is not,
       the join is shuffled.
     * ``merge``: both sides are shuffled and sorted, and neither is ever copied whole. This is a hint on
       the one join, so other queries in the session are not affected.
@@ -60,5 +63,7 @@ def lookup_join(
     # Fewer than ``max_broadcast_rows`` keys can each exceed that fraction of the total.
     threshold = lookup.agg(F.sum(popularity)).first()[0] / max_broadcast_rows
     head, tail = lookup.where(F.col(popularity) > threshold), lookup.where(F.col(popularity) <= threshold)
+    if not fits_broadcast(head, max_broadcast_rows):
+        return rows.join(lookup, keys)
     rare = rows.join(F.broadcast(head.select(*keys)), keys, "left_anti")
     return rows.join(F.broadcast(head), keys).unionByName(rare.join(tail, keys))
