@@ -70,7 +70,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run the Spark jobs of ``work`` for several items at once, and return the results in order.
 
-    An iterative fit leaves the cluster idle between its passes; another fit can use that time.
+    A job leaves cores idle between its passes and while its last tasks finish; another can use them.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -25,6 +25,10 @@ _log = logging.getLogger(__name__)
 # The candidates of all groups are broadcast in every pass.
 MAX_GROUPS = 20_000
 
+_REHEARSAL_POINTS = 1_000_000
+_MAX_DAMPING = 0.5
+_DAMPING_FACTOR = 8
+
 _AXES = ("x", "y", "z")
 _DIRECTIONS = ("up", "east", "north")
 # Angles below this, a few micrometres on the ground, are rounding noise.
@@ -43,6 +47,11 @@ class _Candidate:
     share_here: float
     nearest: np.ndarray
 
+    @property
+    def position(self) -> np.ndarray:
+        """The candidate as a unit vector."""
+        return self.frame[0]
+
     @property
     def slope(self) -> float:
         """How steeply the mean distance can still fall; points right here resist any move."""
@@ -54,7 +63,7 @@ class _Candidate:
         downhill = self.slope * (self.pull / strength if strength else np.array([1.0, 0.0]))
         newton = np.linalg.pinv(self.curvature + damping * self.closeness * np.eye(2)) @ downhill
         moves = (newton, downhill / self.closeness)
-        return [*(self.frame[0] + move @ self.frame[1:] for move in moves), self.nearest]
+        return [*(self.position + move @ self.frame[1:] for move in moves), self.nearest]
 
 
 def geometric_medians(
@@ -68,27 +77,44 @@ def geometric_medians(
     globe, the result may be a local minimum.
     """
     coordinates = [part.alias(axis) for axis, part in zip(_AXES, unit_vector(lon, lat))]
-    with cached(points.where(F.col(key).isNotNull()).select(key, *coordinates)) as vectors:
-        summary = vectors.groupBy(key).agg(F.count("*"), *map(F.avg, _AXES))
-        groups = collect_bounded(summary, MAX_GROUPS, f"values of {key}")
-        starts = {group: np.array(mean) for group, _, *mean in groups}
-        best = _descend(vectors, key, starts, tolerance / 2, max_passes)
-
+    sizes, best = _solve(points.where(F.isnotnull(key)).select(key, *coordinates), key, tolerance / 2, max_passes)
     results = []
-    for group, n_points, *_ in groups:
+    for group, median in best.items():
         # Rounding off the noise of the detour through vectors gives a shared point its own coordinates.
-        median_lon, median_lat = np.degrees(_angles(best[group].frame[0])).round(12)
-        results.append((group, n_points, median_lat, median_lon, best[group].distance * EARTH_RADIUS_KM))
+        median_lon, median_lat = np.degrees(_angles(median.position)).round(12)
+        results.append((group, sizes[group], median_lat, median_lon, median.distance * EARTH_RADIUS_KM))
     layout = "n_points bigint, median_lat double, median_lon double, mean_distance_km double"
     return local_table(points.sparkSession, results, f"{_key_layout(points, key)}, {layout}")
 
 
+def _solve(
+    vectors: DataFrame, key: str, flat: float, max_passes: int
+) -> tuple[dict[Hashable, int], dict[Hashable, _Candidate]]:
+    """The size and the median of each group of unit vectors."""
+    with cached(vectors):
+        groups = collect_bounded(vectors.groupBy(key).agg(F.count("*"), *map(F.avg, _AXES)), MAX_GROUPS, "groups")
+        sizes = {group: size for group, size, *_ in groups}
+        starts, damping = {group: np.array(mean) for group, _, *mean in groups}, _MAX_DAMPING
+        if sum(sizes.values()) > 10 * _REHEARSAL_POINTS:
+            # A sample's medians are a start so close that few passes over all points remain.
+            sample = vectors.sample(_REHEARSAL_POINTS / sum(sizes.values()), seed=0)
+            _, rehearsed = _solve(sample, key, flat, max_passes)
+            starts |= {group: median.position for group, median in rehearsed.items()}
+            damping /= _DAMPING_FACTOR**3
+        return sizes, _descend(vectors, key, starts, damping, flat, max_passes)
+
+
 def _descend(
-    vectors: DataFrame, key: str, starts: Mapping[Hashable, np.ndarray], flat: float, max_passes: int
+    vectors: DataFrame,
+    key: str,
+    starts: Mapping[Hashable, np.ndarray],
+    first_damping: float,
+    flat: float,
+    max_passes: int,
 ) -> dict[Hashable, _Candidate]:
     """Improve all groups side by side until each has a slope of at most ``flat``."""
     best: dict[Hashable, _Candidate] = {}
-    damping = dict.fromkeys(starts, 0.5)
+    damping = dict.fromkeys(starts, first_damping)
     proposals = {group: [start] for group, start in starts.items()}
     for _ in range(max_passes):
         if not proposals:
@@ -97,7 +123,8 @@ def _descend(
         for group, candidates in evaluated.items():
             best[group] = winner = min(candidates, key=lambda candidate: candidate.distance)
             # Trust Newton's model of the surroundings more after a success, and less after a failure.
-            damping[group] = damping[group] / 8 if winner is candidates[0] else min(damping[group] * 8, 0.5)
+            change = 1 / _DAMPING_FACTOR if winner is candidates[0] else _DAMPING_FACTOR
+            damping[group] = min(damping[group] * change, _MAX_DAMPING)
             if winner.slope > flat:
                 proposals[group] = winner.successors(damping[group])
     if proposals:

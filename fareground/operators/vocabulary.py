@@ -9,6 +9,7 @@ shuffle at all, because the vocabulary is small by definition and travels to the
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.ml import PipelineModel
@@ -32,8 +33,8 @@ CORPUS_TERM = ""
 _SAVED_LAYOUT = "terms array<string>, idf array<double>, n_documents bigint"
 
 
-def term_statistics(documents: DataFrame, counts_toward_df: Column | None = None) -> DataFrame:
-    """Every ``term`` with its ``term_count`` of occurrences and its ``doc_freq``.
+def term_statistics(documents: DataFrame, counts_toward_df: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Every ``term`` with its ``term_count`` of occurrences and its ``doc_freq``, overall or ``by`` group.
 
     Only documents that meet ``counts_toward_df``, by default the labelled ones, add to ``doc_freq``. The
     row of ``CORPUS_TERM`` holds the numbers of all tokens and all documents. Everything is a single
@@ -41,15 +42,16 @@ def term_statistics(documents: DataFrame, counts_toward_df: Column | None = None
     """
     counted = is_labelled() if counts_toward_df is None else counts_toward_df
     held = F.array_prepend(F.when(counted, F.array_distinct("tokens")).otherwise(F.array()), CORPUS_TERM)
-    lists = documents.select("tokens", held.alias("held"))
+    lists = documents.select(*by, "tokens", held.alias("held"))
     entries = lists.select(
+        *by,
         F.size("held").alias("n_held"),
         F.size("tokens").alias("n_tokens"),
         F.posexplode(F.concat("held", "tokens")).alias("at", "term"),
     )
     is_holding = F.col("at") < F.col("n_held")
     occurrences = F.when(F.col("at") == 0, F.col("n_tokens")).when(is_holding, 0).otherwise(1)
-    return entries.groupBy("term").agg(
+    return entries.groupBy(*by, "term").agg(
         F.sum(occurrences).alias("term_count"), F.count_if(is_holding).alias("doc_freq")
     )
 
@@ -91,7 +93,12 @@ class Vocabulary:
         cls, documents: DataFrame, size: int = VOCABULARY_SIZE, counts_toward_df: Column | None = None
     ) -> "Vocabulary":
         """Choose the ``size`` most frequent tokens of ``documents``."""
-        leaders = leading_terms(term_statistics(documents, counts_toward_df), size).collect()
+        return cls.from_statistics(term_statistics(documents, counts_toward_df), size)
+
+    @classmethod
+    def from_statistics(cls, statistics: DataFrame, size: int = VOCABULARY_SIZE) -> "Vocabulary":
+        """Choose the ``size`` most frequent terms of a result of ``term_statistics``."""
+        leaders = leading_terms(statistics, size).collect()
         if not leaders:
             return cls((), (), 0)
         corpus, *rows = sorted(leaders, key=lambda row: row.place)

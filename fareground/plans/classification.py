@@ -13,11 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareground.frames import cached, local_table, side_by_side
+from fareground.frames import local_table, side_by_side
 from fareground.operators.classifier import TextClassifier, accuracy_by, count_labels, scores_per_label
 from fareground.operators.documents import complaint_fields, is_labelled, labelled, to_documents
 from fareground.operators.sampling import SEED, TRAIN_SHARE, unseen_examples, with_fold, with_split
-from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
+from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary, term_statistics
 from fareground.plans.corpus import (
     delivered_documents,
     fitted_corpus,
@@ -173,17 +173,19 @@ def classifier_cross_validation(
     """
     output = output or scratch_path(spark, "cross-validation")
     folded = with_fold(labelled(stored_documents(spark, data_dir)), "narrative", folds, seed)
-
-    with cached(folded.select("doc_id", "label", "fold", "tokens")) as documents:
-
-        def predict_fold(fold: int) -> DataFrame:
-            classifier = train_on(documents.where(F.col("fold") != fold))
-            scored = classifier.classify(documents.where(F.col("fold") == fold))
-            return scored.select("doc_id", "label", "fold", "predicted_label")
-
-        parts = side_by_side(spark, predict_fold, range(folds))
-        predictions = stage(reduce(DataFrame.unionByName, parts), f"{output}/predictions")
-
+    documents = materialize(folded.select("doc_id", "label", "fold", "tokens"), "folds")
+    # Counts add up, so one pass over the tokens yields the vocabularies of all folds.
+    statistics = materialize(term_statistics(documents, by=["fold"]), "fold-terms")
+
+    def predict_fold(fold: int) -> DataFrame:
+        is_scored = F.col("fold") == fold
+        sums = [F.sum(name).alias(name) for name in ("term_count", "doc_freq")]
+        vocabulary = Vocabulary.from_statistics(statistics.where(~is_scored).groupBy("term").agg(*sums))
+        classifier = TextClassifier.fit(stored_examples(documents.where(~is_scored), vocabulary), vocabulary)
+        return classifier.classify(documents.where(is_scored)).select("doc_id", "label", "fold", "predicted_label")
+
+    parts = side_by_side(spark, predict_fold, range(folds))
+    predictions = stage(reduce(DataFrame.unionByName, parts), f"{output}/predictions")
     report = accuracy_by(predictions, "fold").withColumn("mean_accuracy", F.avg("accuracy").over(Window.partitionBy()))
     publish_report(report, f"{output}/accuracy", "Cross-validation")
     return predictions

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareground.frames import side_by_side
 from fareground.operators import trips as ops
 from fareground.operators.joins import with_strategy
 from fareground.operators.sampling import SEED, sample_by_key
 from fareground.operators.skew import Skew
 from fareground.scratch import scratch_path
 from fareground.sources.delimited import read_csv, write_csv
-from fareground.sources.schemas import TRIPS, VENDORS
+from fareground.sources.schemas import TABLES
 from fareground.sources.tables import delivery_paths, read_trip_tables, stage
 
 
@@ -26,8 +27,12 @@ def fetch_vendor_trips(
     ``strategy`` is ``auto``, ``broadcast`` or ``merge``; with ``merge``, neither side is copied to every
     worker.
     """
-    trips = stage(read_csv(spark, trips_path, TRIPS), f"{stage_path}/trips", replace=True)
-    vendors = stage(read_csv(spark, vendors_path, VENDORS), f"{stage_path}/trip_vendors", replace=True)
+
+    def convert(delivery: tuple[str, str]) -> DataFrame:
+        name, path = delivery
+        return stage(read_csv(spark, path, TABLES[name]), f"{stage_path}/{name}", replace=True)
+
+    trips, vendors = side_by_side(spark, convert, [("trips", trips_path), ("trip_vendors", vendors_path)])
     chosen = first_vendor_rows(vendors, n)
     # No trip beyond the last chosen id can match. Telling the scan so leaves a merge little to shuffle.
     candidates = trips.where(F.col("id") <= F.lit(chosen.agg(F.max("id")).first()[0]))

@@ -64,7 +64,8 @@ def track_longest_trips(trips: DataFrame, output: Output, vendors: DataFrame) ->
     """Keep each vendor's longest trip in ``longest``, looking vendors up in the stored table ``vendors``.
 
     The stored records are the only state: each batch competes with them. The join thus runs as a batch
-    query, in which adaptive execution can broadcast a small batch or split a hot id.
+    query, which can broadcast a small batch and salt a hot id. Every batch scans ``vendors``; store them
+    in buckets by id (``stage_bucketed``) so that large batches do not shuffle them as well.
     """
     table = output.snapshots(trips.sparkSession, "longest")
 

@@ -54,7 +54,9 @@ def test_hourly_medians_are_as_good_as_a_search(spark, request, tables):
         assert_is_median(pickups(data_dir, f"hour(start_ts) = {hour}"), *median)
 
 
-def test_medians_of_hard_shapes(spark, caplog):
+@pytest.mark.parametrize("rehearsal_points", [10**6, 100], ids=["from the mean", "from a sample"])
+def test_medians_of_hard_shapes(spark, caplog, monkeypatch, rehearsal_points):
+    monkeypatch.setattr("fareground.operators.geomedian._REHEARSAL_POINTS", rehearsal_points)
     rng = np.random.default_rng(4)
     cloud = rng.normal([-73.98, 40.75], 0.02, (200, 2)).tolist()
     stand = [-73.78, 40.64]
