@@ -144,11 +144,11 @@ def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     tested = predictions.where(~F.col("is_train")).select("label", "predicted_label", F.lit(1).alias("n_test"))
     matrix = (
         blank.withColumn("predicted_label", every_label)
-        .unionByName(tested.dropna(), allowMissingColumns=True)
+        .unionByName(tested, allowMissingColumns=True)
         .groupBy("label", "predicted_label")
         .agg(F.max("n_examples").alias("n_examples"), F.sum("n_test").alias("n_test"))
     )
-    matrix = materialize(matrix, "confusion")
+    matrix = materialize(matrix, "confusion").dropna(subset="predicted_label")
     n_right = F.sum(F.when(F.col("label") == F.col("predicted_label"), F.col("n_test")))
     return matrix.withColumns(
         {

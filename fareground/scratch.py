@@ -1,8 +1,8 @@
 """Intermediate tables in the folder that the whole cluster shares.
 
 Lineage is only ever cut by writing there, so a lost executor never takes the only copy of anything
-with it. Results are lazy and may still read these tables, so nothing here deletes them: expire the
-folder with the storage system's own retention rules.
+with it. Results are lazy and may still read these tables, so nothing here deletes them. Each application
+has a subfolder of its own, which the storage system's retention rules may expire once it has ended.
 """
 
 import tempfile
@@ -29,8 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that no other call returns."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """A path in this application's part of the shared folder that no other call returns."""
+    return f"{shared_folder(spark)}/fareground-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins on trip id count on adaptive execution to split a hot id over several tasks.
+# Adaptive execution sizes shuffles and output files, and splits a hot key that sampling has missed.
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -43,8 +43,8 @@ def _typed_value(field: StructField, strict: bool) -> Column:
     value = parse_as(text, field.dataType)
     if not strict:
         return value
-    complaint = F.format_string(f"Unreadable {field.name}: '%s'", text)
-    return F.when(value.isNull() & (text != ""), F.raise_error(complaint)).otherwise(value)
+    message = F.format_string(f"Unreadable {field.name}: '%s'", text)
+    return F.when(value.isNull() & (text != ""), F.raise_error(message)).otherwise(value)
 
 
 def cast_fields(fields: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:

@@ -22,6 +22,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def nothing_is_left_on_the_executors(spark):
+    """No job may leave a stream running, or a result that depends on blocks that an executor could lose."""
+    yield
+    assert not spark.streams.active
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables of realistic size and dirt."""
