@@ -103,7 +103,10 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, data_dir, statement):
     rows, columns = query(data_dir, statement)
     assert result.dtypes == columns
-    assert_same_rows(result.collect(), rows)
+    try:
+        assert_same_rows(result.collect(), rows)
+    except AssertionError as difference:
+        raise AssertionError(f"On {data_dir}: {difference}") from None
 
 
 def executed_plan(result):

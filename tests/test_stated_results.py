@@ -2,6 +2,7 @@
 
 import pytest
 
+from fareground.frames import side_by_side
 from fareground.operators.skew import Skew
 from fareground.plans import centroids, longest_trips, maintenance, matching, vendor_reports
 from fareground.streaming import trips
@@ -25,11 +26,17 @@ JOINING_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "statement"), STATED_JOBS, ids=[job.__name__ for job, _ in STATED_JOBS])
-def test_job_matches_its_statement(spark, request, job, statement, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_job_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, job, statement):
+    def compare(data_dir):
+        # A session each, so that the jobs' named views do not meet.
+        assert_matches_sql(job(spark.newSession(), data_dir), data_dir, statement)
+
+    side_by_side(spark, compare, [sample_dir, awkward_dir, empty_dir])
+
+
+def test_the_comparisons_run_in_a_zone_with_daylight_saving(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/New_York"
 
 
 @pytest.mark.parametrize("job", JOINING_JOBS)
