@@ -12,6 +12,7 @@ from fareground.frames import cached, fence
 from fareground.functions import clock, geo
 from fareground.operators.aggregates import grouped_mean
 from fareground.operators.trips import DROPOFF, PICKUP, measured
+from fareground.scratch import materialize
 
 MAX_DISTANCE_KM = 100
 MAX_DURATION_S = 10_800
@@ -80,11 +81,12 @@ class DurationModel:
         band = F.floor(F.col("log_km") * _DISTANCE_BANDS_PER_E_FOLD).alias("band")
         means = {name: name for name in (*_NUMBERS, "log_duration")}
         groups = grouped_mean(inputs.withColumn("log_duration", F.log("duration_s")), [*_CATEGORIES, band], means)
-        with cached(inputs), cached(groups):
+        with cached(inputs):
             # Durations are whole seconds up to three hours, so their histogram gives the exact median.
             histogram = inputs.groupBy("duration_s").count()
             median_s = histogram.agg(F.percentile("duration_s", 0.5, F.col("count"))).first()[0]
-            return cls(None if median_s is None else _regression().fit(groups), median_s)
+            groups = materialize(groups, "trip-groups")
+        return cls(None if median_s is None else _regression().fit(groups), median_s)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_s``, which depends only on the coordinates and ``start_ts``."""

@@ -148,10 +148,10 @@ def bucketed_longest_trip(
     """Store both trip tables in buckets by id, and find each vendor's longest trip without a join shuffle.
 
     The shuffle is paid once, for all later reports over the catalog tables ``PREFIX_trips`` and
-    ``PREFIX_trip_vendors``. By default there are as many buckets as shuffle partitions.
+    ``PREFIX_trip_vendors``. By default there are as many buckets as the cluster has cores.
     """
     store, prefix = store or scratch_path(spark, "buckets"), prefix or f"bucketed_{uuid.uuid4().hex}"
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or spark.sparkContext.defaultParallelism
     trips, vendors = (
         stage_bucketed(read_table(spark, data_dir, name), f"{prefix}_{name}", f"{store}/{name}", "id", buckets)
         for name in ("trips", "trip_vendors")
