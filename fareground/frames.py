@@ -16,6 +16,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Among how many tasks a shuffle of ``rows`` is shared, or could be with the cores at hand."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small scan out to all cores if it would leave half of them idle.
 

@@ -1,4 +1,4 @@
-"""Inner equi-joins with a say in how the rows travel."""
+"""Equi-joins with a say in how the rows travel."""
 
 from collections.abc import Sequence
 
@@ -37,11 +37,11 @@ def with_strategy(side: DataFrame, strategy: str, max_broadcast_rows: int = MAX_
     return side if strategy == "auto" else side.hint("merge")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a null key matches a null key, as it does in ``groupBy``."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``left`` join in which a null key matches a null key, as it does in ``groupBy``."""
     renamed = {key: f"right_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def lookup_join(

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareground.frames import shuffle_partitions
+
 SAMPLE_SHARE = 0.01
 
 # This many hits in the sample point to some hundreds of rows; fewer can be chance.
@@ -50,7 +52,7 @@ class Skew:
         most_hits = F.greatest("left", "right")
         repeated = hits.where(most_hits >= _MIN_HITS)
         leaders = repeated.orderBy(F.desc("is_total"), most_hits.desc()).take(_MAX_HOT_KEYS + 1)
-        pieces = _PIECES_PER_PARTITION * _shuffle_partitions(left)
+        pieces = _PIECES_PER_PARTITION * shuffle_partitions(left)
 
         def salts(side: str) -> Salts:
             shares = {row[key]: row[side] / leaders[0][side] for row in leaders[1:] if row[side] >= _MIN_HITS}
@@ -59,11 +61,6 @@ class Skew:
         return cls(salts("left"), salts("right"), any(row[key] is not None for row in leaders[1:]))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def salted_join(left: DataFrame, right: DataFrame, key: str, skew: Skew, how: str = "inner") -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads hot keys; also for streams.
 

@@ -8,6 +8,12 @@ def _open(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of what Spark takes ``path`` to mean, for use outside Spark."""
+    system, located = _open(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a glob pattern matches."""
     system, located = _open(spark, pattern)
