@@ -86,7 +86,7 @@ class TokenStore:
 
         The dictionary is trained on the openings of at most ``sample_documents`` texts. A null or empty
         text is stored as the end id alone. Null ids come first, and rows that share an id are all stored,
-        in the order of their texts' hashes. There is one shard per shuffle partition.
+        in the order of their texts' hashes. Each task of the sort writes one shard.
         """
         if entry_names(self.spark, self.path):
             raise FileExistsError(f"{self.path} already exists")

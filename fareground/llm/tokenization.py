@@ -1,6 +1,7 @@
 """Turning texts into token ids, held as little-endian unsigned 32-bit integers in a binary column."""
 
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -33,11 +34,24 @@ def id_bytes(*ids: int) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's model gets the same pieces from a probe text whole as from its words one by one."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(one.lstrip or one.rstrip or " " in one.content for one in added):
+        return False
+    return pieces(_PROBE) == [piece for word in re.split(r"(?= \S)", _PROBE) for piece in pieces(word)]
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives whole texts, but runs it only on words that it has not met yet.
 
     That is valid for tokenizers that never look across the space before a word, as is usual for BPE and
-    WordPiece. Others are recognised on a probe text and get the whole texts.
+    WordPiece. Others get the whole texts.
     """
 
     def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES):
@@ -48,10 +62,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self._cache_bytes = cache_bytes
         self._cache = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        spans_words = any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        probe = pa.array([_PROBE.encode()])
-        self.by_word = not spans_words and self._encode_words(probe) == self._encode_whole(probe)
+        self.by_word = _works_word_by_word(self.tokenizer)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without special tokens added. Invalid UTF-8 counts as U+FFFD."""
