@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 
 from fareground.llm.domains import DomainClassifier
 from fareground.llm.packing import Limits
+from fareground.llm.rows import first_drawn
 from fareground.llm.sentence_svm import SentenceSvm
 from fareground.llm.toxicity import fit_toxicity
-from fareground.operators.joins import with_strategy
+from fareground.scratch import materialize
 from fareground.sources.tables import table_path
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<float>",
-}
-
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 1
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 # Every token of a plain document bears loss, so a lower limit on those would only add padding.
@@ -25,12 +20,15 @@ PACKING_LIMITS = Limits(tokens=1024, segments=64, loss_tokens=1024)
 LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 0.48, "de": 0.17, "fr": 0.17, "es": 0.12, LOW_QUALITY: 0.06}
 
+# The labels that models learn from are broadcast, so that no text is shuffled to meet them.
+MAX_TRAINING_LABELS = 400_000
+
 _FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one of ``TABLES`` in a data folder."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Open ``documents``, ``labels`` or ``embeddings`` in a data folder, with any further columns that it has."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +41,17 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(False))
 
 
-def training_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """The documents that have ``label`` and are not held out. Of conflicting labels the greatest counts."""
+def training_documents(
+    spark: SparkSession, data_dir: str, label: str, max_labels: int = MAX_TRAINING_LABELS
+) -> DataFrame:
+    """The documents of at most ``max_labels`` ids that have ``label`` and are not held out.
+
+    Of an id's conflicting labels the greatest counts.
+    """
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out() & F.isnotnull(label))
-    labels = labels.groupBy("doc_id").agg(F.max(label).alias(label))
-    return read_documents(spark, data_dir).join(with_strategy(labels, "broadcast"), "doc_id")
+    labels = first_drawn(labels.groupBy("doc_id").agg(F.max(label).alias(label)), F.xxhash64("doc_id"), max_labels)
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    return docs.join(F.broadcast(materialize(labels, "training-labels")), "doc_id")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> SentenceSvm:

@@ -47,7 +47,7 @@ class DomainClassifier:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "DomainClassifier":
         """Count the words of all rows of a table with ``text`` and ``domain``; a null domain is no label."""
-        labelled = labelled.select(whole_text().alias("text"), F.col("domain").cast("string")).dropna()
+        labelled = labelled.select("text", F.col("domain").cast("string")).where(F.isnotnull("domain"))
         n_texts = dict(sorted(collect_bounded(labelled.groupBy("domain").count(), MAX_DOMAINS, "domains")))
         number = F.array_position(F.lit(list(n_texts)).cast("array<string>"), F.col("domain")) - 1
         words = fence(labelled.withColumn("domain", number)).select("domain", F.explode(_words()).alias("word"))

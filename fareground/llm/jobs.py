@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareground.llm import corpus, exact_dedup, licence_scan, neighbours, secret_scan, simhash, stages, toxicity
 from fareground.llm.mixing import fit_mixture
-from fareground.llm.rows import whole_text
+from fareground.llm.rows import doc_id, whole_text
 from fareground.llm.substring_dedup import WINDOW_WORDS, remove_repeats
 from fareground.llm.token_store import TokenStore
 from fareground.llm.tokenization import ID_TYPE, tokenizer_file
@@ -89,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, model_path: str | None =
     if model_path:
         toxicity.save_model(spark, model, model_path)
     score = toxicity.toxicity_score(model).alias("score")
-    scored = corpus.read_documents(spark, data_dir).select("doc_id", corpus.is_held_out().alias("held_out"), score)
+    scored = corpus.read_documents(spark, data_dir).select(doc_id(), corpus.is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 

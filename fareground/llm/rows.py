@@ -35,6 +35,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), whole_text().alias("text"))
 
 
+def first_drawn(rows: DataFrame, draw: Column, n: int) -> DataFrame:
+    """At most ``n`` rows for fitting a model, in the order of the hash ``draw`` and so alike on any cluster."""
+    # Thinning first keeps every task from offering its own first ``n``.
+    step = max(1, rows.count() // (2 * n))
+    return rows.where(F.pmod(draw, F.lit(step)) == 0).orderBy(draw).limit(n)
+
+
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     """Store ``rows`` with a unique ``serial``, which no retry can change afterwards."""
     return materialize(rows.withColumn("serial", F.monotonically_increasing_id()), name)

@@ -14,7 +14,6 @@ says which files count, so lost and repeated tasks do no harm.
 """
 
 import hashlib
-import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fareground.frames import local_table
 from fareground.llm.batches import SLICE_BYTES, run_starts, small_batches
-from fareground.llm.rows import ROW_KEY, keyed_texts
+from fareground.llm.rows import ROW_KEY, first_drawn, keyed_texts
 from fareground.llm.tokenization import ID_TYPE, id_bytes, shared_encoder
 from fareground.operators.joins import with_strategy
 from fareground.sources.filesystem import entry_names, qualified_uri
@@ -50,11 +49,8 @@ def _serialize(ids: pa.Array, end_id: int, id_width: int) -> list[bytes]:
 
 
 def _sample_texts(texts: DataFrame, n: int) -> pa.Array:
-    """The openings of up to ``n`` texts, the same ones under any partitioning."""
-    draw = F.xxhash64(*ROW_KEY)
-    drawn = texts.where(F.pmod(draw, F.lit(max(1, math.ceil(texts.count() / n)))) == 0)
-    openings = drawn.select(F.substring("text", 1, _SAMPLE_CHARACTERS).cast("binary"), draw.alias("draw"))
-    return pa.array([bytes(opening) for opening, _ in openings.orderBy("draw").take(n)], pa.binary())
+    openings = texts.withColumn("text", F.substring("text", 1, _SAMPLE_CHARACTERS).cast("binary"))
+    return pa.array([bytes(row.text) for row in first_drawn(openings, F.xxhash64(*ROW_KEY), n).collect()], pa.binary())
 
 
 def train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from fareground.frames import local_table
 from fareground.llm.batches import bytes_udf
-from fareground.llm.rows import whole_text
+from fareground.llm.rows import first_drawn, whole_text
 from fareground.llm.sentence_svm import N_LANDMARKS, SentenceSvm
+from fareground.scratch import materialize
 
 THRESHOLD = 0.5
 
@@ -29,10 +30,10 @@ def training_sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> list
     """Distinct pairs of text and label, drawn by hash: of each label at most ``max_texts`` and ``max_bytes``."""
     rows = labelled.select(whole_text().cast("binary").alias("text"), F.col("toxic").cast("int").alias("label"))
     rows = rows.where(F.col("label").isin(0, 1)).withColumn("draw", F.xxhash64("text", "label"))
-    sizes = rows.select("draw", "label", F.length("text").alias("size")).distinct()
+    sizes = materialize(rows.select("draw", "label", F.length("text").alias("size")).distinct(), "labelled-sizes")
     drawn, used = [], Counter()
     for label in 0, 1:
-        for draw, _, size in sizes.where(F.col("label") == label).orderBy("draw").take(max_texts):
+        for draw, _, size in first_drawn(sizes.where(F.col("label") == label), F.col("draw"), max_texts).collect():
             if used[label] + size <= max_bytes:
                 used[label] += size
                 drawn.append((draw,))

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareground.frames import local_table
-from fareground.llm.corpus import TABLES
 from tests.support import write_parquet_file
 
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long, toxic string, domain int",
+    "labels": "doc_id long, quality int, toxic int, text string",
+    "embeddings": "vec_id long, embedding array<float>",
+}
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # Names that the operators use for columns of their own.
