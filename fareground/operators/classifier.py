@@ -1,7 +1,7 @@
 """Predicting a complaint's label from its TF-IDF vector."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,7 @@ MAX_LABELS = 10_000
 INTERCEPT_INDEX = -1
 
 MAX_ITERATIONS = 100
+TOLERANCE = 1e-6
 
 # Below this, starting a task in every iteration costs more than its share of the gradient.
 _MIN_EXAMPLES_PER_TASK = 5_000
@@ -81,22 +82,11 @@ def scores_per_label(predictions: DataFrame) -> DataFrame:
 
 
 def _trainer(n_terms: int, hidden_units: int, n_labels: int, seed: int) -> Estimator:
+    shared = {"labelCol": "label_index", "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
     if hidden_units:
-        layers = [n_terms, hidden_units, n_labels]
-        return MultilayerPerceptronClassifier(labelCol="label_index", layers=layers, seed=seed)
-    # The same model as a perceptron without a hidden layer, but this solver keeps the vectors sparse and
-    # scales the features: accuracy has levelled off after about ten passes, where the tolerance ends it.
-    return LogisticRegression(labelCol="label_index", family="multinomial", regParam=0.0, tol=1e-2)
-
-
-def _iteration_budget(n_examples: int, n_terms: int, hidden_units: int, n_labels: int) -> int:
-    """Enough iterations to learn the main pattern, and one more for each example per weight.
-
-    With no penalty, stopping early is the only guard against overfitting: few examples can be separated
-    perfectly, and further iterations only memorise them. A hidden layer is slow to get going.
-    """
-    n_weights = (n_terms + n_labels) * hidden_units if hidden_units else n_terms * n_labels
-    return min((50 if hidden_units else 3) + n_examples // n_weights, MAX_ITERATIONS)
+        return MultilayerPerceptronClassifier(layers=[n_terms, hidden_units, n_labels], seed=seed, **shared)
+    # The same model as a perceptron without a hidden layer, but this solver keeps the vectors sparse.
+    return LogisticRegression(family="multinomial", regParam=0.0, **shared)
 
 
 @dataclass(frozen=True)
@@ -117,21 +107,19 @@ class TextClassifier:
         vocabulary: Vocabulary,
         hidden_units: int = 0,
         seed: int = SEED,
-        labels: Sequence[str] | None = None,
-        max_iterations: int | None = None,
+        label_counts: Mapping[str, int] | None = None,
     ) -> "TextClassifier":
         """Train with L-BFGS and no penalty. Without ``hidden_units`` this is softmax regression.
 
         ``examples`` has ``label`` and ``features`` and is read repeatedly, so it should be a stored table.
-        ``labels`` fixes the classes and their numbers; by default they are those of the examples. ``seed``
-        draws the first weights of a hidden layer; softmax regression has no random part.
+        ``label_counts`` fixes the classes, in order, with their numbers of examples; by default they are
+        counted here. ``seed`` draws the first weights of a hidden layer; softmax regression has no random part.
         """
-        counts = count_labels(examples)
-        if not counts:
+        counts = count_labels(examples) if label_counts is None else label_counts
+        labels, n_examples = tuple(counts), sum(counts.values())
+        if not n_examples:
             return cls(vocabulary, (), None)
-        labels, n_examples = tuple(labels or counts), sum(counts.values())
-        shape = len(vocabulary), hidden_units, len(labels)
-        trainer = _trainer(*shape, seed).setMaxIter(max_iterations or _iteration_budget(n_examples, *shape))
+        trainer = _trainer(len(vocabulary), hidden_units, len(labels), seed)
         indexer = StringIndexerModel.from_labels(list(labels), "label", "label_index", handleInvalid="skip")
         training = examples.select("label", "features").coalesce(math.ceil(n_examples / _MIN_EXAMPLES_PER_TASK))
         return cls(vocabulary, labels, trainer.fit(indexer.transform(training)))

@@ -5,6 +5,7 @@ Nothing here shuffles, and everything works on streams too.
 
 from collections.abc import Collection
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,11 @@ from fareground.sources.schemas import COMPLAINT_FIELDS
 DATE_PREFIX = "201"
 
 
+def english_stop_words() -> list[str]:
+    """The general English stop list that comes with Spark."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def complaint_fields(lines: DataFrame) -> DataFrame:
     """Cut complaint lines at every comma. Quotes are ignored, so a narrative ends at its first comma."""
     return split_fields(lines, COMPLAINT_FIELDS.names)

@@ -8,7 +8,9 @@ Fitting is one pass that shuffles a partial count per word and task. Weighting i
 shuffle at all, because the vocabulary is small by definition and travels to the documents.
 """
 
+import json
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -121,8 +123,13 @@ class Vocabulary:
 
     def encode(self, tokens: str) -> Column:
         """The positions of the known words in the column ``tokens``, in text order and with repeats."""
+        # Spark searches arrays and maps from the front, so the terms are laid out as a hash table.
+        slots = [{} for _ in range(len(self) + 1)]
+        for position, term in enumerate(self.terms):
+            slots[zlib.crc32(term.encode()) % len(slots)][term] = position
+        table = F.from_json(F.lit(json.dumps(slots)), "array<map<string, int>>")
         known = text.only_words(tokens, self.terms)
-        return F.transform(known, lambda token: (F.array_position(self._as_array(), token) - 1).cast("int"))
+        return F.transform(known, lambda token: table[(F.crc32(token) % len(slots)).cast("int")][token])
 
     def decode(self, term_index: ColumnOrName) -> Column:
         """The term at a position."""

@@ -13,18 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareground.frames import local_table, side_by_side
-from fareground.operators.classifier import TextClassifier, accuracy_by, count_labels, scores_per_label
-from fareground.operators.documents import complaint_fields, is_labelled, labelled, to_documents
+from fareground.frames import collect_bounded, local_table, side_by_side
+from fareground.operators.classifier import MAX_LABELS, TextClassifier, accuracy_by, count_labels, scores_per_label
+from fareground.operators.documents import complaint_fields, english_stop_words, is_labelled, labelled, to_documents
 from fareground.operators.sampling import SEED, TRAIN_SHARE, unseen_examples, with_fold, with_split
 from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary, term_statistics
-from fareground.plans.corpus import (
-    delivered_documents,
-    fitted_corpus,
-    quoted_documents,
-    stored_documents,
-    stored_examples,
-)
+from fareground.plans.corpus import delivered_examples, fitted_corpus, stored_documents, stored_examples
 from fareground.plans.reporting import publish_report
 from fareground.scratch import materialize, scratch_path
 from fareground.sources.lines import read_lines
@@ -44,7 +38,7 @@ def train_on(documents: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> Te
 def classify_text(
     spark: SparkSession,
     complaints_path: str,
-    stop_words: Collection[str],
+    stop_words: Collection[str] | None = None,
     vocabulary_size: int = VOCABULARY_SIZE,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
@@ -57,14 +51,15 @@ def classify_text(
     logged and attached to the ``accuracy`` column as its comment.
 
     Lines are cut at every comma unless the files are read as ``quoted`` CSV, which keeps narratives whole.
+    Without ``stop_words``, a general English list applies.
     """
-    read = quoted_documents if quoted else delivered_documents
-    documents = read(spark, complaints_path, stop_words).withColumnRenamed("line_id", "doc_id")
-    vocabulary = Vocabulary.fit(documents, vocabulary_size)
-    split = with_split(stored_examples(documents, vocabulary), train_share, seed)
-    labels = count_labels(split)
-    train = split.where("is_train")
-    classifier = TextClassifier.fit(train, vocabulary, seed=seed, labels=list(labels))
+    stop_words = english_stop_words() if stop_words is None else stop_words
+    examples, vocabulary = delivered_examples(spark, complaints_path, stop_words, vocabulary_size, quoted)
+    split = with_split(examples, train_share, seed)
+    sizes = split.groupBy("label").agg(F.count("*").alias("n_all"), F.count_if("is_train").alias("n_train"))
+    labels = sorted(collect_bounded(sizes, MAX_LABELS, "labels"), key=lambda row: (-row.n_all, row.label))
+    n_train = {row.label: row.n_train for row in labels}
+    classifier = TextClassifier.fit(split.where("is_train"), vocabulary, seed=seed, label_counts=n_train)
 
     test = classifier.predict(unseen_examples(split, ["label", "features"]))
     per_label = test.groupBy("label").agg(
@@ -75,9 +70,9 @@ def classify_text(
     return per_label.agg(
         F.lit(vocabulary.n_documents).cast("long").alias("n_documents"),
         F.lit(len(vocabulary)).alias("n_terms"),
-        F.lit(sum(labels.values())).cast("long").alias("n_vectors"),
+        F.lit(sum(row.n_all for row in labels)).cast("long").alias("n_vectors"),
         F.lit(len(labels)).alias("n_labels"),
-        F.lit(train.count()).cast("long").alias("n_train"),
+        F.lit(sum(n_train.values())).cast("long").alias("n_train"),
         F.coalesce(n_test, F.lit(0)).alias("n_test"),
         (F.sum("n_right") / n_test).alias("accuracy", metadata={"comment": LEAKAGE_NOTE}),
         (F.max("n_rows") / n_test).alias("majority_share"),

@@ -10,7 +10,7 @@ from fareground.operators.quoted_records import join_quoted_lines
 from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from fareground.scratch import materialize
 from fareground.sources.delimited import parse_csv
-from fareground.sources.lines import read_numbered_lines
+from fareground.sources.lines import is_archive, number_in_file_order, placed_lines, read_numbered_lines
 from fareground.sources.schemas import COMPLAINT_FIELDS
 from fareground.sources.tables import read_stop_words, read_table
 
@@ -40,3 +40,22 @@ def fitted_corpus(spark: SparkSession, data_dir: str, size: int = VOCABULARY_SIZ
 def stored_examples(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The examples as a scratch table, so that training and scoring never cut the texts again."""
     return materialize(vocabulary.examples(documents).select("doc_id", "label", "features"), "examples")
+
+
+def delivered_examples(
+    spark: SparkSession, complaints_path: str, stop_words: Collection[str], size: int, quoted: bool
+) -> tuple[DataFrame, Vocabulary]:
+    """The stored examples of a delivery, and the vocabulary fitted on all its documents.
+
+    ``doc_id`` is the ``line_id`` where lines are numbered anyway. Plain text files are not copied just for
+    that: their examples are numbered instead.
+    """
+    if quoted or is_archive(complaints_path):
+        read = quoted_documents if quoted else delivered_documents
+        documents = read(spark, complaints_path, stop_words).withColumnRenamed("line_id", "doc_id")
+        vocabulary = Vocabulary.fit(documents, size)
+        return stored_examples(documents, vocabulary), vocabulary
+    documents = to_documents(complaint_fields(placed_lines(spark, complaints_path)), stop_words)
+    vocabulary = Vocabulary.fit(documents, size)
+    examples = vocabulary.examples(documents).select("file_name", "split_start", "label", "features")
+    return number_in_file_order(examples, "doc_id").drop("file_name"), vocabulary
