@@ -1,33 +1,27 @@
 """The geometric median on the globe: the point with the least mean great-circle distance.
 
-Each pass scans the points once and sums, for a few candidate positions per group, the distance and its
-first two derivatives. Only those sums leave the executors. The best candidate so far then proposes the
-next ones:
-
-* a Weiszfeld step, as corrected by Vardi and Zhang (2000), which always improves but may crawl;
-* a damped Newton step, which converges in a few passes wherever the distance is smooth;
-* the nearest data point, since the median often lies exactly on a point that many rows share.
+On a sphere that mean can have several local minima, so it is minimised by branch and bound. The region that
+must hold the median is cut into squares. Each pass scans the points once and yields, per square, the mean
+distance at its centre and a bound below which it cannot fall anywhere inside. Squares that cannot beat the
+best centre so far are dropped and the others quartered. Only a few sums per square leave the executors.
 """
 
-import logging
-from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fareground.frames import cached, collect_bounded, local_table
 from fareground.functions.geo import EARTH_RADIUS_KM, unit_vector
 
-_log = logging.getLogger(__name__)
-
-# The candidates of all groups are broadcast in every pass.
 MAX_GROUPS = 20_000
 
-_REHEARSAL_POINTS = 1_000_000
-_MAX_DAMPING = 0.5
-_DAMPING_FACTOR = 8
+# The most that one scan broadcasts; more squares take more scans.
+_SQUARES_PER_SCAN = 100_000
 
 _AXES = ("x", "y", "z")
 _DIRECTIONS = ("up", "east", "north")
@@ -36,174 +30,100 @@ _SAME_POINT = 1e-12
 
 
 @dataclass(frozen=True)
-class _Candidate:
-    """A position and the mean distance function around it, in radians along east and north."""
+class _Square:
+    """A square, in radians, of the azimuthal equidistant map around ``origin``. That map shortens no distance."""
 
-    frame: np.ndarray
-    distance: float
-    pull: np.ndarray
-    curvature: np.ndarray
-    closeness: float
-    share_here: float
-    nearest: np.ndarray
-
-    @property
-    def position(self) -> np.ndarray:
-        """The candidate as a unit vector."""
-        return self.frame[0]
+    group: Hashable
+    origin: np.ndarray
+    offset: np.ndarray
+    side: float
 
     @property
-    def slope(self) -> float:
-        """How steeply the mean distance can still fall; points right here resist any move."""
-        return max(float(np.linalg.norm(self.pull)) - self.share_here, 0.0)
+    def centre(self) -> np.ndarray:
+        """The centre as a unit vector."""
+        angle = np.linalg.norm(self.offset)
+        return np.cos(angle) * self.origin[0] + np.sinc(angle / np.pi) * self.offset @ self.origin[1:]
 
-    def successors(self, damping: float) -> list[np.ndarray]:
-        """The Newton step, the Weiszfeld step and the nearest point, in this order."""
-        strength = np.linalg.norm(self.pull)
-        downhill = self.slope * (self.pull / strength if strength else np.array([1.0, 0.0]))
-        newton = np.linalg.pinv(self.curvature + damping * self.closeness * np.eye(2)) @ downhill
-        moves = (newton, downhill / self.closeness)
-        return [*(self.position + move @ self.frame[1:] for move in moves), self.nearest]
+    def quarters(self) -> list["_Square"]:
+        """The four squares that make up this one."""
+        steps = np.array(list(product([-1, 1], repeat=2))) * self.side / 4
+        return [replace(self, offset=self.offset + step, side=self.side / 2) for step in steps]
 
 
 def geometric_medians(
-    points: DataFrame, key: str, lon: str, lat: str, tolerance: float = 5e-5, max_passes: int = 100
+    points: DataFrame, key: str, lon: str, lat: str, tolerance: float = 9e-5, max_passes: int = 100
 ) -> DataFrame:
     """Per non-null ``key``: ``n_points``, ``median_lat``, ``median_lon`` and ``mean_distance_km``.
 
-    The mean distance exceeds the least possible by at most the share ``tolerance``: the optimum is no
-    more than twice the mean distance away, so the search ends at a slope of half the tolerance. That
-    argument needs most of a group's points in one part of the world. If they are spread over the whole
-    globe, the result may be a local minimum.
+    The mean distance provably exceeds the least possible by at most the share ``tolerance``, wherever the
+    points lie. It is an error if that is not settled within ``max_passes``.
     """
     coordinates = [part.alias(axis) for axis, part in zip(_AXES, unit_vector(lon, lat))]
-    sizes, best = _solve(points.where(F.isnotnull(key)).select(key, *coordinates), key, tolerance / 2, max_passes)
+    with cached(points.where(F.isnotnull(key)).select(key, *coordinates)) as vectors:
+        groups = collect_bounded(vectors.groupBy(key).agg(F.count("*"), *map(F.avg, _AXES)), MAX_GROUPS, "groups")
+        squares = [_Square(group, _frame(mean), np.zeros(2), 0.0) for group, _, *mean in groups]
+        best = {square.group: (sums.distance, square) for square, sums in _measure(vectors, key, squares)}
+        # By the triangle inequality, the median is within twice the mean distance of any point.
+        squares = [replace(square, side=2 * min(2 * mean, math.pi)) for mean, square in best.values() if mean > 0]
+        for _ in range(max_passes):
+            measured = list(_measure(vectors, key, [part for square in squares for part in square.quarters()]))
+            for square, sums in measured:
+                best[square.group] = min(best[square.group], (sums.distance, square), key=lambda pair: pair[0])
+            squares = [one for one, sums in measured if sums.bound * (1 + tolerance) + _SAME_POINT < best[one.group][0]]
+    if squares:
+        raise RuntimeError(f"The median of {key} {squares[0].group} had not settled after {max_passes} passes")
     results = []
-    for group, median in best.items():
-        # Rounding off the noise of the detour through vectors gives a shared point its own coordinates.
-        median_lon, median_lat = np.degrees(_angles(median.position)).round(12)
-        results.append((group, sizes[group], median_lat, median_lon, median.distance * EARTH_RADIUS_KM))
+    for group, size, *_ in groups:
+        distance, square = best[group]
+        # Rounding off the noise of the detour through vectors gives a lone point its own coordinates.
+        median_lon, median_lat = np.degrees(_angles(square.centre)).round(12)
+        results.append((group, size, median_lat, median_lon, distance * EARTH_RADIUS_KM))
     layout = "n_points bigint, median_lat double, median_lon double, mean_distance_km double"
     return local_table(points.sparkSession, results, f"{_key_layout(points, key)}, {layout}")
 
 
-def _solve(
-    vectors: DataFrame, key: str, flat: float, max_passes: int
-) -> tuple[dict[Hashable, int], dict[Hashable, _Candidate]]:
-    """The size and the median of each group of unit vectors."""
-    with cached(vectors):
-        groups = collect_bounded(vectors.groupBy(key).agg(F.count("*"), *map(F.avg, _AXES)), MAX_GROUPS, "groups")
-        sizes = {group: size for group, size, *_ in groups}
-        starts, damping = {group: np.array(mean) for group, _, *mean in groups}, _MAX_DAMPING
-        if sum(sizes.values()) > 10 * _REHEARSAL_POINTS:
-            # A sample's medians are a start so close that few passes over all points remain.
-            sample = vectors.sample(_REHEARSAL_POINTS / sum(sizes.values()), seed=0)
-            _, rehearsed = _solve(sample, key, flat, max_passes)
-            starts |= {group: median.position for group, median in rehearsed.items()}
-            damping /= _DAMPING_FACTOR**3
-        return sizes, _descend(vectors, key, starts, damping, flat, max_passes)
-
-
-def _descend(
-    vectors: DataFrame,
-    key: str,
-    starts: Mapping[Hashable, np.ndarray],
-    first_damping: float,
-    flat: float,
-    max_passes: int,
-) -> dict[Hashable, _Candidate]:
-    """Improve all groups side by side until each has a slope of at most ``flat``."""
-    best: dict[Hashable, _Candidate] = {}
-    damping = dict.fromkeys(starts, first_damping)
-    proposals = {group: [start] for group, start in starts.items()}
-    for _ in range(max_passes):
-        if not proposals:
-            break
-        evaluated, proposals = _evaluate(vectors, key, proposals), {}
-        for group, candidates in evaluated.items():
-            best[group] = winner = min(candidates, key=lambda candidate: candidate.distance)
-            # Trust Newton's model of the surroundings more after a success, and less after a failure.
-            change = 1 / _DAMPING_FACTOR if winner is candidates[0] else _DAMPING_FACTOR
-            damping[group] = min(damping[group] * change, _MAX_DAMPING)
-            if winner.slope > flat:
-                proposals[group] = winner.successors(damping[group])
-    if proposals:
-        _log.warning("%d medians had not settled after %d passes", len(proposals), max_passes)
-    return best
-
-
 def _key_layout(rows: DataFrame, key: str) -> str:
     return f"`{key}` {rows.schema[key].dataType.simpleString()}"
 
 
-def _angles(vector: np.ndarray) -> tuple[float, float]:
+def _angles(vector: Sequence[float]) -> tuple[float, float]:
     x, y, z = vector
-    return np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))
+    return math.atan2(y, x), math.atan2(z, math.hypot(x, y))
 
 
-def _frame(vector: np.ndarray) -> np.ndarray:
+def _frame(vector: Sequence[float]) -> np.ndarray:
     """The unit vectors up, east and north at the position that ``vector`` points to."""
-    lon, lat = _angles(vector)
-    up = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-    east = np.array([-np.sin(lon), np.cos(lon), 0.0])
-    return np.array([up, east, np.cross(up, east)])
-
-
-def _evaluate(
-    vectors: DataFrame, key: str, proposals: Mapping[Hashable, Sequence[np.ndarray]]
-) -> dict[Hashable, list[_Candidate]]:
-    """Measure every proposed position against all points of its group, in one scan."""
-    frames = {
-        (group, number): _frame(position)
-        for group, positions in proposals.items()
-        for number, position in enumerate(positions)
-    }
-    layout = ", ".join(f"{direction}_{axis} double" for direction in _DIRECTIONS for axis in _AXES)
-    candidates = local_table(
-        vectors.sparkSession,
-        [(*name, *frame.ravel()) for name, frame in frames.items()],
-        f"{_key_layout(vectors, key)}, number int, {layout}",
-    )
-    seen = _seen_from(vectors.join(F.broadcast(candidates), key))
-    sums = {(row[key], row.number): row for row in seen.groupBy(key, "number").agg(*_moments()).collect()}
-    return {
-        group: [_candidate(frames[group, number], sums[group, number]) for number in range(len(positions))]
-        for group, positions in proposals.items()
-    }
+    (cos_lon, sin_lon), (cos_lat, sin_lat) = ((math.cos(angle), math.sin(angle)) for angle in _angles(vector))
+    up, north = [cos_lat * cos_lon, cos_lat * sin_lon, sin_lat], [-sin_lat * cos_lon, -sin_lat * sin_lon, cos_lat]
+    return np.array([up, [-sin_lon, cos_lon, 0.0], north])
+
+
+def _measure(vectors: DataFrame, key: str, squares: Sequence[_Square]) -> Iterator[tuple[_Square, Row]]:
+    """Each square with the mean ``distance`` of its group's points from its centre, and its ``bound``."""
+    frame = ", ".join(f"{direction}_{axis} double" for direction in _DIRECTIONS for axis in _AXES)
+    for first in range(0, len(squares), _SQUARES_PER_SCAN):
+        numbered = enumerate(squares[first : first + _SQUARES_PER_SCAN], first)
+        rows = [(one.group, number, one.side / math.sqrt(2), *_frame(one.centre).ravel()) for number, one in numbered]
+        layout = f"{_key_layout(vectors, key)}, number int, reach double, {frame}"
+        pairs = vectors.join(F.broadcast(local_table(vectors.sparkSession, rows, layout)), key)
+        yield from ((squares[sums.number], sums) for sums in sorted(_bounds(pairs).collect()))
+
 
+def _bounds(pairs: DataFrame) -> DataFrame:
+    """Bound the mean distance within ``reach`` of each centre by its tangent plane, less what it can sag.
 
-def _seen_from(pairs: DataFrame) -> DataFrame:
-    """Express each point in its candidate's frame, with the ``angle`` between the two and its ``sine``."""
+    The distance to a point is convex up to a quarter circle from it. Beyond, its curvature is at least the
+    cotangent of the distance, and it can never fall below its tangent by more than twice the way gone.
+    """
     along = [" + ".join(f"{axis} * {name}_{axis}" for axis in _AXES) + f" AS {name}" for name in _DIRECTIONS]
+    sag = """CASE WHEN angle + reach <= pi() / 2 THEN 0 WHEN angle + reach >= pi() THEN 2 * reach
+                  ELSE least(2 * reach, -reach * reach / 2 / tan(angle + reach)) END"""
+    distance = F.expr(f"avg(if(angle > {_SAME_POINT}, angle, 0))")
+    fall = F.expr(f"max(reach) * hypot(avg(east * per_sine), avg(north * per_sine)) + avg({sag})")
     return (
-        pairs.selectExpr("*", *along)
+        pairs.selectExpr("number", "reach", *along)
         .selectExpr("*", "sqrt(east * east + north * north) AS sine")
         .selectExpr("*", "atan2(sine, up) AS angle", f"if(sine > {_SAME_POINT}, 1 / sine, 0) AS per_sine")
-        .selectExpr("*", "up * per_sine * per_sine * per_sine AS bend")
-        .selectExpr("*", f"if(angle > {_SAME_POINT}, angle, NULL) AS gap")
-    )
-
-
-def _moments() -> list[Column]:
-    moments = {
-        "distance": "avg(coalesce(gap, 0))",
-        "pull": "array(avg(east * per_sine), avg(north * per_sine))",
-        "curvature": "array(avg(bend * north * north), avg(-bend * east * north), avg(bend * east * east))",
-        "closeness": "avg(coalesce(1 / gap, 0))",
-        "share_here": "avg(if(per_sine = 0, sign(up), 0))",
-        "nearest": "array(min_by(x, gap), min_by(y, gap), min_by(z, gap))",
-    }
-    return [F.expr(expression).alias(name) for name, expression in moments.items()]
-
-
-def _candidate(frame: np.ndarray, sums: Row) -> _Candidate:
-    eastward, mixed, northward = sums.curvature
-    return _Candidate(
-        frame=frame,
-        distance=sums.distance,
-        pull=np.array(sums.pull),
-        curvature=np.array([[eastward, mixed], [mixed, northward]]),
-        closeness=sums.closeness,
-        share_here=sums.share_here,
-        nearest=np.array(sums.nearest, dtype=float),
+        .groupBy("number")
+        .agg(distance.alias("distance"), (distance - fall).alias("bound"))
     )

@@ -54,9 +54,7 @@ def test_hourly_medians_are_as_good_as_a_search(spark, request, tables):
         assert_is_median(pickups(data_dir, f"hour(start_ts) = {hour}"), *median)
 
 
-@pytest.mark.parametrize("rehearsal_points", [10**6, 100], ids=["from the mean", "from a sample"])
-def test_medians_of_hard_shapes(spark, caplog, monkeypatch, rehearsal_points):
-    monkeypatch.setattr("fareground.operators.geomedian._REHEARSAL_POINTS", rehearsal_points)
+def test_medians_of_hard_shapes(spark):
     rng = np.random.default_rng(4)
     cloud = rng.normal([-73.98, 40.75], 0.02, (200, 2)).tolist()
     stand = [-73.78, 40.64]
@@ -77,11 +75,25 @@ def test_medians_of_hard_shapes(spark, caplog, monkeypatch, rehearsal_points):
     rows = [(name, *point) for name, points in shapes.items() for point in points]
     table = local_table(spark, rows, "shape string, lon double, lat double")
     medians = geometric_medians(table, "shape", "lon", "lat", max_passes=30).collect()
-    assert len(medians) == len(shapes) and "had not settled" not in caplog.text
+    assert len(medians) == len(shapes)
     for name, *median in medians:
         assert_is_median(np.array(shapes[name]), *median)
 
 
+def test_medians_of_points_all_over_the_globe_are_global(spark):
+    rng = np.random.default_rng(5)
+    groups = [np.array([(109, 19), (-26, 28), (-134, -35), (-162, -59), (-152, 57)], float)]
+    groups += [rng.uniform([-180, -70], [180, 70], (n_points, 2)) for n_points in (3, 4, 6, 9, 30)]
+    rows = [(number, *point) for number, points in enumerate(groups) for point in points]
+    table = local_table(spark, rows, "key int, lon double, lat double")
+    grid = list(itertools.product(range(-180, 180, 2), range(-89, 90, 2)))
+    for number, *median in geometric_medians(table, "key", "lon", "lat").collect():
+        assert_is_median(groups[number], *median)
+        assert median[-1] <= 1.0001 * min(mean_km(groups[number], *point) for point in grid)
+    with pytest.raises(RuntimeError, match="had not settled"):
+        geometric_medians(table, "key", "lon", "lat", max_passes=2)
+
+
 def by_cell(points, cells_per_degree):
     cells = defaultdict(list)
     for point in points:
