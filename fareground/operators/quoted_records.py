@@ -4,36 +4,65 @@ Spark's ``multiLine`` reader gives each file to a single task. Here a line finds
 number of double quotes before it in its file, so even one huge file is read by the whole cluster.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareground.functions.parsing import occurrences
+from fareground.operators.joins import with_strategy
 from fareground.operators.running import with_total_before
+from fareground.scratch import materialize
+
+_log = logging.getLogger(__name__)
 
-# No real record comes near this size; a stray quote that swallows the rest of a large file does.
+# A record is one row, which a task has to hold.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|[^,"]*+)'
+# Whole fields, of which the last may be left open.
+_SOUND_LINE = rf'\A(?:{_FIELD},)*+(?:{_FIELD}\r?|"{_INSIDE_QUOTES})\z'
+_RECORD = ("file_name", "record_no")
+
 
 def join_quoted_lines(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """One row per CSV record: the ``line_id`` of its first line, ``file_name`` and its text as ``line``.
 
-    Empty lines between records are skipped. Where a quote stays open for more than ``max_record_bytes``,
-    the file's quoting is broken; those lines are then kept as one record each instead of being gathered
-    in one task.
+    Empty lines between records are skipped. A file's quoting is broken from the first record that spans
+    lines by a quote in the middle of a field, or by one that never closes. From there on each of its lines
+    is a record, which is logged. A sound record of more than ``max_record_bytes`` is an error.
     """
     # A line with an odd number of quotes opens or closes a multi-line record, in turn.
     lines = lines.withColumn("toggles", occurrences("line", '"') % 2)
     lines = with_total_before(lines, "toggles_before", F.col("toggles"), "line_id", within=["file_name"])
-    is_part = (F.col("toggles") == 1) | (F.col("toggles_before") % 2 == 1)
+    continues = F.col("toggles_before") % 2 == 1
+    record_no = F.when(continues | (F.col("toggles") == 1), F.shiftright("toggles_before", 1))
+    lines = lines.withColumns({"continues": continues, "record_no": record_no})
+
+    breaks = _find_breaks(lines.where(F.isnotnull("record_no")), max_record_bytes)
+    lines = lines.join(with_strategy(breaks, "broadcast"), "file_name", "left")
+    is_part = F.isnotnull("record_no") & (F.isnull("broken_from") | (F.col("line_id") < F.col("broken_from")))
     whole = lines.where(~is_part).select("line_id", "file_name", "line")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
+    joined = lines.where(is_part).groupBy(*_RECORD).agg(F.min("line_id").alias("line_id"), text.alias("line"))
+    return whole.unionByName(joined.select(*whole.columns)).where(F.col("line") != "")
+
 
-    record = ["file_name", "record_no"]
-    parts = lines.where(is_part).withColumn("record_no", F.shiftright("toggles_before", 1))
-    sizes = parts.groupBy(*record).agg(F.sum(F.octet_length("line") + 1).alias("n_bytes"))
-    # There is at most one oversized record per ``max_record_bytes`` of input: fewer than scan tasks.
-    parts = parts.join(F.broadcast(sizes.where(F.col("n_bytes") > max_record_bytes)), record, "left")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))
-    joined = parts.groupBy(*record, F.when(F.col("n_bytes").isNotNull(), F.col("line_id"))).agg(
-        F.min("line_id").alias("line_id"), F.array_join(in_order["line"], "\n").alias("line")
+def _find_breaks(parts: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Each broken file with the line that it is ``broken_from``. Lines are judged singly and never gathered."""
+    reopened = F.when(F.col("continues"), F.concat(F.lit('"'), "line")).otherwise(F.col("line"))
+    records = parts.groupBy(*_RECORD).agg(
+        F.min("line_id").alias("line_id"),
+        (F.bool_and(reopened.rlike(_SOUND_LINE)) & (F.sum("toggles") == 2)).alias("is_sound"),
+        (F.sum(F.octet_length("line") + 1) > max_record_bytes).alias("is_too_large"),
     )
-    return whole.unionByName(joined.select(*whole.columns)).where(F.col("line") != "")
+    faults = records.where(~F.col("is_sound") | F.col("is_too_large")).groupBy("file_name")
+    first = faults.agg(F.min("line_id").alias("broken_from"), F.min_by("is_sound", "line_id").alias("is_sound"))
+    first = materialize(first, "quoting-faults")
+    if worst := first.orderBy(F.desc("is_sound"), "file_name").first():
+        place = f"line {worst.broken_from} of {worst.file_name}"
+        if worst.is_sound:
+            raise ValueError(f"The record at {place} has more than {max_record_bytes} bytes")
+        _log.warning("Quoting is broken in %d file(s), for example from %s", first.count(), place)
+    return first.drop("is_sound")
