@@ -4,6 +4,7 @@ What is found here decides only how rows travel. A join gives the same rows with
 key that the sample missed is still split by adaptive execution once it is large enough to hurt.
 """
 
+import json
 import math
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ _MAX_HOT_KEYS = 100
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+_SIDES = ("left", "right")
+
 Salts = Mapping[Hashable, int]
 
 
@@ -28,12 +31,14 @@ Salts = Mapping[Hashable, int]
 class Skew:
     """The hot keys of each side of a join, with the number of pieces to cut each into.
 
-    ``has_floods`` says that some non-null key has hundreds of rows on one side, hot or not.
+    ``has_floods`` says that some non-null key has hundreds of rows on one side, hot or not. ``multiplies``
+    says that some key makes more pairs than either side has rows.
     """
 
     left: Salts = field(default_factory=dict)
     right: Salts = field(default_factory=dict)
     has_floods: bool = False
+    multiplies: bool = False
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, key: str) -> "Skew":
@@ -50,45 +55,73 @@ class Skew:
             F.grouping(key).alias("is_total"),
         )
         most_hits = F.greatest("left", "right")
-        repeated = hits.where(most_hits >= _MIN_HITS)
-        leaders = repeated.orderBy(F.desc("is_total"), most_hits.desc()).take(_MAX_HOT_KEYS + 1)
-        pieces = _PIECES_PER_PARTITION * shuffle_partitions(left)
-
-        def salts(side: str) -> Salts:
-            shares = {row[key]: row[side] / leaders[0][side] for row in leaders[1:] if row[side] >= _MIN_HITS}
-            return {hot: math.ceil(share * pieces) for hot, share in shares.items() if share * pieces > 1}
+        most_work = F.greatest(most_hits, F.col("left") / SAMPLE_SHARE * F.col("right"))
+        leaders = hits.where(most_hits >= _MIN_HITS).orderBy(F.desc("is_total"), most_work.desc())
+        total, *repeated = leaders.take(_MAX_HOT_KEYS + 1) or [None]
+        pieces, salts, multiplies = _PIECES_PER_PARTITION * shuffle_partitions(left), ({}, {}), False
+        for row in repeated:
+            counts = [math.ceil(pieces * row[side] / total[side]) if row[side] >= _MIN_HITS else 1 for side in _SIDES]
+            pairs = 0 if row[key] is None else row.left * row.right / SAMPLE_SHARE
+            pairs_per_row = pairs / max(total.left, total.right)
+            multiplies |= pairs_per_row > 1
+            # The pairs form a grid. Cutting its longer side copies the fewest rows.
+            while math.prod(counts) < min(pairs_per_row, _PIECES_PER_PARTITION) * pieces:
+                counts[row.right / counts[1] > row.left / counts[0]] += 1
+            for side, count in zip(salts, counts):
+                if count > 1:
+                    side[row[key]] = count
+        return cls(*salts, any(row[key] is not None for row in repeated), multiplies)
+
+    def to_json(self) -> str:
+        """A text from which ``from_json`` restores a skew of plain keys."""
+        return json.dumps([list(self.left.items()), list(self.right.items()), self.has_floods, self.multiplies])
 
-        return cls(salts("left"), salts("right"), any(row[key] is not None for row in leaders[1:]))
+    @classmethod
+    def from_json(cls, text: str) -> "Skew":
+        """The inverse of ``to_json``."""
+        left, right, *flags = json.loads(text)
+        return cls(dict(left), dict(right), *flags)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, skew: Skew, how: str = "inner") -> DataFrame:
-    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads hot keys; also for streams.
+    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads hot keys; also for Parquet streams.
 
-    The rows of a hot key are dealt out to sub-keys by the task that read them, which parts even exact
-    copies and comes out the same on a retry. The other side's rows of that key go to every sub-key, so
-    each pair still meets exactly once. Rows of other keys are not copied.
+    The rows of a hot key are dealt out to sub-keys one by one, so that even a burst of exact copies is
+    parted. The other side's rows of that key go to every sub-key, so each pair still meets exactly once.
+    Rows of other keys are not copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
-    keys, right = [key], right.where(F.isnotnull(key))
+    right = right.where(F.isnotnull(key))
     if how == "inner":
         left = left.where(F.isnotnull(key))
-    if skew.left:
-        left, right = _salted(left, right, key, skew.left, "left_salt")
-        keys.append("left_salt")
     # Copies of a left row could each come out unmatched, so only an inner join may make them.
-    if skew.right and how == "inner":
-        right, left = _salted(right, left, key, skew.right, "right_salt")
-        keys.append("right_salt")
-    return left.join(right, keys, how).drop(*keys[1:])
-
-
-def _salted(dealt: DataFrame, copied: DataFrame, key: str, salts: Salts, name: str) -> tuple[DataFrame, DataFrame]:
-    pieces = _pieces(key, salts)
-    return (
-        dealt.withColumn(name, F.pmod(F.spark_partition_id(), pieces)),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+    salts = {"left_salt": skew.left, "right_salt": skew.right if how == "inner" else {}}
+    salts = {name: own for name, own in salts.items() if own}
+    left, right = _salted(left, key, salts, "left_salt"), _salted(right, key, salts, "right_salt")
+    if skew.multiplies and not left.isStreaming:
+        # Spark sizes tasks by what they read, and would give all those few rows to one.
+        left = left.repartition(_PIECES_PER_PARTITION * shuffle_partitions(left), key, *salts)
+    return left.join(right, [key, *salts], how).drop(*salts)
+
+
+def _salted(rows: DataFrame, key: str, salts: Mapping[str, Salts], own: str) -> DataFrame:
+    """Deal the rows out over their ``own`` salt column, and copy them to all values of the other."""
+    if own in salts:
+        pieces = _pieces(key, salts[own])
+        rows = _with_turn(rows, own, pieces > 1).withColumn(own, F.pmod(own, pieces).cast("int"))
+    for other in salts.keys() - {own}:
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), _pieces(key, salts[other]) - 1)))
+    return rows
+
+
+def _with_turn(rows: DataFrame, name: str, is_hot: Column) -> DataFrame:
+    """Add a number that rises from one hot row to the next, and that a repeated task gives again."""
+    if rows.isStreaming:
+        return rows.withColumn(name, F.hash("_metadata.file_path") + F.col("_metadata.row_index"))
+    # After a shuffle, a retry may get its rows in another order. Sorted, only equal rows can swap turns.
+    content = F.when(is_hot, F.xxhash64(F.struct(*rows.columns).cast("string")))
+    return rows.sortWithinPartitions(content).withColumn(name, F.monotonically_increasing_id() + F.spark_partition_id())
 
 
 def _pieces(key: str, salts: Salts) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareground.functions import ColumnOrName, clock, geo
 from fareground.functions.numeric import all_of
-from fareground.operators.aggregates import grouped_argmax, grouped_mean
+from fareground.operators.aggregates import grouped_argmax, grouped_mean, value_at_first
 from fareground.operators.skew import Skew, salted_join
 
 PICKUP = ("lon_start", "lat_start")
@@ -26,6 +26,11 @@ def has_position(coordinates: Sequence[str] = COORDINATES) -> Column:
     return all_of(map(geo.is_usable, coordinates))
 
 
+def is_on_map() -> Column:
+    """Whether both positions were recorded and lie in their proper range."""
+    return has_position() & geo.is_on_globe(*PICKUP) & geo.is_on_globe(*DROPOFF)
+
+
 def located(trips: DataFrame, coordinates: Sequence[str] = COORDINATES) -> DataFrame:
     """The trips whose positions were recorded."""
     return trips.where(has_position(coordinates))
@@ -134,12 +139,35 @@ def pickup_centroids(trips: DataFrame, keys: Sequence[ColumnOrName], weight: str
     return grouped_mean(trips, keys, {"avg_lat": "lat_start", "avg_lon": "lon_start"}, weight)
 
 
-def longest_per_vendor(pairs: DataFrame) -> DataFrame:
-    """Each vendor's ``max_distance_km`` and that trip's ``duration_s``; the slower trip wins a tie."""
+def longest_per_vendor(pairs: DataFrame, duration: str = "longest") -> DataFrame:
+    """Each vendor's ``max_distance_km`` and a ``duration_s``.
+
+    That is the duration of the ``longest`` trip, where the slower wins a tie, or of the ``first`` by id.
+    """
+    if checked_duration(duration) == "first":
+        first = value_at_first("duration_s", order_by="id").alias("duration_s")
+        return pairs.groupBy("vendor").agg(F.max("distance_km").alias("max_distance_km"), first)
     longest = grouped_argmax(pairs, ["vendor"], ["distance_km", "duration_s"])
     return longest.withColumnRenamed("distance_km", "max_distance_km")
 
 
+def checked_duration(duration: str) -> str:
+    """The choice of whose duration to report, if it is a valid one."""
+    if duration not in ("longest", "first"):
+        raise ValueError(f"The duration is that of the 'longest' or the 'first' trip, not {duration!r}")
+    return duration
+
+
+def longest_per_id(trips: DataFrame) -> DataFrame:
+    """The one measured trip of each id that can be a vendor's longest."""
+    return grouped_argmax(trips.where(F.isnotnull("id")), ["id"], ["distance_km", "duration_s"])
+
+
+def longest_of_vendors(trips: DataFrame, vendors: DataFrame) -> DataFrame:
+    """``longest_per_vendor`` of measured trips. Both sides are reduced by id first, so no id can be hot."""
+    return longest_per_vendor(longest_per_id(trips).join(vendors.distinct(), "id"))
+
+
 def longest_first() -> list[Column]:
     """The order of trips by length: then the slower one first, then by id."""
     return [F.desc("distance_km"), F.desc_nulls_last("duration_s"), F.asc("id")]

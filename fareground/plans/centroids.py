@@ -7,22 +7,27 @@ CSV staged as Parquet. The first ignores vendors; the other two count a trip onc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareground.frames import spread
 from fareground.functions import clock, geo
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import grouped_mean
 from fareground.operators.geomedian import geometric_medians
-from fareground.plans.deliveries import delivery_skew, pair_views
-from fareground.plans.views import run_sql
+from fareground.plans.deliveries import offer_pairs, stage_pairs
 from fareground.scratch import scratch_path
 from fareground.sources.delimited import read_csv, read_plain
 from fareground.sources.schemas import TRIPS, VENDORS
-from fareground.sources.tables import delivery_paths, read_table, read_trip_tables, stage, table_path
+from fareground.sources.tables import delivery_paths, read_table, read_trip_tables, table_path
 
+# Both sides are reduced by id before they meet, so no id can be hot.
 _CENTROID_QUERY = """
-SELECT hour(start_ts) AS hour_of_day,
-       sum(lat_start * n_pairs) / sum(n_pairs) AS avg_lat,
-       sum(lon_start * n_pairs) / sum(n_pairs) AS avg_lon
-FROM {view}_weighted
+WITH pickups AS (
+    SELECT id, hour(start_ts) AS hour_of_day, count(*) AS n_trips, sum(lat_start) AS lats, sum(lon_start) AS lons
+    FROM {trips} GROUP BY ALL),
+reports AS (SELECT id, count(*) AS n_reports FROM {vendors} GROUP BY id)
+SELECT hour_of_day,
+       sum(lats * n_reports) / sum(double(n_trips) * n_reports) AS avg_lat,
+       sum(lons * n_reports) / sum(double(n_trips) * n_reports) AS avg_lon
+FROM pickups JOIN reports USING (id)
 GROUP BY hour_of_day
 ORDER BY hour_of_day NULLS LAST
 """
@@ -51,16 +56,14 @@ def centroid_from_csv(
     The joined trips stay available to further SQL as ``view``, one row per pair, and as ``view`` +
     ``_weighted``, where a row stands for ``n_pairs`` equal pairs.
     """
-    trips, vendors = ops.located(read_csv(spark, trips_path, TRIPS)), read_csv(spark, vendors_path, VENDORS)
-    views = pair_views(trips, vendors, delivery_skew(spark, trips_path, vendors_path), view)
-    return run_sql(spark, _CENTROID_QUERY.format(view=view), views)
+    tables = offer_pairs(spark, trips_path, vendors_path, view, ops.located, ["id", "start_ts", *ops.COORDINATES])
+    return spark.sql(_CENTROID_QUERY, **tables)
 
 
 def centroid_via_parquet(spark: SparkSession, trips_path: str, vendors_path: str, stage_path: str) -> DataFrame:
     """Store the located trips of CSV files with their vendors, and answer the hourly centroid from there."""
     trips, vendors = ops.located(read_csv(spark, trips_path, TRIPS)), read_csv(spark, vendors_path, VENDORS)
-    pairs = ops.vendor_pairs(trips, vendors, delivery_skew(spark, trips_path, vendors_path))
-    return _by_hour(stage(pairs, stage_path, replace=True))
+    return _by_hour(stage_pairs(trips, vendors, stage_path))
 
 
 def hourly_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +139,5 @@ def hourly_pickup_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_median_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's geometric median of pickups: a centre that faulty positions cannot drag away."""
-    trips = ops.with_hour(ops.located_and_dated(read_table(spark, data_dir, "trips")))
+    trips = ops.with_hour(ops.located_and_dated(spread(read_table(spark, data_dir, "trips"))))
     return geometric_medians(trips, "hour_of_day", *ops.PICKUP).withColumnRenamed("n_points", "n_trips")

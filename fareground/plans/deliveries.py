@@ -1,23 +1,43 @@
-"""What the jobs that join delivered trip and vendor files share."""
+"""What the jobs that join delivered trip and vendor files share. Each delivery is read once."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fareground.operators.skew import SAMPLE_SHARE, Skew
+from fareground.frames import side_by_side
+from fareground.operators.skew import Skew
 from fareground.operators.trips import vendor_pairs, weighted_vendor_pairs
-from fareground.sources.lines import sample_lines
+from fareground.scratch import materialize
+from fareground.sources.delimited import cast_fields, read_csv, read_csv_fields
+from fareground.sources.schemas import TRIPS, VENDORS
+from fareground.sources.tables import stage
+
+
+def offer_pairs(
+    spark: SparkSession,
+    trips_path: str,
+    vendors_path: str,
+    view: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+) -> dict[str, DataFrame]:
+    """Name the pairs of the prepared trips for SQL, and return ``trips`` and ``vendors`` for the job's own query.
 
+    ``view`` has one row per pair, and ``view`` + ``_weighted`` a row per ``n_pairs`` equal pairs. Both are
+    lazy, and leave hot ids to adaptive execution. Of the returned trips only ``columns`` are parsed.
+    """
+    fields, vendors = read_csv_fields(spark, trips_path, TRIPS.names), read_csv(spark, vendors_path, VENDORS)
+    whole, narrow = (prepare(cast_fields(fields.select(*names), TRIPS)) for names in (TRIPS.names, columns))
+    unmeasured = Skew(has_floods=True)
+    vendor_pairs(whole, vendors, unmeasured).createOrReplaceTempView(view)
+    weighted_vendor_pairs(whole, vendors, unmeasured).createOrReplaceTempView(f"{view}_weighted")
+    return {"trips": narrow, "vendors": vendors}
 
-def delivery_skew(spark: SparkSession, trips_path: str, vendors_path: str) -> Skew:
-    """The hot ids of two deliveries, from the first field of a sample of lines that are never parsed."""
-    trip_id = F.btrim(F.substring_index("line", ",", 1), F.lit('"')).alias("id")
-    samples = [sample_lines(spark, path, SAMPLE_SHARE).select(trip_id) for path in (trips_path, vendors_path)]
-    return Skew.of_samples(*samples, "id")
 
+def stage_pairs(trips: DataFrame, vendors: DataFrame, path: str) -> DataFrame:
+    """Store all pairs of two parsed deliveries in place of earlier output, and return that table.
 
-def pair_views(trips: DataFrame, vendors: DataFrame, skew: Skew, view: str) -> dict[str, DataFrame]:
-    """The joined trips by name: one row per pair, and with ``_weighted`` a row per ``n_pairs`` equal pairs."""
-    return {
-        view: vendor_pairs(trips, vendors, skew),
-        f"{view}_weighted": weighted_vendor_pairs(trips, vendors, skew),
-    }
+    Both sides first become typed scratch tables, so that finding hot ids reads one column and no text.
+    """
+    typed = side_by_side(trips.sparkSession, lambda side: materialize(side, "parsed"), [trips, vendors])
+    return stage(vendor_pairs(*typed), path, replace=True)

@@ -4,22 +4,28 @@ The longest trip is offered by three routes from delivered files: plain text, CS
 staged as Parquet. A null vendor code is a vendor of its own throughout.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import top_per_group, value_at_first
 from fareground.operators.percentiles import grouped_percentiles
-from fareground.plans.deliveries import delivery_skew, pair_views
-from fareground.plans.views import run_sql
+from fareground.plans.deliveries import offer_pairs, stage_pairs
 from fareground.scratch import scratch_path
 from fareground.sources.delimited import read_csv, read_plain
 from fareground.sources.schemas import TRIPS, VENDORS
-from fareground.sources.tables import delivery_paths, read_trip_tables, stage
+from fareground.sources.tables import delivery_paths, read_trip_tables
 
+MEASURED_FIELDS = ("id", "start_ts", "end_ts", *ops.COORDINATES)
+
+# Both sides are reduced by id before they meet, so no id can be hot. Spark drops the duration not chosen.
 _LONGEST_QUERY = """
-SELECT vendor, longest.distance_km AS max_distance_km, longest.duration_s
-FROM (SELECT vendor, max(struct(distance_km, duration_s)) AS longest FROM {view}_weighted GROUP BY vendor)
+WITH rides AS (
+    SELECT id, max(struct(distance_km, duration_s)) AS best, min(duration_s) AS least_s FROM {trips} GROUP BY id),
+reports AS (SELECT DISTINCT id, vendor FROM {vendors})
+SELECT vendor, max(best).distance_km AS max_distance_km, max(best).duration_s AS longest, min_by(least_s, id) AS first
+FROM rides JOIN reports USING (id)
+GROUP BY vendor
 """
 
 
@@ -28,38 +34,43 @@ def longest_from_text(spark: SparkSession, trips_path: str, vendors_path: str, s
 
     With ``strict``, an unreadable time, coordinate or vendor fails the job.
     """
-    trips = read_plain(spark, trips_path, TRIPS, ["id", "start_ts", "end_ts", *ops.COORDINATES], strict)
+    trips = read_plain(spark, trips_path, TRIPS, MEASURED_FIELDS, strict)
     vendors = read_plain(spark, vendors_path, VENDORS, strict=strict)
-    measured = ops.measured(trips, zero_as=ops.ZERO_DURATION_MARK)
-    skew = delivery_skew(spark, trips_path, vendors_path)
-    return ops.longest_per_vendor(ops.weighted_vendor_pairs(measured, vendors, skew))
+    return ops.longest_of_vendors(ops.measured(trips, zero_as=ops.ZERO_DURATION_MARK), vendors)
 
 
 def longest_from_csv(
-    spark: SparkSession, trips_path: str, vendors_path: str, view: str = "measured_trips"
+    spark: SparkSession, trips_path: str, vendors_path: str, view: str = "measured_trips", duration: str = "longest"
 ) -> DataFrame:
     """Each vendor's longest trip and its duration, from CSV, computed in SQL.
 
-    The joined trips with ``distance_km`` and ``duration_s`` stay available to further SQL as ``view``, one
-    row per pair, and as ``view`` + ``_weighted``, where a row stands for ``n_pairs`` equal pairs.
+    With ``duration`` set to ``first``, the duration is that of the vendor's trip with the least id. The
+    joined trips with ``distance_km`` and ``duration_s`` stay available to further SQL as ``view``, one row per
+    pair, and as ``view`` + ``_weighted``, where a row stands for ``n_pairs`` equal pairs.
     """
-    trips, vendors = ops.measured(read_csv(spark, trips_path, TRIPS)), read_csv(spark, vendors_path, VENDORS)
-    views = pair_views(trips, vendors, delivery_skew(spark, trips_path, vendors_path), view)
-    return run_sql(spark, _LONGEST_QUERY.format(view=view), views)
+    chosen = F.col(ops.checked_duration(duration)).alias("duration_s")
+    tables = offer_pairs(spark, trips_path, vendors_path, view, ops.measured, MEASURED_FIELDS)
+    return spark.sql(_LONGEST_QUERY, **tables).select("vendor", "max_distance_km", chosen)
 
 
 def longest_via_parquet(
-    spark: SparkSession, trips_path: str, vendors_path: str, stage_path: str, narrow_coordinates: bool = False
+    spark: SparkSession,
+    trips_path: str,
+    vendors_path: str,
+    stage_path: str,
+    narrow_coordinates: bool = False,
+    duration: str = "longest",
 ) -> DataFrame:
     """Store the measured trips of CSV files with their vendors, and find the longest ones from there.
 
-    With ``narrow_coordinates``, positions are cut to 32 bits before they are measured and stored.
+    With ``narrow_coordinates``, positions are cut to 32 bits before they are measured and stored. With
+    ``duration`` set to ``first``, the duration is that of the vendor's trip with the least id.
     """
+    ops.checked_duration(duration)
     trips, vendors = read_csv(spark, trips_path, TRIPS), read_csv(spark, vendors_path, VENDORS)
     if narrow_coordinates:
         trips = ops.narrow_coordinates(trips)
-    pairs = ops.vendor_pairs(ops.measured(trips), vendors, delivery_skew(spark, trips_path, vendors_path))
-    return ops.longest_per_vendor(stage(pairs, stage_path, replace=True))
+    return ops.longest_per_vendor(stage_pairs(ops.measured(trips), vendors, stage_path), duration)
 
 
 def longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +127,47 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str, rank_error: fl
     percents = {"p50_km": 50, "p90_km": 90, "p99_km": 99}
     pairs = ops.measured_pairs(*read_trip_tables(spark, data_dir))
     return grouped_percentiles(pairs, ["vendor"], "distance_km", percents, "n_pairs", rank_error, resolution=2048)
+
+
+def _route_summary(trips: DataFrame, vendors: DataFrame, **columns: Column) -> DataFrame:
+    """Aggregates per vendor over its ids, each with ``n_pairs``, its ``best`` trip and its ``least_s``."""
+    best = F.max(F.struct("distance_km", "duration_s")).alias("best")
+    rides = trips.groupBy("id").agg(F.count("*").alias("n_trips"), best, F.min("duration_s").alias("least_s"))
+    ids = rides.join(vendors.groupBy("id", "vendor").count(), "id")
+    ids = ids.withColumn("n_pairs", F.col("n_trips") * F.col("count"))
+    return ids.groupBy("vendor").agg(*[column.alias(name) for name, column in columns.items()])
+
+
+def reconcile_routes(spark: SparkSession, trips_path: str, vendors_path: str, stage_path: str) -> DataFrame:
+    """Each vendor's longest trip by the three routes side by side, to show where they disagree.
+
+    The text route ignores quotes and marks zero durations, and the staged route has 32-bit coordinates. The
+    first trip is that of the CSV route. A route that lacks a vendor has no pairs and nulls.
+    """
+    km, n_pairs = F.max("best.distance_km"), F.sum("n_pairs")
+    text = _route_summary(
+        ops.measured(read_plain(spark, trips_path, TRIPS, MEASURED_FIELDS), zero_as=ops.ZERO_DURATION_MARK),
+        read_plain(spark, vendors_path, VENDORS),
+        n_text_pairs=n_pairs,
+        text_km=km,
+        text_duration_s=F.max("best")["duration_s"],
+    )
+    csv = _route_summary(
+        ops.measured(read_csv(spark, trips_path, TRIPS, MEASURED_FIELDS)),
+        read_csv(spark, vendors_path, VENDORS),
+        n_csv_pairs=n_pairs,
+        csv_km=km,
+        first_id=F.min("id"),
+        first_duration_s=F.min_by("least_s", "id"),
+    )
+    staged = longest_via_parquet(spark, trips_path, vendors_path, stage_path, narrow_coordinates=True)
+    staged = staged.select("vendor", F.col("max_distance_km").alias("staged_km"))
+    routes = text.unionByName(csv, allowMissingColumns=True).unionByName(staged, allowMissingColumns=True)
+    counts = ["n_text_pairs", "n_csv_pairs"]
+    names = [*counts, "text_km", "csv_km", "staged_km", "text_duration_s", "first_id", "first_duration_s"]
+    return routes.groupBy("vendor").agg(*[F.max(name).alias(name) for name in names]).fillna(0, counts)
+
+
+def longest_trip_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the text, CSV and staged routes to each vendor's longest delivered trip disagree."""
+    return reconcile_routes(spark, *delivery_paths(data_dir), scratch_path(spark, "measured-trips"))

@@ -41,3 +41,27 @@ FROM (
     FROM {sql.MEASURED_PAIRS} WHERE duration_s >= 0)
 QUALIFY place <= 5
 """
+
+_NARROW_COORDINATES = ", ".join(
+    f"CAST(TRY_CAST({name} AS FLOAT) AS DOUBLE) AS {name}" for name in ("lon_start", "lat_start", "lon_end", "lat_end")
+)
+
+ROUTES_SIDE_BY_SIDE = f"""
+WITH routes AS (
+    SELECT vendor, count(*) AS n_text_pairs, max(km) AS text_km,
+           first(seconds ORDER BY km DESC, seconds DESC NULLS LAST) AS text_duration_s
+    FROM (SELECT id, {sql.DISTANCE} AS km, {sql.MARKED_DURATION} AS seconds FROM {sql.PLAIN_TRIPS} WHERE {sql.LOCATED})
+    JOIN {sql.PLAIN_VENDORS} USING (id) GROUP BY vendor
+    UNION ALL BY NAME
+    SELECT vendor, count(*) AS n_csv_pairs, max({sql.DISTANCE}) AS csv_km, min(id) AS first_id,
+           first({sql.DURATION} ORDER BY id, {sql.DURATION} NULLS LAST) AS first_duration_s
+    FROM {sql.CSV_TRIPS} JOIN {sql.CSV_VENDORS} USING (id) WHERE {sql.LOCATED} GROUP BY vendor
+    UNION ALL BY NAME
+    SELECT vendor, max({sql.DISTANCE}) AS staged_km
+    FROM (SELECT id, {_NARROW_COORDINATES} FROM {sql.CSV_TRIPS}) JOIN {sql.CSV_VENDORS} USING (id)
+    WHERE {sql.LOCATED} GROUP BY vendor)
+SELECT vendor, coalesce(max(n_text_pairs), 0) AS n_text_pairs, coalesce(max(n_csv_pairs), 0) AS n_csv_pairs,
+       max(text_km) AS text_km, max(csv_km) AS csv_km, max(staged_km) AS staged_km,
+       max(text_duration_s) AS text_duration_s, max(first_id) AS first_id, max(first_duration_s) AS first_duration_s
+FROM routes GROUP BY vendor
+"""

@@ -1,6 +1,5 @@
 """Stored tables that outlive a run: merged, extended or partly replaced as new data comes."""
 
-import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +18,8 @@ from fareground.sources.schemas import TRIPS
 from fareground.sources.snapshots import SnapshotTable
 from fareground.sources.tables import read_parquet, read_table, stage, stage_bucketed, table_path
 
-# The names of the files of one run become a filter in its plan.
-MAX_FILES_PER_RUN = 10_000
+# The names of the files of one step become a filter in its plan.
+FILES_PER_STEP = 10_000
 
 # 2 ** 15 registers: at most 32 kB per sketch, and a standard error of 0.6 percent.
 _SKETCH_BITS = 15
@@ -68,45 +67,42 @@ def upsert_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_centroid_table(
-    spark: SparkSession, trips_path: str, table: str, max_files: int = MAX_FILES_PER_RUN
+    spark: SparkSession, trips_path: str, table: str, last_file: str | None = None, files_per_step: int = FILES_PER_STEP
 ) -> DataFrame:
-    """Add the trip files that ``table`` has not seen to its centroids per date and hour, and return those.
+    """Add all trip files that ``table`` has not seen to its centroids per date and hour, and return those.
 
-    A run takes the first ``max_files`` new files by name and leaves the others to the next run. Files
-    must not change once delivered. The list of finished files and the summary share a version number,
-    and the summary is written last: a run that stops before then has not happened.
+    With ``last_file``, files whose names sort after it are taken as not yet delivered. Files must not change
+    once delivered. They are taken in steps; a step's list of finished files and its summary share a version
+    number, and the summary is written last, so a step that stops before then has not happened.
     """
     summaries, ledger = SnapshotTable(spark, f"{table}/centroids"), SnapshotTable(spark, f"{table}/files")
-    version = summaries.next_version()
-    summary, done = summaries.read_before(version), ledger.read_before(version)
-
     offered = list_files(spark, trips_path)
-    waiting = offered if done is None else offered.join(done, "file_name", "left_anti")
-    new_files = waiting.orderBy("file_name").take(max_files)
-    if summary is not None and not new_files:
-        return summary
-
-    lines = read_lines(spark, trips_path, files=[row.file_name for row in new_files])
-    trips = ops.with_hour(ops.with_date(ops.located_and_dated(parse_csv(lines, TRIPS))))
-    keys = ["trip_date", "hour_of_day"]
-    centroids, files = ops.pickup_centroids(trips, keys), local_table(spark, new_files, "file_name string")
-    if summary is not None:
-        means = {"avg_lat": "avg_lat", "avg_lon": "avg_lon"}
-        centroids = grouped_mean(centroids.unionByName(summary), keys, means, weight="n_trips")
-        files = files.unionByName(done)
-    ledger.write(files.hint("rebalance"), version)
-    summaries.write(centroids, version)
-    return summaries.read()
-
-
-def incremental_centroid_table(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Pickup centroids per date and hour, built up from the delivered files over at least ``runs`` runs."""
+    if last_file is not None:
+        offered = offered.where(F.col("file_name") <= last_file)
+    while True:
+        version = summaries.next_version()
+        summary, done = summaries.read_before(version), ledger.read_before(version)
+        waiting = offered if done is None else offered.join(done, "file_name", "left_anti")
+        new_files = waiting.orderBy("file_name").take(files_per_step)
+        if summary is not None and not new_files:
+            return summary
+        files = local_table(spark, new_files, "file_name string")
+        ledger.write((files if done is None else files.unionByName(done)).hint("rebalance"), version)
+        lines = read_lines(spark, trips_path, files=[row.file_name for row in new_files])
+        summaries.write(_centroids_with(summary, lines), version)
+
+
+def _centroids_with(summary: DataFrame | None, lines: DataFrame) -> DataFrame:
+    keys, means = ["trip_date", "hour_of_day"], {"avg_lat": "avg_lat", "avg_lon": "avg_lon"}
+    centroids = ops.pickup_centroids(ops.with_hour(ops.with_date(ops.located_and_dated(parse_csv(lines, TRIPS)))), keys)
+    return centroids if summary is None else grouped_mean(centroids.unionByName(summary), keys, means, "n_trips")
+
+
+def incremental_centroid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup centroids per date and hour, begun with the first delivered file and updated with the others."""
     delivery, table = table_path(data_dir, "trip_lines"), scratch_path(spark, "centroid-table")
-    n_files = max(list_files(spark, delivery).count(), 1)
-    per_run = min(math.ceil(n_files / runs), MAX_FILES_PER_RUN)
-    for _ in range(max(math.ceil(n_files / per_run), runs) - 1):
-        update_centroid_table(spark, delivery, table, per_run)
-    return update_centroid_table(spark, delivery, table, per_run)
+    update_centroid_table(spark, delivery, table, list_files(spark, delivery).agg(F.min("file_name")).first()[0])
+    return update_centroid_table(spark, delivery, table)
 
 
 def write_days(trips: DataFrame, store: str) -> None:
@@ -156,7 +152,7 @@ def bucketed_longest_trip(
         stage_bucketed(read_table(spark, data_dir, name), f"{prefix}_{name}", f"{store}/{name}", "id", buckets)
         for name in ("trips", "trip_vendors")
     )
-    return ops.longest_per_vendor(ops.measured_pairs(trips, vendors))
+    return ops.longest_of_vendors(ops.measured(trips), vendors)
 
 
 def daily_sketches(trips: DataFrame) -> DataFrame:

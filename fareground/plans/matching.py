@@ -8,7 +8,7 @@ from fareground.operators import trips as ops
 from fareground.operators.joins import with_strategy
 from fareground.operators.sampling import SEED, sample_by_key
 from fareground.operators.skew import Skew
-from fareground.scratch import scratch_path
+from fareground.scratch import materialize, scratch_path
 from fareground.sources.delimited import read_csv, write_csv
 from fareground.sources.schemas import TABLES
 from fareground.sources.tables import delivery_paths, read_trip_tables, stage
@@ -33,7 +33,7 @@ def fetch_vendor_trips(
         return stage(read_csv(spark, path, TABLES[name]), f"{stage_path}/{name}", replace=True)
 
     trips, vendors = side_by_side(spark, convert, [("trips", trips_path), ("trip_vendors", vendors_path)])
-    chosen = first_vendor_rows(vendors, n)
+    chosen = materialize(first_vendor_rows(vendors, n), "chosen-vendors")
     # No trip beyond the last chosen id can match. Telling the scan so leaves a merge little to shuffle.
     candidates = trips.where(F.col("id") <= F.lit(chosen.agg(F.max("id")).first()[0]))
     # Unless a merge is demanded, a few vendor rows are broadcast and no id can be hot.

@@ -74,6 +74,11 @@ def read_plain(
     return cast_fields(fields.select(*columns or schema.names), schema, strict)
 
 
+def read_csv_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The non-empty lines of a delivery of headerless CSV, with their fields still as text."""
+    return csv_fields(read_lines(spark, path).where(F.col("line") != ""), names)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -82,8 +87,7 @@ def read_csv(
     strict: bool = False,
 ) -> DataFrame:
     """Read ``columns`` (by default all) of a delivery of headerless CSV."""
-    fields = csv_fields(read_lines(spark, path).where(F.col("line") != ""), schema.names)
-    return cast_fields(fields.select(*columns or schema.names), schema, strict)
+    return cast_fields(read_csv_fields(spark, path, schema.names).select(*columns or schema.names), schema, strict)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

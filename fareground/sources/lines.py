@@ -42,11 +42,6 @@ def read_lines(spark: SparkSession, path: str, files: Collection[str] | None = N
     return spread(lines if files is None else lines.where(F.col("file_name").isin(list(files))))
 
 
-def sample_lines(spark: SparkSession, path: str, share: float) -> DataFrame:
-    """A random ``share`` of the lines, for planning how to process all of them."""
-    return _scan(spark, path).sample(share, seed=0)
-
-
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every delivered line with its ``line_id``.
 
@@ -55,25 +50,26 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_archive(path):
         return read_parquet(spark, path, schemas.LINES)
-    return _numbered(spark.read.text(path))
+    return number_in_file_order(placed_lines(spark, path), "line_id")
+
+
+def placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``line`` of text files, with the ``split_start`` of the part that holds the line."""
+    place = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split_start")
+    return spark.read.text(path).select(*place, F.col("value").alias("line"))
 
 
-def _numbered(text: DataFrame) -> DataFrame:
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Store rows that come from ``placed_lines`` without a shuffle, and number them from 1 in the column ``name``."""
     # Serial numbers are consecutive within a split but differ from scan to scan, hence the copy.
-    scanned = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-    scanned = materialize(scanned, "lines")
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "numbered")
     split = ["file_name", "split_start"]
-    splits = scanned.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+    splits = stored.groupBy(*split).agg(F.count("*").alias("n_rows"), F.max("serial").alias("last_serial"))
     # This window sees one row per scan task, however many lines there are.
-    last_line_id = F.sum("n_lines").over(Window.orderBy(*split))
-    shifts = materialize(splits.select(*split, (last_line_id - F.col("last_serial")).alias("shift")), "shifts")
-    line_id = F.col("serial") + F.col("shift")
-    return scanned.join(shifts, split).select(line_id.alias("line_id"), "file_name", "line")
+    last_number = F.sum("n_rows").over(Window.orderBy(*split))
+    shifts = materialize(splits.select(*split, (last_number - F.col("last_serial")).alias("shift")), "shifts")
+    number = F.col("serial") + F.col("shift")
+    return stored.join(shifts, split).select(number.alias(name), *rows.drop("split_start").columns)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

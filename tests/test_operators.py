@@ -107,6 +107,13 @@ def test_skew_is_measured_per_side_and_counts_null_as_a_key(spark):
     assert Skew.measure(keys(("hot", 104_000)), keys((None, 160_000)), "key") == Skew({"hot": 6}, {None: 9}, True)
 
 
+def test_a_key_with_small_shares_is_hot_by_its_pairs(spark):
+    side = spark.range(300_000).select(F.greatest("id", F.lit(3_000)).alias("key"))
+    skew = Skew.measure(side, side, "key")
+    assert skew.multiplies and skew.left[3_000] * skew.right[3_000] >= 64
+    assert Skew.from_json(skew.to_json()) == skew
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark):
     keys = [key for key in range(1, 40) for _ in range(200 // key**2 + 1)]
     rows = local_table(spark, [(key,) for key in keys], "key int")
@@ -131,10 +138,18 @@ def test_the_split_meets_each_share_whatever_the_partitioning(spark):
     assert split.exceptAll(with_split(examples.repartition(7), share_by_label={"rare": 0.2})).isEmpty()
 
 
-def test_a_stray_quote_gathers_no_giant_record_and_spares_other_files(spark):
-    # The first file is corrupted on purpose: its quote never closes.
-    broken = ["before", 'a 5" disk', *(f"line {number}" for number in range(50))]
-    lines = as_lines(broken, "broken.csv") + as_lines(['"one', "", 'record"', "", "last"], "sound.csv", 100)
-    records = join_quoted_lines(local_table(spark, lines, LINES), max_record_bytes=100)
-    expected = as_lines(broken, "broken.csv") + [(100, "sound.csv", '"one\n\nrecord"'), (104, "sound.csv", "last")]
-    assert_same_rows(records.collect(), expected)
+@pytest.mark.parametrize("max_record_bytes", [100, 10**6])
+def test_a_stray_quote_gathers_no_giant_record_and_spares_other_files(spark, caplog, max_record_bytes):
+    # Two files are corrupted on purpose: by quotes in the middle of fields, and by one that never closes.
+    broken = ["before", 'a 5" disk', *(f"line {number}" for number in range(50)), 'a 3" disk', '"x', 'y"']
+    faulty = as_lines(broken, "broken.csv") + as_lines(['a,"open', "for good"], "unclosed.csv", 200)
+    lines = faulty + as_lines(['"one', "", 'record"', "", "last"], "sound.csv", 100)
+    records = join_quoted_lines(local_table(spark, lines, LINES), max_record_bytes)
+    assert_same_rows(records.collect(), faulty + [(100, "sound.csv", '"one\n\nrecord"'), (104, "sound.csv", "last")])
+    assert "broken in 2 file(s), for example from line 2 of broken.csv" in caplog.text
+
+
+def test_a_sound_record_that_is_too_large_is_an_error_and_never_split(spark):
+    lines = local_table(spark, as_lines(['a,"one', "long " * 30, 'record",b']), LINES)
+    with pytest.raises(ValueError, match="line 1 of delivery.csv has more than 100 bytes"):
+        join_quoted_lines(lines, max_record_bytes=100)

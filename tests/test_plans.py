@@ -9,7 +9,7 @@ from fareground.operators import trips as ops
 from fareground.operators.joins import with_strategy
 from fareground.operators.skew import Skew
 from fareground.plans import centroids, features, longest_trips, maintenance, matching, trip_steps, words
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan, scans_of, session_settings, trip, trip_line, write_tables, write_text
 
 # Thousands of rows are then shuffled as billions would be.
 SMALL_CLUSTER = {
@@ -46,6 +46,65 @@ def test_an_id_that_floods_both_tables_is_neither_multiplied_nor_left_to_one_tas
     assert max(task[1] for task in tasks) < 5_000
 
 
+def burst_tables(folder, n_hot, n_others):
+    """Trips and vendor rows in which one id's rows lie together."""
+    ids = ["hot"] * n_hot + [str(number) for number in range(n_others)]
+    return write_tables(folder, trips=[trip(one) for one in ids], trip_vendors=[(one, 1) for one in ids])
+
+
+@pytest.mark.parametrize(
+    "job", [trip_steps.all_vendor_pairs, trip_steps.vendor_pairs_by_broadcast, trip_steps.vendor_pairs_by_merge]
+)
+def test_the_pairs_of_a_burst_of_one_id_are_shared_among_tasks(spark, tmp_path, job):
+    pairs = job(spark, burst_tables(tmp_path, 3_000, 20_000))
+    per_task = [n_pairs for _, n_pairs in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000**2 + 20_000 and max(per_task) <= sum(per_task) / 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        centroids.centroid_from_csv,
+        centroids.centroid_via_parquet,
+        longest_trips.longest_from_text,
+        longest_trips.longest_from_csv,
+        longest_trips.longest_via_parquet,
+    ],
+)
+def test_each_delivery_is_read_once(spark, tmp_path, job):
+    paths = write_text(tmp_path / "in/trips.csv", [trip_line("1")]), write_text(tmp_path / "in/vendors.csv", ["1,7"])
+    staging = [str(tmp_path / "stage")] if "parquet" in job.__name__ else []
+    with scans_of(spark, tmp_path / "in") as scans:
+        assert len(job(spark, *paths, *staging).collect()) == 1
+    assert len(scans) == 2
+
+
+def test_fields_that_the_answer_does_not_need_are_not_parsed(spark, sample_dir):
+    plan = executed_plan(centroids.hourly_centroid_sql(spark, sample_dir))
+    assert "start_ts" in plan and "end_ts" not in plan and "cost" not in plan
+
+
+@pytest.mark.parametrize("strategy", ["auto", "merge"])
+def test_the_first_vendor_rows_are_looked_for_once(spark, tmp_path, strategy):
+    paths = write_text(tmp_path / "trips.csv", [trip_line("1")]), write_text(tmp_path / "vendors.csv", ["1,7"])
+    with scans_of(spark, tmp_path / "stage/trip_vendors") as scans:
+        matching.fetch_vendor_trips(spark, *paths, str(tmp_path / "stage"), strategy=strategy).collect()
+    assert len(scans) == 1
+
+
+def test_each_join_job_uses_its_strategy_against_what_spark_would_choose(spark, sample_dir):
+    with session_settings(spark, SMALL_CLUSTER):
+        assert "BroadcastHashJoin" in executed_plan(trip_steps.vendor_pairs_by_broadcast(spark, sample_dir))
+    plan = executed_plan(trip_steps.vendor_pairs_by_merge(spark, sample_dir))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_trips_are_delivered_in_hour_order(spark, sample_dir):
+    rows = trip_steps.trips_in_hour_order(spark, sample_dir).collect()
+    keys = [[(row[name] is None, row[name]) for name in ("hour_of_day", "start_ts", "id")] for row in rows]
+    assert keys == sorted(keys)
+
+
 def test_a_broadcast_is_made_only_after_a_size_check(spark):
     left, right = spark.range(1000), spark.range(100)
     with session_settings(spark, SMALL_CLUSTER):
@@ -65,8 +124,7 @@ def test_a_line_is_split_once_however_many_conditions_test_it(spark, sample_dir)
 
 
 def test_filters_and_the_choice_of_columns_reach_the_scan(spark, sample_dir):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = executed_plan(centroids.weekday_hour_drift(spark, sample_dir))
+    plan = executed_plan(centroids.weekday_hour_drift(spark, sample_dir))
     assert "Not(EqualTo(lon_start,0.0))" in plan
     assert re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]) == ["start_ts", *ops.COORDINATES]
 
@@ -82,9 +140,11 @@ def test_weighting_cuts_each_text_once_and_neither_shuffles_by_key_nor_calls_pyt
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 
-def test_bucketed_tables_join_without_a_shuffle(spark, sample_dir):
+@pytest.mark.parametrize("is_flooded", [False, True])
+def test_bucketed_tables_join_without_a_shuffle(spark, sample_dir, tmp_path, is_flooded):
+    data_dir = burst_tables(tmp_path, 3_000, 6_000) if is_flooded else sample_dir
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(maintenance.bucketed_longest_trip(spark, sample_dir))
+        plan = executed_plan(maintenance.bucketed_longest_trip(spark, data_dir))
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning(id" not in plan
 
 

@@ -41,6 +41,6 @@ def test_the_comparisons_run_in_a_zone_with_daylight_saving(spark):
 
 @pytest.mark.parametrize("job", JOINING_JOBS)
 def test_the_route_for_hot_ids_gives_the_same_result(spark, awkward_dir, monkeypatch, job):
-    skew = Skew(left={"hot": 3, "7": 2, None: 2}, right={"hot": 2, "": 2}, has_floods=True)
+    skew = Skew(left={"hot": 3, "7": 2, None: 2}, right={"hot": 2, "": 2}, has_floods=True, multiplies=True)
     monkeypatch.setattr(Skew, "of_samples", lambda *samples: skew)
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, dict(STATED_JOBS)[job])
