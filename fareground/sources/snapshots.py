@@ -1,18 +1,18 @@
 """Parquet tables that are updated by writing a new version beside the old one."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareground.sources.filesystem import matching_paths
+from fareground.sources.filesystem import entry_names, matching_paths
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table kept as folders ``version-N-ATTEMPT`` under ``path``.
+    """A table kept as folders ``version-N/ATTEMPT`` under ``path``.
 
     A folder counts once Spark has put its ``_SUCCESS`` marker there. A writer that is stopped thus leaves
     the earlier version readable, and writing the same version again is harmless, which is what a
@@ -23,20 +23,28 @@ class SnapshotTable:
     spark: SparkSession
     path: str
 
-    def _complete_versions(self) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.path}/version-*/_SUCCESS")
-        folders = sorted(marker.removesuffix("/_SUCCESS") for marker in markers)
-        return {int(folder.split("-")[-2]): folder for folder in folders}
+    def _candidates(self, before: int | None) -> Iterator[int]:
+        """Version numbers, newest first. A stream wants the one just before, and so never lists them all."""
+        if before:
+            yield before - 1
+        names = (name for name in entry_names(self.spark, self.path) if name.startswith("version-"))
+        numbers = sorted((int(name.removeprefix("version-")) for name in names), reverse=True)
+        yield from (number for number in numbers if before is None or number < before)
+
+    def _newest(self, before: int | None) -> tuple[int, str | None]:
+        for number in self._candidates(before):
+            if markers := matching_paths(self.spark, f"{self.path}/version-{number}/*/_SUCCESS"):
+                return number, max(markers).removesuffix("/_SUCCESS")
+        return -1, None
 
     def next_version(self) -> int:
         """The number that a batch writer should give its output."""
-        return max(self._complete_versions(), default=-1) + 1
+        return self._newest(None)[0] + 1
 
     def read_before(self, version: int | None) -> DataFrame | None:
         """What the table held before ``version`` was written; None if it did not exist."""
-        folders = self._complete_versions()
-        earlier = [number for number in folders if version is None or number < version]
-        return self.spark.read.parquet(folders[max(earlier)]) if earlier else None
+        _, folder = self._newest(version)
+        return self.spark.read.parquet(folder) if folder else None
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -48,7 +56,7 @@ class SnapshotTable:
     def write(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of ``version``."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/version-{version}-{time.time_ns()}")
+        writer.parquet(f"{self.path}/version-{version}/{time.time_ns()}")
 
     def with_changes(self, changes: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
         """The rows from before ``version``, with ``changes`` replacing those of the same ``keys``.

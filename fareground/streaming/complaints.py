@@ -34,7 +34,7 @@ def track_vocabulary(
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         leaders.write(leading_terms(leaders.with_changes(changed, ["term"], batch_id), size), batch_id)
-        vocabulary.write(vocabulary_table(leaders.read(), size).drop("n_documents"), batch_id)
+        vocabulary.write(vocabulary_table(leaders.read_before(batch_id + 1), size).drop("n_documents"), batch_id)
 
     statistics = term_statistics(to_documents(complaints, stop_words))
     return [output.each_batch(statistics, "vocabulary", publish, mode="update", large_state=True)]

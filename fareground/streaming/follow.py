@@ -4,15 +4,20 @@ Each takes the folder to watch and the ``output`` folder. With an ``interval`` s
 runs until it is stopped. Without one it works off what has arrived and returns its current table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareground.operators.classifier import TextClassifier
+from fareground.operators.skew import Skew
 from fareground.sources.schemas import COMPLAINTS, TRIPS, VENDORS
 from fareground.sources.tables import read_parquet, read_stop_words
 from fareground.streaming import complaints, trips
 from fareground.streaming.inbox import watch_lines, watch_table
 from fareground.streaming.sinks import Output, await_all
 
+_PIECES_PER_EXPECTED_ID = 16
+
 
 def follow_trip_lines(spark: SparkSession, inbox: str, output: str, interval: str | None = None) -> DataFrame:
     """Load the trip CSV files that arrive in ``inbox``, storing each resent trip once."""
@@ -45,12 +50,26 @@ def follow_longest_trips(
 
 
 def follow_vendor_matches(
-    spark: SparkSession, trip_inbox: str, vendor_inbox: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    trip_inbox: str,
+    vendor_inbox: str,
+    output: str,
+    interval: str | None = None,
+    hot_ids: Sequence[str] = (),
 ) -> DataFrame:
-    """Match the Parquet trips and vendor rows that arrive in two inboxes, in any order."""
-    sink = Output(output, interval)
-    streams = watch_table(spark, trip_inbox, TRIPS), watch_table(spark, vendor_inbox, VENDORS)
-    await_all(trips.match_trips_with_vendors(*streams, sink))
+    """Match the Parquet trips and vendor rows that arrive in two inboxes, in any order.
+
+    The first start fixes which ids are spread over several state partitions: those that are hot in what has
+    arrived by then, and the ``hot_ids`` that are expected to become so.
+    """
+    sink, inboxes = Output(output, interval), [(trip_inbox, TRIPS), (vendor_inbox, VENDORS)]
+
+    def find_skew() -> Skew:
+        arrived = [spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True) for inbox, schema in inboxes]
+        measured, expected = Skew.measure(*arrived, "id"), dict.fromkeys(hot_ids, _PIECES_PER_EXPECTED_ID)
+        return Skew(expected | measured.left, expected | measured.right)
+
+    await_all(trips.match_trips_with_vendors(*[watch_table(spark, *inbox) for inbox in inboxes], sink, find_skew))
     return sink.appended(spark, "pairs")
 
 

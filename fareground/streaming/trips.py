@@ -3,17 +3,19 @@
 Each ``stream_...`` function replays a data folder through its job and returns the final table.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareground.frames import spread
+from fareground.frames import local_table, spread
 from fareground.operators import trip_lines
 from fareground.operators import trips as ops
 from fareground.operators.aggregates import thin_out_copies, top_per_group
 from fareground.operators.skew import Skew
+from fareground.scratch import materialize
 from fareground.sources.schemas import TRIPS
 from fareground.sources.tables import read_table, read_trip_tables
 from fareground.streaming.replay import replay
@@ -28,7 +30,9 @@ def ingest_trips(lines: DataFrame, output: Output) -> list[StreamingQuery]:
     A line may end before its cost.
     """
     verdicts = trip_lines.judged(lines, min_fields=len(TRIPS) - 1)
-    new_trips = thin_out_copies(trip_lines.accepted(verdicts)).dropDuplicates()
+    # State is keyed by bytes, in which -0.0 differs from 0.0 until zero is added.
+    accepted = trip_lines.accepted(verdicts).withColumn("cost", F.col("cost") + 0.0)
+    new_trips = thin_out_copies(accepted).dropDuplicates()
     return [
         output.append(new_trips, "trips", large_state=True),
         output.append(trip_lines.rejected(verdicts), "quarantine"),
@@ -63,14 +67,15 @@ def track_pickup_windows(
 def track_longest_trips(trips: DataFrame, output: Output, vendors: DataFrame) -> list[StreamingQuery]:
     """Keep each vendor's longest trip in ``longest``, looking vendors up in the stored table ``vendors``.
 
-    The stored records are the only state: each batch competes with them. The join thus runs as a batch
-    query, which can broadcast a small batch and salt a hot id. Every batch scans ``vendors``; store them
-    in buckets by id (``stage_bucketed``) so that large batches do not shuffle them as well.
+    The stored records are the only state: each batch competes with them. It is first reduced to one trip
+    per id and stored, so that no id multiplies and a small batch is broadcast. It scans ``vendors`` once;
+    store them in buckets by id (``stage_bucketed``) so that large batches do not shuffle them as well.
     """
     table = output.snapshots(trips.sparkSession, "longest")
 
     def challenge(batch: DataFrame, batch_id: int) -> None:
-        contenders = ops.weighted_vendor_pairs(batch, vendors).select("vendor", "id", "distance_km", "duration_s")
+        contenders = materialize(ops.longest_per_id(batch), "contenders").join(vendors, "id")
+        contenders = contenders.select("vendor", "id", "distance_km", "duration_s")
         records = table.read_before(batch_id)
         if records is not None:
             contenders = contenders.unionByName(records.withColumnRenamed("max_distance_km", "distance_km"))
@@ -82,15 +87,20 @@ def track_longest_trips(trips: DataFrame, output: Output, vendors: DataFrame) ->
 
 
 def match_trips_with_vendors(
-    trips: DataFrame, vendors: DataFrame, output: Output, skew: Skew | None = None
+    trips: DataFrame, vendors: DataFrame, output: Output, find_skew: Callable[[], Skew] = Skew
 ) -> list[StreamingQuery]:
     """Append each pair of a located trip and a vendor row to ``pairs`` once both have arrived.
 
     Either side may come first by any length of time, so both are kept as state for good. The hot ids of
-    ``skew``, measured on earlier data, are spread over several state partitions. It has no effect on the
-    result, but must stay the same from one start of an ``output`` to the next.
+    ``find_skew()`` are spread over several state partitions. State cannot be dealt anew, so that is asked
+    only at the first start, and its answer is stored with the checkpoint.
     """
-    pairs = ops.vendor_pairs(ops.located(trips).drop(*ops.COORDINATES), vendors, skew or Skew())
+    spark = trips.sparkSession
+    salting = output.snapshots(spark, "checkpoints/salting")
+    if not salting.next_version():
+        salting.write(local_table(spark, [(find_skew().to_json(),)], "skew string"), 0)
+    skew = Skew.from_json(salting.read().first().skew)
+    pairs = ops.vendor_pairs(ops.located(trips).drop(*ops.COORDINATES), vendors, skew)
     return [output.append(pairs, "pairs", large_state=True)]
 
 
@@ -119,5 +129,5 @@ def stream_longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trip_vendor_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips matched with their vendor rows when both arrive as streams, in any order."""
     trips, vendors = read_trip_tables(spark, data_dir)
-    output = replay(partial(match_trips_with_vendors, skew=Skew.measure(trips, vendors, "id")), trips, vendors)
-    return output.appended(spark, "pairs")
+    job = partial(match_trips_with_vendors, find_skew=partial(Skew.measure, trips, vendors, "id"))
+    return replay(job, trips, vendors).appended(spark, "pairs")

@@ -135,7 +135,26 @@ def stopping_writes(table_name, committed=False):
         write(table, rows, version)
         if Path(table.path).name == table_name:
             if not committed:
-                max(Path(table.path).glob(f"version-{version}-*/_SUCCESS")).unlink()
+                max(Path(table.path).glob(f"version-{version}/*/_SUCCESS")).unlink()
             raise InterruptedError("stopped by the test")
 
     return mock.patch.object(SnapshotTable, "write", write_and_stop)
+
+
+@contextmanager
+def scans_of(spark, path):
+    """Yields a list that afterwards has an entry for every scan of ``path`` that ran inside the block."""
+    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList()
+
+    earlier = executions()
+    last_id = -1 if earlier.isEmpty() else earlier.last().executionId()
+    yield scans
+    newest_first = executions().reverseIterator()
+    while newest_first.hasNext() and (execution_id := newest_first.next().executionId()) > last_id:
+        nodes = history.planGraph(execution_id).allNodes()
+        described = (nodes.apply(number).desc() for number in range(nodes.size()))
+        scans += [text for text in described if text.startswith("FileScan") and str(path) in text]

@@ -128,12 +128,19 @@ def test_a_half_written_version_is_invisible_and_replaceable(spark, tmp_path):
         table.read()
     table.write(spark.range(2), 9)
     table.write(spark.range(5), 10)
-    next(tmp_path.glob("table/version-10-*/_SUCCESS")).unlink()
+    next(tmp_path.glob("table/version-10/*/_SUCCESS")).unlink()
     assert (table.read().count(), table.next_version()) == (2, 10)
     table.write(spark.range(3), 10)
     assert (table.read().count(), table.read_before(10).count()) == (3, 2)
 
 
+def test_the_previous_version_is_found_without_listing_all(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.write(spark.range(2), 41)
+    monkeypatch.delattr("fareground.sources.snapshots.entry_names")
+    assert table.read_before(42).count() == 2
+
+
 def test_changes_replace_whole_rows_by_key(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     table.write(local_table(spark, [(1, "old"), (2, "old"), (None, "old")], "key int, value string"), 0)

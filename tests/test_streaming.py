@@ -16,6 +16,7 @@ from fareground.streaming.inbox import watch_lines, watch_table
 from fareground.streaming.sinks import Output, await_all
 from tests.support import (
     assert_same_rows,
+    scans_of,
     stopping_writes,
     trip,
     trip_line,
@@ -62,6 +63,13 @@ def test_a_resent_line_is_stored_once_across_restarts(spark, tmp_path, output):
     assert quarantine.select("line", "reason").collect() == [("junk", "too_few_fields")] * 2
 
 
+def test_a_cost_of_minus_zero_is_a_cost_of_zero(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.deliver(trip_line(cost="0.00"), trip_line(cost="-0.00"))
+    await_all(trips.ingest_trips(inbox.stream, output))
+    assert output.appended(spark, "trips").collect() == [trip(cost=0.0)]
+
+
 @pytest.mark.parametrize("committed", [False, True])
 @pytest.mark.parametrize(
     ("job", "name", "n_rows"),
@@ -100,9 +108,11 @@ def test_records_stand_until_a_longer_trip_comes(spark, tmp_path, output):
 def test_either_side_may_wait_for_its_match_across_restarts(spark, tmp_path, output):
     rides, reports = Inbox(spark, tmp_path / "trips", TRIPS), Inbox(spark, tmp_path / "vendors", VENDORS)
 
+    # Only the first salting may count, or the rows that wait would be looked for in the wrong place.
+    skews = [Skew(), Skew(left={"hot": 3}, right={"hot": 2})]
+
     def matched():
-        skew = Skew(left={"hot": 3}, right={"hot": 2})
-        await_all(trips.match_trips_with_vendors(rides.stream, reports.stream, output, skew))
+        await_all(trips.match_trips_with_vendors(rides.stream, reports.stream, output, skews.pop))
         return sorted(spark.read.parquet(output.table_path("pairs")).select("id", "vendor").collect())
 
     rides.deliver(trip("early"), trip("hot"), trip("hot", cost=1.0), trip(None))
@@ -113,6 +123,22 @@ def test_either_side_may_wait_for_its_match_across_restarts(spark, tmp_path, out
     assert matched() == [("early", 1), *[("hot", 3)] * 6, ("late", 2)]
 
 
+def test_a_batch_scans_the_vendors_once(spark, tmp_path):
+    write_parquet_file(tmp_path / "inbox/1", [trip("1")] * 600, TRIPS)
+    vendors = write_parquet_file(tmp_path / "vendors.parquet", [("1", 7)] * 600, VENDORS)
+    with scans_of(spark, vendors) as scans:
+        follow.follow_longest_trips(spark, str(tmp_path / "inbox"), vendors, str(tmp_path / "output"))
+    assert len(scans) == 1
+
+
+def test_a_live_match_spreads_a_burst_over_its_state_partitions(spark, tmp_path):
+    write_parquet_file(tmp_path / "trips/1", [trip("hot")] * 1500, TRIPS)
+    write_parquet_file(tmp_path / "vendors/1", [("hot", 7)] * 40, VENDORS)
+    pairs = follow.follow_vendor_matches(spark, *(str(tmp_path / name) for name in ("trips", "vendors", "output")))
+    per_task = [n_pairs for _, n_pairs in pairs.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) <= 30_000
+
+
 def test_a_word_that_enters_the_vocabulary_late_has_its_whole_count(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path / "inbox", COMPLAINTS)
 
