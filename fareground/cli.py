@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fareground.plans import (
     centroids,
     classification,
+    cleaning,
     complaint_lines,
     complaint_steps,
+    demand,
     durations,
+    fares,
     features,
     loading,
     longest_trips,
@@ -25,6 +28,7 @@ from fareground.plans import (
     matching,
     places,
     topics,
+    trends,
     trip_steps,
     vendor_reports,
     views,
@@ -38,11 +42,14 @@ Job = Callable[..., DataFrame]
 _JOB_MODULES = (
     loading,
     maintenance,
+    cleaning,
     centroids,
     longest_trips,
     matching,
     vendor_reports,
+    fares,
     places,
+    demand,
     durations,
     views,
     complaint_lines,
@@ -50,6 +57,7 @@ _JOB_MODULES = (
     features,
     classification,
     topics,
+    trends,
     trips,
     complaints,
     follow,
@@ -63,7 +71,9 @@ def _option(parameter: inspect.Parameter) -> dict | None:
     annotation = parameter.annotation
     if annotation is bool:
         return {"action": "store_true"}
-    kinds = [kind for kind in typing.get_args(annotation) or [annotation] if kind is not type(None)]
+    if typing.get_args(annotation)[1:] == (type(None),):
+        annotation = typing.get_args(annotation)[0]
+    kinds = list(typing.get_args(annotation) or [annotation])
     if kinds not in ([str], [int], [float]):
         return None
     option = {"type": kinds[0]}

@@ -12,6 +12,7 @@ from fareground.functions import ColumnOrName, as_column
 
 # The quantifiers are possessive, so that a long run of junk is rejected in linear time.
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -32,6 +33,11 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return _cast_if_like(text, _TIMESTAMP, "timestamp_ntz")
 
 
+def parse_date(text: ColumnOrName) -> Column:
+    """A real date written exactly as ``yyyy-MM-dd``."""
+    return _cast_if_like(text, _DATE, "date")
+
+
 def parse_double(text: ColumnOrName) -> Column:
     """A finite decimal number, with optional exponent and surrounding spaces."""
     number = _cast_if_like(text, _DECIMAL, "double")

@@ -29,6 +29,11 @@ def _among(listed: Collection[str]) -> str:
     return "IN ('" + "', '".join(word for word in listed if re.fullmatch(_WORD, word)) + "')"
 
 
+def is_listed(token: str, listed: Collection[str]) -> Column:
+    """Whether the word in the column ``token`` is among the ``listed`` ones."""
+    return F.expr(f"`{token}` {_among(listed)}")
+
+
 def without_words(tokens: str, unwanted: Collection[str]) -> Column:
     """The words in the column ``tokens`` that are not ``unwanted``, with order and repeats kept."""
     return F.expr(f"filter(`{tokens}`, token -> token NOT {_among(unwanted)})")

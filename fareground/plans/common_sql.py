@@ -62,6 +62,8 @@ PLAIN_VENDORS, CSV_VENDORS = _vendors(PLAIN_FIELDS), _vendors(CSV_FIELDS)
 
 TRIP_VALUES = "start_ts, end_ts, lon_start, lat_start, lon_end, lat_end, cost"
 LOCATED = usable("lon_start", "lat_start", "lon_end", "lat_end")
+ON_MAP = f"""({LOCATED}
+    AND greatest(abs(lon_start), abs(lon_end)) <= 180 AND greatest(abs(lat_start), abs(lat_end)) <= 90)"""
 COMPLETE = " AND ".join(
     f"{name} IS NOT NULL" for name in ("id", "start_ts", "end_ts", "lon_start", "lat_start", "lon_end", "lat_end")
 )

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareground.frames import spread
 from fareground.functions import text
-from fareground.operators.aggregates import top_per_group
-from fareground.operators.documents import labelled, term_counts
+from fareground.operators.aggregates import first_rows, top_per_group
+from fareground.operators.documents import english_stop_words, labelled, term_counts, to_documents
 from fareground.operators.joins import lookup_join
 from fareground.operators.vocabulary import (
     CORPUS_TERM,
@@ -18,6 +19,7 @@ from fareground.operators.vocabulary import (
 )
 from fareground.plans.corpus import fitted_corpus, stored_documents
 from fareground.scratch import materialize
+from fareground.sources.tables import read_stop_words, read_table
 
 _SKETCH_MERGERS = 1024
 
@@ -53,6 +55,19 @@ def top_k_vocabulary(spark: SparkSession, data_dir: str, vocabulary_size: int =
     return vocabulary_table(statistics, vocabulary_size).select("term_index", "term", "term_count")
 
 
+def stop_list_audit(spark: SparkSession, data_dir: str, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Every word under the data folder's stop list and the default one: is it dropped, and where does it rank?"""
+    documents = to_documents(spread(read_table(spark, data_dir, "complaints")), stop_words=())
+    counts = term_statistics(documents, counts_toward_df=F.lit(False)).where(_is_word()).drop("doc_freq")
+    stop_lists = {"table": read_stop_words(spark, data_dir), "default": english_stop_words()}
+    flags = {f"in_{name}": text.is_listed("term", listed) for name, listed in stop_lists.items()}
+    audit = words = materialize(counts.withColumns(flags), "words")
+    for name in stop_lists:
+        leaders = first_rows(words.where(~F.col(f"in_{name}")), [F.desc("term_count"), "term"], vocabulary_size)
+        audit = audit.join(leaders.select("term", (F.col("place") - 1).alias(f"{name}_index")), "term", "left")
+    return audit
+
+
 def vocabulary_lookup(spark: SparkSession, data_dir: str, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Each complaint as the sequence of its words' vocabulary positions."""
     documents, vocabulary = fitted_corpus(spark, data_dir, vocabulary_size)

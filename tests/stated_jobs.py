@@ -3,10 +3,14 @@
 from fareground.plans import (
     centroids,
     centroids_sql,
+    cleaning,
+    cleaning_sql,
     complaint_lines,
     complaint_lines_sql,
     complaint_steps,
     complaint_steps_sql,
+    demand,
+    demand_sql,
     features,
     features_sql,
     loading,
@@ -19,6 +23,8 @@ from fareground.plans import (
     matching_sql,
     places,
     places_sql,
+    trends,
+    trends_sql,
     trip_steps,
     trip_steps_sql,
     vendor_reports,
@@ -41,6 +47,10 @@ STATED_JOBS = [
     (longest_trips.longest_trip, longest_trips_sql.LONGEST_FROM_TEXT),
     (longest_trips.longest_trip_sql, longest_trips_sql.LONGEST_FROM_CSV),
     (longest_trips.longest_trip_parquet, longest_trips_sql.LONGEST_FROM_CSV),
+    (longest_trips.longest_trip_reconciliation, longest_trips_sql.ROUTES_SIDE_BY_SIDE),
+    (demand.next_pickup_waits, demand_sql.WAITS_FOR_THE_NEXT_PICKUP),
+    (cleaning.clean_trip_table, cleaning_sql.VALIDATED_TRIPS),
+    (trends.product_monthly_trends, trends_sql.COMPLAINTS_PER_PRODUCT_AND_MONTH),
     (longest_trips.vendor_max_and_first, longest_trips_sql.VENDOR_MAX_AND_FIRST),
     (longest_trips.top_trips_per_vendor, longest_trips_sql.TOP_TRIPS_PER_VENDOR),
     (longest_trips.fastest_trips, longest_trips_sql.FASTEST_TRIPS),

@@ -4,14 +4,25 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from fareground.frames import local_table
 from fareground.operators.classifier import TextClassifier, scores_per_label
-from fareground.plans import classification, common_sql, durations, features_sql, loading_sql, topics
+from fareground.plans import (
+    classification,
+    common_sql,
+    demand,
+    demand_sql,
+    durations,
+    features_sql,
+    loading_sql,
+    topics,
+)
+from fareground.plans.corpus import fitted_corpus, stored_examples
 from fareground.streaming import complaints
-from tests.support import assert_same_rows, query, trip, write_tables, write_text
+from tests.support import assert_matches_sql, assert_same_rows, query, trip, write_tables, write_text
 
 THEMES = {
     "loan": ["mortgage", "escrow", "lender"],
@@ -49,6 +60,19 @@ def test_delivered_text_is_counted_exactly_and_classified(spark, sample_dir):
     assert "test rows" in result.schema["accuracy"].metadata["comment"]
 
 
+def test_from_thousands_of_training_rows_on_the_lead_is_clear(spark, sample_dir):
+    row = classification.text_classification(spark, str(Path(sample_dir).with_name("sf0.1"))).first()
+    assert row.n_train >= 5_000 and row.accuracy >= row.majority_share + 0.2
+
+
+@pytest.mark.parametrize(("n_complaints", "n_terms", "hidden_units"), [(10, 9, 0), (600, 2, 0), (10, 9, 4)])
+def test_training_has_the_same_limits_at_every_size(spark, tmp_path, n_complaints, n_terms, hidden_units):
+    data_dir = write_tables(tmp_path, complaints=themed_complaints(n_complaints))
+    documents, vocabulary = fitted_corpus(spark, data_dir, n_terms)
+    model = TextClassifier.fit(stored_examples(documents, vocabulary), vocabulary, hidden_units).model
+    assert (model.getMaxIter(), model.getTol()) == (100, 1e-6)
+
+
 def test_whole_narratives_classify_better_than_cut_ones(spark, sample_dir):
     whole = classification.whole_text_classification(spark, sample_dir).first()
     valid = f"SELECT count(*) FROM ({loading_sql.QUOTED_COMPLAINT_RECORDS}) WHERE {common_sql.IS_VALID}"
@@ -85,6 +109,16 @@ def test_the_returned_weights_separate_the_labels(spark, sample_dir):
     n_right = sum(max(score, key=score.get) == truth[doc_id] for doc_id, score in scores.items())
     assert (n_right - max(labels.values())) / len(truth) >= 0.35
 
+    unlabelled = f"""{common_sql.WITH_CORPUS}
+        SELECT doc_id, term_index, coalesce(idf, 0) / count(*) OVER (PARTITION BY doc_id)
+        FROM tokens JOIN vocabulary USING (term) WHERE coalesce(label, '') = ''"""
+    for doc_id, term_index, tfidf in query(sample_dir, unlabelled)[0]:
+        for label in labels:
+            scores[doc_id][label] += tfidf * weights[label, term_index]
+    suggestions = classification.label_unlabelled_complaints(spark, sample_dir).where("n_known > 0").collect()
+    agreements = [row.predicted_label == max(labels, key=scores[row.doc_id].get) for row in suggestions]
+    assert statistics.fmean(agreements) >= 0.7
+
 
 def test_held_out_predictions_and_their_confusion_matrix(spark, sample_dir):
     predictions = classification.classifier_predict(spark, sample_dir).collect()
@@ -105,6 +139,9 @@ def test_held_out_predictions_and_their_confusion_matrix(spark, sample_dir):
     assert_same_rows(matrix, [(*row, accuracy) for row in expected])
     summary = min(classification.classifier_accuracy(spark, sample_dir).collect())
     assert summary == (False, len(held_out), pytest.approx(accuracy))
+    guessed = Counter(row.predicted_label for row in held_out)
+    counts = [(label, tested[label], guessed[label], pairs[label, label]) for label in tested | guessed]
+    assert_same_rows([row[:4] for row in classification.classifier_label_scores(spark, sample_dir).collect()], counts)
 
 
 def test_a_label_of_held_out_examples_only_is_never_predicted(spark, tmp_path):
@@ -226,6 +263,22 @@ def test_a_predicted_duration_ignores_the_outcome_of_later_trips(spark, tmp_path
     assert list({row.predicted_s for row in predictions}) == [pytest.approx(600, rel=0.2)]
 
 
+@pytest.mark.parametrize(("size", "max_ratio"), [("sf0.01", 1.15), ("sf0.1", 0.7)])
+def test_pickups_are_forecast_better_the_more_history_there_is(spark, sample_dir, tmp_path, size, max_ratio):
+    data_dir = str(Path(sample_dir).with_name(size))
+    forecast = demand.pickup_demand_forecast(spark, data_dir, str(tmp_path))
+    assert_matches_sql(forecast.drop("predicted_pickups"), data_dir, demand_sql.MARCH_PICKUPS_OF_BUSY_CELLS)
+    model_mse, baseline_mse = spark.read.parquet(str(tmp_path / "errors")).first()
+    assert model_mse <= max_ratio * baseline_mse
+
+
+def test_a_forecast_repeats_a_weekly_pattern_and_ignores_later_trips(spark, tmp_path):
+    mondays = [trip(start=f"2015-02-{day:02} 08:10:00") for day in (2, 9, 16, 23)] * 15
+    data_dir = write_tables(tmp_path, trips=mondays + [trip(start="2015-03-03 05:00:00")] * 99)
+    forecast = demand.pickup_demand_forecast(spark, data_dir).where("predicted_pickups > 0").collect()
+    assert {(row.hour_start.strftime("%u %H"), row.predicted_pickups) for row in forecast} == {("1 08", 15.0)}
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("job", "n_rows_without_data"),

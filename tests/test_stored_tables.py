@@ -4,11 +4,12 @@ import pytest
 
 from fareground.frames import local_table
 from fareground.operators import trip_lines
-from fareground.plans import features, loading, maintenance, matching
+from fareground.plans import cleaning, features, loading, maintenance, matching
 from fareground.sources.delimited import read_csv
 from fareground.sources.schemas import TRIPS, VENDORS
 from fareground.sources.snapshots import SnapshotTable
 from tests.support import (
+    as_lines,
     assert_same_rows,
     query,
     session_settings,
@@ -16,6 +17,7 @@ from tests.support import (
     trip,
     trip_line,
     write_parquet_file,
+    write_tables,
     write_text,
 )
 
@@ -69,6 +71,25 @@ def test_each_file_counts_once_in_the_centroid_table(spark, tmp_path, stopped_ta
     assert update() == update() == [(8, 3, 41.0), (9, 1, 40.0)]
 
 
+def test_one_update_takes_in_more_files_than_fit_a_step(spark, tmp_path):
+    for week in range(3):
+        write_text(tmp_path / f"inbox/week {week}.csv", [trip_line()])
+    table = maintenance.update_centroid_table(spark, str(tmp_path / "inbox"), str(tmp_path / "table"), files_per_step=2)
+    assert [row.n_trips for row in table.collect()] == [3]
+
+
+def test_what_the_clean_table_lacks_is_set_aside_with_its_reason(spark, tmp_path):
+    trips = [trip("twice"), trip("twice"), trip("differs"), trip("differs", cost=1.0), trip(None), trip(seconds=-1)]
+    lines = as_lines([trip_line("zero", pickup=(0, 40)), "cut,off"])
+    data_dir, output = write_tables(tmp_path, trips=trips, trip_lines=lines), str(tmp_path / "clean")
+    for _ in range(2):
+        assert [row.id for row in cleaning.clean_trip_table(spark, data_dir, output).collect()] == ["twice"]
+    rejected = [*[("differs", "conflicting_rows")] * 2, (None, "no_id"), ("1", "ends_before_start")]
+    rows, lines = (spark.read.parquet(f"{output}/rejected_{name}") for name in ("rows", "lines"))
+    assert_same_rows(rows.select("id", "reason").collect(), [*rejected, ("zero", "off_the_map")])
+    assert lines.select("line", "reason").collect() == [("cut,off", "too_few_fields")]
+
+
 def test_replacing_a_day_leaves_the_other_folders_untouched(spark, tmp_path):
     def write(*trips):
         maintenance.write_days(local_table(spark, trips, TRIPS.toDDL()), str(tmp_path))

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from fareground.operators.vocabulary import Vocabulary, vector_entries
-from fareground.plans import centroids, longest_trips, matching, views, words
+from fareground.plans import centroids, classification, longest_trips, matching, views, words
 from fareground.plans.corpus import delivered_documents
 from tests.support import assert_same_rows, trip, trip_line, write_tables, write_text
 
@@ -50,6 +50,16 @@ def test_the_longest_trip_by_three_routes(spark, deliveries, tmp_path):
     assert_same_rows(staged.collect(), longest_rows(0))
 
 
+def test_the_duration_may_be_that_of_the_first_trip(spark, deliveries, tmp_path):
+    first_durations = {1: 600, 2: 0, 4: 1200, 5: -60}
+    expected = [(vendor, km, first_durations[vendor]) for vendor, km, _ in longest_rows(0)]
+    assert_same_rows(longest_trips.longest_from_csv(spark, *deliveries, duration="first").collect(), expected)
+    staged = longest_trips.longest_via_parquet(spark, *deliveries, str(tmp_path / "stage"), duration="first")
+    assert_same_rows(staged.collect(), expected)
+    with pytest.raises(ValueError, match="'last'"):
+        longest_trips.longest_from_csv(spark, *deliveries, duration="last")
+
+
 def test_a_rerun_replaces_earlier_and_half_written_staging(spark, deliveries, tmp_path):
     stage = tmp_path / "stage"
     longest_trips.longest_via_parquet(spark, *deliveries, str(stage))
@@ -118,6 +128,26 @@ def test_a_word_of_every_document_keeps_its_entry_of_zero(spark, tmp_path):
     assert_same_rows(entries.drop("entry_no").collect(), [(1, 0, 0.0), (2, 0, 0.0), (2, 1, math.log(2) / 2)])
 
 
+def test_without_a_stop_list_english_filler_words_are_dropped(spark, tmp_path):
+    lines = ["2015,loan,I was told that the escrow", "2015,card,they have my rewards", "2015,card,it is what it is"]
+    path = write_text(tmp_path / "complaints.csv", lines * 20)
+    by_default, with_none = (classification.classify_text(spark, path, *listed).first() for listed in ([], [()]))
+    assert (by_default.n_documents, by_default.n_terms, by_default.n_vectors) == (60, 3, 40)
+    assert (with_none.n_terms, with_none.n_vectors) == (13, 60) and 35 < with_none.n_train < 55
+
+
+def test_the_audit_ranks_words_under_both_stop_lists(spark, tmp_path):
+    complaints = [(1, "2015", None, "The the the bank bank should fee zebra"), (2, "2020", None, "late")]
+    data_dir = write_tables(tmp_path, complaints=complaints, stop_words=[("the",), ("bank",)])
+    assert sorted(words.stop_list_audit(spark, data_dir, vocabulary_size=2).collect()) == [
+        ("bank", 2, True, False, None, 0),
+        ("fee", 1, False, False, 0, 1),
+        ("should", 1, False, True, 1, None),
+        ("the", 3, True, True, None, None),
+        ("zebra", 1, False, False, None, None),
+    ]
+
+
 def test_one_label_tells_nothing_apart(spark, tmp_path):
     complaints = [(number, "2015", "loan", "fee" if number < 7 else "123") for number in range(49)]
     scores = words.term_label_chi_square(spark, write_tables(tmp_path, complaints=complaints))
