@@ -12,10 +12,11 @@ WITH months AS (
 SELECT *, n_complaints / sum(n_complaints) OVER (PARTITION BY month_start) AS month_share,
        CASE WHEN month_start IS NOT NULL THEN (
            SELECT CAST(coalesce(sum(n_complaints), 0) AS BIGINT) FROM months
-           WHERE label = own.label AND date_diff('month', month_start, own.month_start) = 12) END AS n_year_before,
+           WHERE label IS NOT DISTINCT FROM own.label
+             AND date_diff('month', month_start, own.month_start) = 12) END AS n_year_before,
        CASE WHEN month_start IS NOT NULL THEN (
            SELECT CAST(sum(n_complaints) AS BIGINT) FROM months
-           WHERE label = own.label AND date_diff('month', month_start, own.month_start) BETWEEN 0 AND 11)
-       END AS n_last_12_months
+           WHERE label IS NOT DISTINCT FROM own.label
+             AND date_diff('month', month_start, own.month_start) BETWEEN 0 AND 11) END AS n_last_12_months
 FROM months AS own
 """
