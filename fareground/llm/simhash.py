@@ -28,6 +28,7 @@ _SEED = 42
 _SHUFFLED_PARTS = 2
 _SAMPLED_PER_BLOCK = 64
 _ROWS_AT_ONCE = 1 << 17
+_NEIGHBOURS = 32
 
 
 def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> bytes:
@@ -99,29 +100,52 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield held
 
 
-def _without_singles(fingerprints: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _in_runs_over(size: int, values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(run_starts(keys), append=len(keys))
-    has_company = np.repeat(sizes > 1, sizes)
-    return fingerprints[has_company], keys[has_company]
+    is_kept = np.repeat(sizes > size, sizes)
+    return values[is_kept], keys[is_kept]
+
+
+class _Forest:
+    """Union-find over distinct fingerprints, in which every node points straight at its ``root``."""
+
+    def __init__(self, nodes: np.ndarray, max_distance: int):
+        self.nodes, self.root, self._max_distance = nodes, np.arange(len(nodes)), max_distance
+
+    def sweep(self, members: np.ndarray, keys: np.ndarray, rows: np.ndarray, max_gap: int) -> None:
+        """Join each of ``rows`` with those close to it among the next ``max_gap`` members of its key."""
+        bits, keys, gap = self.nodes[members].view(np.uint64), np.append(keys, -1), 1
+        while gap <= max_gap and len(rows := rows[keys[rows] == keys[rows + gap]]):
+            close = rows[np.bitwise_count(bits[rows] ^ bits[rows + gap]) <= self._max_distance]
+            self._join(members[close], members[close + gap])
+            gap += 1
+
+    def _join(self, one: np.ndarray, other: np.ndarray) -> None:
+        while (self.root[one] != self.root[other]).any():
+            roots = self.root[one], self.root[other]
+            np.minimum.at(self.root, np.maximum(*roots), np.minimum(*roots))
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
 
 
 def spanning_links(fingerprints: np.ndarray, keys: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two ends of links that connect just what the close pairs with equal ``keys`` connect."""
+    """The two ends of links that connect just what the close pairs with equal ``keys`` connect.
+
+    Comparing neighbours in sorted order settles the small buckets and joins most of a flood of near copies.
+    In large buckets, the members of the largest group so far then need no comparison with each other.
+    """
     order = np.argsort(keys)
-    fingerprints, keys = _without_singles(fingerprints[order], keys[order])
-    nodes, node_of = np.unique(fingerprints, return_inverse=True)
-    root, keys = np.arange(len(nodes)), np.append(keys, -1)
-    rows, gap = np.arange(len(fingerprints)), 1
-    while len(rows := rows[keys[rows] == keys[rows + gap]]):
-        close = rows[np.bitwise_count((fingerprints[rows] ^ fingerprints[rows + gap]).view(np.uint64)) <= max_distance]
-        one, other = node_of[close], node_of[close + gap]
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root[root] != root).any():
-                root = root[root]
-        gap += 1
-    is_linked = root != np.arange(len(nodes))
-    return nodes[is_linked], nodes[root[is_linked]]
+    fingerprints, keys = _in_runs_over(1, fingerprints[order], keys[order])
+    nodes, members = np.unique(fingerprints, return_inverse=True)
+    forest, members = _Forest(nodes, max_distance), members[np.lexsort((members, keys))]
+    forest.sweep(members, keys, np.arange(len(keys)), _NEIGHBOURS)
+
+    members, keys = _in_runs_over(_NEIGHBOURS + 1, members, keys)
+    members = members[np.lexsort((forest.root[members], np.bincount(forest.root)[forest.root[members]], keys))]
+    largest = forest.root[members[np.searchsorted(keys, keys, "right") - 1]]
+    forest.sweep(members, keys, np.flatnonzero(forest.root[members] != largest), len(keys))
+    is_linked = forest.root != np.arange(len(nodes))
+    return nodes[is_linked], nodes[forest.root[is_linked]]
 
 
 def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -137,7 +161,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block
             candidates = []
             for number, table in enumerate(tables):
                 is_own = buckets % len(tables) == number
-                shared = _without_singles(values[is_own], tile_no[is_own])
+                shared = _in_runs_over(1, values[is_own], tile_no[is_own])
                 refined, keys = golay.extend_keys(*shared, table[_SHUFFLED_PARTS:])
                 candidates.append([refined, keys * len(tables) + number])
             yield pa.record_batch(list(spanning_links(*np.hstack(candidates), max_distance)), ["one", "other"])

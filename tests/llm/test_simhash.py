@@ -77,6 +77,16 @@ def test_groups_match_comparing_all_pairs(spark, corpus_dir):
     assert [row.doc_id == row.component_id for row in found if row.kept] == [True] * len(set(map(min, group.values())))
 
 
+@pytest.mark.parametrize("n_bits", [12, 22, 28, 40])
+def test_large_buckets_lose_no_link_whether_dense_or_sparse(n_bits):
+    values = np.unique(np.random.default_rng(n_bits).integers(1 << n_bits, size=900)).tolist()
+    buckets = [values[::2], values[1::2], values[5:39], values[50:83]]
+    pairs = (pair for bucket in buckets for pair in itertools.combinations(bucket, 2))
+    links = simhash.spanning_links(np.concatenate(buckets), np.repeat(range(4), list(map(len, buckets))), 4)
+    expected = groups_of(values, (pair for pair in pairs if (pair[0] ^ pair[1]).bit_count() <= 4))
+    assert groups_of(values, zip(*links)) == expected
+
+
 def test_crowded_buckets_are_tiled_without_losing_a_link(spark):
     rng = random.Random(3)
     centre = rng.getrandbits(64)
