@@ -18,10 +18,18 @@ MAX_DOMAINS = 64
 EVIDENCE_WORDS = 16
 
 _SMOOTHING = 0.5
+_PIECE_CHARACTERS = 1 << 16
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
+def _words(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by a row per ``word``, of which one ``is_first``. A stretch without words gives a null."""
+    # A long text is first cut at white space, so that its words need no huge array.
+    cut = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{_PIECE_CHARACTERS}}}+\S*+"), 0)
+    pieces = F.when(F.octet_length("text") > _PIECE_CHARACTERS, cut).otherwise(F.array("text"))
+    others, words = texts.drop("text").columns, F.regexp_extract_all("piece", F.lit(r"\S+"), 0)
+    rows = fence(texts).select(*others, F.posexplode(pieces).alias("piece_no", "piece"))
+    rows = rows.select(*others, "piece_no", F.posexplode_outer(words).alias("at", "word"))
+    return rows.select(*others, "word", (F.greatest("piece_no", "at") == 0).alias("is_first"))
 
 
 def _bucket() -> Column:
@@ -50,7 +58,7 @@ class DomainClassifier:
         labelled = labelled.select("text", F.col("domain").cast("string")).where(F.isnotnull("domain"))
         n_texts = dict(sorted(collect_bounded(labelled.groupBy("domain").count(), MAX_DOMAINS, "domains")))
         number = F.array_position(F.lit(list(n_texts)).cast("array<string>"), F.col("domain")) - 1
-        words = fence(labelled.withColumn("domain", number)).select("domain", F.explode(_words()).alias("word"))
+        words = _words(labelled.withColumns({"text": whole_text(), "domain": number}))
         per_domain = [F.count_if(F.col("domain") == at) for at in range(len(n_texts))]
         counts = words.groupBy(_bucket()).agg(F.array(*per_domain).cast("array<long>").alias("counts"))
         counts = materialize(counts, "domain-words")
@@ -68,12 +76,12 @@ class DomainClassifier:
         Words are not independent, so plain naive Bayes is sure of nearly every text. A text therefore counts
         as at most ``evidence_words`` words of its average evidence. A text without words gets the priors.
         """
-        words = fence(keyed_texts(docs)).select(*ROW_KEY, F.posexplode_outer(_words()).alias("at", "word"))
-        weighed = words.select(*ROW_KEY, "at", _bucket()).join(F.broadcast(self.weights), "bucket", "left")
+        words = _words(keyed_texts(docs)).select(*ROW_KEY, "is_first", _bucket())
+        weighed = words.join(F.broadcast(self.weights), "bucket", "left")
         evidence = [F.coalesce(F.sum(F.col("log_likelihoods")[at]), F.lit(0.0)) for at in range(len(self.domains))]
         sums = weighed.groupBy(*ROW_KEY).agg(
-            F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("n_rows"),
-            F.coalesce(F.max("at") + 1, F.lit(0)).cast("long").alias("n_tokens"),
+            F.count_if("is_first").alias("n_rows"),
+            F.expr("count(bucket) div count_if(is_first)").alias("n_tokens"),
             F.array(*evidence).cast("array<double>").alias("evidence"),
         )
         weight = evidence_words / F.greatest("n_tokens", F.lit(evidence_words)) / F.col("n_rows")

@@ -37,8 +37,9 @@ def rows():
 
 def test_posteriors_are_soft_and_fall_back_on_the_priors(spark, classifier):
     texts = [(1, "def return " * 9), (1, "def return " * 9), (2, "court said"), (3, None), (4, "unheard of")]
+    texts.append((5, " " * 70_000 + "shall\n" * 30_000))
     found = {row.doc_id: row for row in classifier.posteriors(documents(spark, texts)).collect()}
-    assert [(found[n].n_rows, found[n].n_tokens) for n in (1, 2, 3)] == [(2, 18), (1, 2), (1, 0)]
+    assert [(found[n].n_rows, found[n].n_tokens) for n in (1, 2, 3, 5)] == [(2, 18), (1, 2), (1, 0), (1, 30_000)]
     assert found[1].posterior[0] > 0.99
     assert found[2].posterior == pytest.approx([1 / 9, 4 / 9, 4 / 9], abs=0.1)
     assert found[3].posterior == found[4].posterior == pytest.approx([1 / 3] * 3)
