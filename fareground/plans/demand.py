@@ -1,4 +1,4 @@
-"""Where and when taxis are wanted: how long they wait for a fare, and how many pickups to expect."""
+"""Where and when taxis are wanted: waits for a fare, rides that could be shared, and pickups to expect."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareground.functions import clock, geo
 from fareground.operators import trips as ops
+from fareground.operators.ride_sharing import nearest_partners
 from fareground.plans.reporting import publish_report
 from fareground.scratch import materialize, scratch_path
 from fareground.sources.tables import read_table, stage
@@ -51,6 +52,12 @@ def next_pickup_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shareable_trips(spark: SparkSession, data_dir: str, max_km: float = 0.5, max_gap_s: int = 600) -> DataFrame:
+    """For every trip, the one nearest in time with nearly the same pickup and drop-off, to see what could be pooled."""
+    trips = read_table(spark, data_dir, "trips").where(ops.is_on_map()).dropna(subset=["id", "start_ts"])
+    return nearest_partners(trips, max_km, max_gap_s)
+
+
 def _weekly_rhythm(history: DataFrame) -> tuple[list[float], list[float]]:
     """Per hour of the week, the share of all past pickups that fell in one such hour, and in all of them.
 

@@ -29,3 +29,17 @@ slots AS (
 SELECT cell_x, cell_y, hour_start, count(start_ts) AS n_pickups
 FROM slots LEFT JOIN pickups USING (cell_x, cell_y, hour_start) GROUP BY ALL
 """
+
+PARTNERS_FOR_SHARED_RIDES = f"""
+WITH kept AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_no FROM trips WHERE {sql.ON_MAP} AND id IS NOT NULL AND start_ts IS NOT NULL),
+partners AS (
+    SELECT a.row_no, b.id AS partner_id, abs(date_diff('second', a.start_ts, b.start_ts)) AS gap_s
+    FROM kept AS a JOIN kept AS b
+    ON b.start_ts BETWEEN a.start_ts - INTERVAL 600 SECOND AND a.start_ts + INTERVAL 600 SECOND
+    WHERE a.id <> b.id
+      AND {sql.haversine_km("a.lon_start", "a.lat_start", "b.lon_start", "b.lat_start")} <= 0.5
+      AND {sql.haversine_km("a.lon_end", "a.lat_end", "b.lon_end", "b.lat_end")} <= 0.5
+    QUALIFY row_number() OVER (PARTITION BY a.row_no ORDER BY gap_s, partner_id) = 1)
+SELECT id, start_ts, partner_id, gap_s FROM kept LEFT JOIN partners USING (row_no)
+"""

@@ -49,6 +49,7 @@ STATED_JOBS = [
     (longest_trips.longest_trip_parquet, longest_trips_sql.LONGEST_FROM_CSV),
     (longest_trips.longest_trip_reconciliation, longest_trips_sql.ROUTES_SIDE_BY_SIDE),
     (demand.next_pickup_waits, demand_sql.WAITS_FOR_THE_NEXT_PICKUP),
+    (demand.shareable_trips, demand_sql.PARTNERS_FOR_SHARED_RIDES),
     (cleaning.clean_trip_table, cleaning_sql.VALIDATED_TRIPS),
     (trends.product_monthly_trends, trends_sql.COMPLAINTS_PER_PRODUCT_AND_MONTH),
     (longest_trips.vendor_max_and_first, longest_trips_sql.VENDOR_MAX_AND_FIRST),

@@ -1,8 +1,9 @@
-"""Medians, clusters and hotspots against brute force."""
+"""Medians, shared rides, clusters and hotspots against brute force."""
 
 import itertools
 import random
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ from fareground.frames import local_table
 from fareground.operators.geomedian import geometric_medians
 from fareground.operators.kmeans import Centre, refine_centres
 from fareground.operators.regions import connected_components, with_region
-from fareground.plans import centroids, common_sql, places
-from tests.support import assert_same_rows, query
+from fareground.plans import centroids, common_sql, demand, demand_sql, places
+from tests.support import assert_matches_sql, assert_same_rows, query, trip, write_tables
 
 ALL_TABLES = ["sample_dir", "awkward_dir", "empty_dir"]
 
@@ -94,6 +95,18 @@ def test_medians_of_points_all_over_the_globe_are_global(spark):
         geometric_medians(table, "key", "lon", "lat", max_passes=2)
 
 
+def test_rides_are_shared_across_the_date_line_and_the_pole(spark, tmp_path):
+    rng = random.Random(7)
+    trips = []
+    for _ in range(600):
+        pickup = (rng.choice([-1, 1]) * rng.uniform(179.99, 180), rng.uniform(-0.01, 0.01))
+        dropoff = (rng.uniform(-180, 180), rng.uniform(89.99, 90))
+        start = datetime(2015, 3, 8) + timedelta(seconds=100 * rng.randrange(120))
+        trips.append(trip(rng.choice(["hot", str(rng.randrange(99))]), start, 60, pickup, dropoff))
+    data_dir = write_tables(tmp_path, trips=trips + trips[:9])
+    assert_matches_sql(demand.shareable_trips(spark, data_dir), data_dir, demand_sql.PARTNERS_FOR_SHARED_RIDES)
+
+
 def by_cell(points, cells_per_degree):
     cells = defaultdict(list)
     for point in points:
