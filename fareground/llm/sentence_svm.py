@@ -31,6 +31,9 @@ _PUNCTUATION = string.punctuation.encode()
 _SPELT_OUT = re.compile(rb" [a-z] [a-z] [a-z](?: [a-z])+(?![^ ])")
 _MAX_REMEMBERED_WORDS = 400_000
 
+_PRIOR_USES = 3
+_STEM_LENGTHS = range(3, 9)
+
 _COST = 1.0
 _TURNS = 2
 # The texts labelled 1 with the least to show for it are left out of a turn: their labels may be wrong.
@@ -110,18 +113,26 @@ class _Sentences:
         return np.array([matrix[own].sum(axis=0) for own in np.split(word_of, run_starts(self.sentence[pairs])[1:])])
 
 
-def _suspicion(sentences: _Sentences, labels: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _suspicion(sentences: _Sentences, labels: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Per word, a cautious log ratio of its use under label 1 and label 0, and its uses under label 0.
 
-    A use is a distinct pair of neighbours, so copies and boilerplate count once.
+    A use is a distinct pair of neighbours, so copies and boilerplate count once. A rare form of a word
+    borrows the evidence of the others with its stem.
     """
     tokens, is_flagged = sentences.tokens, np.repeat(labels, sentences.n_tokens)
     settings = tokens << 32 | (np.roll(tokens, 1) * 0x9E3779B1 + np.roll(tokens, -1)) & 0xFFFFFFFF
     ordered = (np.sort(settings[side]) for side in (is_flagged, ~is_flagged))
-    flagged, harmless = (np.bincount(side[run_starts(side)] >> 32, minlength=n_words) for side in ordered)
+    flagged, harmless = (np.bincount(side[run_starts(side)] >> 32, minlength=len(words)) for side in ordered)
     share = flagged.sum() / (flagged.sum() + harmless.sum())
-    expected = (flagged + harmless) * share
-    return np.log((flagged + 3) / (expected + 3)), harmless
+
+    def log_ratio(kinds: np.ndarray) -> np.ndarray:
+        found, expected = np.bincount(kinds, flagged), np.bincount(kinds, flagged + harmless) * share
+        return np.log((found + _PRIOR_USES) / (expected + _PRIOR_USES))[kinds]
+
+    own = log_ratio(np.arange(len(words)))
+    stems = ([word[:length] + "-" * (len(word) > length) for word in words] for length in _STEM_LENGTHS)
+    pooled = np.max([own, *(log_ratio(np.fromiter(map(_Lexicon().__getitem__, each), int)) for each in stems)], axis=0)
+    return np.where(own > 0, pooled, own), harmless
 
 
 def _choose_landmarks(words: list[str], suspicion: np.ndarray, harmless_uses: np.ndarray, n: int) -> list[str]:
@@ -202,7 +213,7 @@ class SentenceSvm:
         if in_flagged.all() or not in_flagged.any():
             return cls((), (), -1.0, (float(np.log((labels.sum() + 0.5) / ((~labels).sum() + 1))), 0.0, 0.0))
 
-        suspicion, harmless_uses = _suspicion(sentences, labels, len(words))
+        suspicion, harmless_uses = _suspicion(sentences, labels, words)
         kernel = LandmarkKernel(_choose_landmarks(words, suspicion, harmless_uses, n_landmarks))
         spectrum, axes = np.linalg.eigh(np.concatenate(list(kernel.blocks(kernel.landmarks))))
         whitening = axes[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])
