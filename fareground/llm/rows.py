@@ -47,16 +47,29 @@ def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialize(rows.withColumn("serial", F.monotonically_increasing_id()), name)
 
 
-def with_group_values(numbered: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """Give each row of ``store_numbered`` the aggregates ``values`` of its group; keys are not null.
+def _salt() -> Column:
+    return F.pmod(F.hash(F.shiftright("serial", _SALT_RUN_BITS)), F.lit(_SALTS))
 
-    A window would gather each group in one task. Here runs of neighbouring rows get a salt, and a group's
-    values are sent to just the salts that its rows have, so only large groups are copied.
-    """
-    salted = numbered.withColumn("salt", F.pmod(F.hash(F.shiftright("serial", _SALT_RUN_BITS)), F.lit(_SALTS)))
+
+def summarize_groups(numbered: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """The aggregates ``values`` of each group of a ``store_numbered`` table, and the ``salts`` of its rows."""
     named = [value.alias(name) for name, value in values.items()]
-    groups = salted.groupBy(*keys).agg(*named, F.collect_set("salt").alias("salt"))
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+    return numbered.groupBy(*keys).agg(*named, F.collect_set(_salt()).alias("salts"))
+
+
+def join_groups(numbered: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the columns of its group, which come from ``summarize_groups``; keys are not null.
+
+    Runs of neighbouring rows share a salt, and a group is sent to just the salts that its rows have. A large
+    group is thus split over many tasks, and a small one is not copied.
+    """
+    copied = groups.withColumn("salt", F.explode("salts")).drop("salts")
+    return numbered.withColumn("salt", _salt()).join(copied, [*keys, "salt"]).drop("salt")
+
+
+def with_group_values(numbered: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without gathering the group in one task."""
+    return join_groups(numbered, summarize_groups(numbered, keys, **values), keys)
 
 
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -12,10 +12,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareground.frames import shuffle_partitions
 from fareground.llm import golay
 from fareground.llm.batches import bytes_udf, run_starts, text_blocks
-from fareground.llm.rows import ROW_KEY, keep_rows, row_key, store_numbered, whole_text, with_group_values
-from fareground.operators.joins import lookup_join, with_strategy
+from fareground.llm.rows import (
+    ROW_KEY,
+    join_groups,
+    keep_rows,
+    row_key,
+    store_numbered,
+    summarize_groups,
+    whole_text,
+    with_group_values,
+)
+from fareground.operators.joins import with_strategy
 from fareground.operators.regions import connected_components
 from fareground.scratch import materialize
 
@@ -80,7 +90,9 @@ def _tiled(fingerprints: DataFrame, tables: list[golay.Table], block_size: int)
     sample = _bucketed(fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(step)) == 0), tables)
     sizes = sample.groupBy("bucket").agg(F.ceil(F.count("*") * step / block_size).alias("n_blocks"))
     crowded = materialize(sizes.where(F.col("n_blocks") > 1), "crowded-buckets")
-    rows = _bucketed(fingerprints, tables).join(with_strategy(crowded, "broadcast"), "bucket", "left")
+    # Every fingerprint gets dozens of keys, so a scan's share of them would be too much for one task.
+    dealt = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
+    rows = _bucketed(dealt, tables).join(with_strategy(crowded, "broadcast"), "bucket", "left")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), n_blocks)
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
@@ -181,19 +193,19 @@ def near_duplicate_groups(
     0, which is linked like any other.
     """
     hashed = docs.select(*row_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
-    rows = materialize(hashed, "fingerprints")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.count("*").alias("n_rows")), "distinct-fingerprints")
+    rows, rank = store_numbered(hashed, "fingerprints"), F.struct(F.isnull("doc_id").alias("no_id"), *ROW_KEY, "serial")
+    distinct = materialize(summarize_groups(rows, ["fingerprint"], first=F.min(rank), n_rows=F.count("*")), "distinct")
     links = close_links(distinct.select("fingerprint"), max_distance, block_size)
     roots = connected_components(links, "one", "other").withColumnRenamed("node", "fingerprint")
-    groups = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    members = store_numbered(lookup_join(rows, materialize(groups, "components"), ["fingerprint"], "n_rows"), "members")
-    rank = F.struct(F.isnull("doc_id"), *ROW_KEY, "serial")
-    return with_group_values(members, ["component"], first=F.min(rank), group_size=F.count("*")).select(
+    nodes = distinct.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    nodes = store_numbered(nodes, "components")
+    groups = with_group_values(nodes, ["component"], leader=F.min("first"), group_size=F.sum("n_rows"))
+    return join_groups(rows, groups.drop("serial"), ["fingerprint"]).select(
         *ROW_KEY,
         "fingerprint",
-        F.col("first.doc_id").alias("component_id"),
+        F.col("leader.doc_id").alias("component_id"),
         "group_size",
-        (F.col("first.serial") == F.col("serial")).alias("kept"),
+        (F.col("leader.serial") == F.col("serial")).alias("kept"),
     )
 
 
