@@ -39,6 +39,8 @@ _TURNS = 2
 # The texts labelled 1 with the least to show for it are left out of a turn: their labels may be wrong.
 _DOUBTED_SHARE = 0.08
 _SENTENCES_PER_TURN = 3000
+# Toxic sentences are also shown with a letter inserted into each suspect word, in this many ways.
+_DISGUISES = 6
 
 
 class _Lexicon(dict):
@@ -105,11 +107,11 @@ class _Sentences:
         density = suspect / np.bincount(self.text, minlength=self.n_texts).clip(1)
         return np.column_stack([np.ones(self.n_texts), highest, np.sqrt(density)])
 
-    def kernel_rows(self, chosen: np.ndarray, words: Sequence[str], kernel: LandmarkKernel) -> np.ndarray:
+    def kernel_rows(self, chosen: np.ndarray, spell: Callable[[int], str], kernel: LandmarkKernel) -> np.ndarray:
         """The kernel of each of the sorted ``chosen`` sentences with each landmark."""
         pairs = np.flatnonzero(np.isin(self.sentence, chosen))
         used, word_of = np.unique(self.word[pairs], return_inverse=True)
-        matrix = np.concatenate(list(kernel.blocks([words[word] for word in used])))
+        matrix = np.concatenate(list(kernel.blocks([spell(word) for word in used])))
         return np.array([matrix[own].sum(axis=0) for own in np.split(word_of, run_starts(self.sentence[pairs])[1:])])
 
 
@@ -188,11 +190,9 @@ def _fit_calibration(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return _newton(evidence, loss, np.array([1e-3, 0.1, 0.1]))
 
 
-def _disguised(words: list[str], random: np.random.Generator) -> list[str]:
-    """The words with one character each inserted."""
-    places, letters = random.random(len(words)).tolist(), random.choice(list(string.ascii_lowercase), len(words))
-    cuts = (1 + int(place * (len(word) - 1)) for word, place in zip(words, places))
-    return [word[:cut] + letter + word[cut:] for word, cut, letter in zip(words, cuts, letters.tolist())]
+def _disguised(word: str, random: np.random.Generator) -> str:
+    cut = random.integers(1, max(2, len(word)))
+    return word[:cut] + string.ascii_lowercase[random.integers(26)] + word[cut:]
 
 
 @dataclass(frozen=True)
@@ -214,16 +214,24 @@ class SentenceSvm:
             return cls((), (), -1.0, (float(np.log((labels.sum() + 0.5) / ((~labels).sum() + 1))), 0.0, 0.0))
 
         suspicion, harmless_uses = _suspicion(sentences, labels, words)
+        is_suspect = suspicion > suspicion.max() / 2
         kernel = LandmarkKernel(_choose_landmarks(words, suspicion, harmless_uses, n_landmarks))
         spectrum, axes = np.linalg.eigh(np.concatenate(list(kernel.blocks(kernel.landmarks))))
         whitening = axes[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])
 
-        def features(chosen: np.ndarray, spellings: list[str] = words) -> np.ndarray:
-            return sentences.kernel_rows(np.sort(chosen[:_SENTENCES_PER_TURN]), spellings, kernel) @ whitening
+        def features(chosen: np.ndarray, spell: Callable[[int], str] = words.__getitem__) -> np.ndarray:
+            return sentences.kernel_rows(np.sort(chosen[:_SENTENCES_PER_TURN]), spell, kernel) @ whitening
+
+        def disguise(word: int) -> str:
+            return _disguised(words[word], random) if is_suspect[word] else words[word]
+
+        def in_disguises(chosen: np.ndarray) -> list[np.ndarray]:
+            parts = np.array_split(np.tile(chosen, _DISGUISES)[:_SENTENCES_PER_TURN], _DISGUISES)
+            return [features(part, disguise) for part in parts]
 
         distinct = random.permutation(sentences.distinct(in_flagged))
         flagged, harmless = distinct[in_flagged[distinct]], distinct[~in_flagged[distinct]]
-        negatives, disguised = [features(harmless)], _disguised(words, random)
+        negatives = [features(harmless)]
         margins = np.maximum.reduceat(suspicion[sentences.word], run_starts(sentences.sentence))
         margins = margins + sentences.sums(suspicion.clip(0) ** 2) / _SENTENCE_WORDS
         margins -= margins.max()
@@ -232,7 +240,7 @@ class SentenceSvm:
             is_credible = margins[witnesses] >= np.quantile(margins[witnesses], _DOUBTED_SHARE, method="lower")
             chosen = flagged[np.isin(flagged, witnesses[is_credible]) | (margins[flagged] > 0)]
             negatives.append(features(harmless[np.argsort(-margins[harmless], kind="stable")]))
-            rows = np.vstack([*negatives, features(chosen), features(chosen, disguised)])
+            rows = np.vstack([*negatives, features(chosen), *in_disguises(chosen)])
             direction, bias = _fit_svm(rows, np.arange(len(rows)) >= sum(map(len, negatives)))
             weights = whitening @ direction
             margins = sentences.sums(kernel.weighted_sums(words, weights)) + bias
