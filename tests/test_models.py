@@ -61,8 +61,10 @@ def test_delivered_text_is_counted_exactly_and_classified(spark, sample_dir):
 
 
 def test_from_thousands_of_training_rows_on_the_lead_is_clear(spark, sample_dir):
-    row = classification.text_classification(spark, str(Path(sample_dir).with_name("sf0.1"))).first()
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    row = classification.text_classification(spark, data_dir).first()
     assert row.n_train >= 5_000 and row.accuracy >= row.majority_share + 0.2
+    assert classification.whole_text_classification(spark, data_dir).first().accuracy > row.accuracy + 0.1
 
 
 @pytest.mark.parametrize(("n_complaints", "n_terms", "hidden_units"), [(10, 9, 0), (600, 2, 0), (10, 9, 4)])
@@ -77,7 +79,7 @@ def test_whole_narratives_classify_better_than_cut_ones(spark, sample_dir):
     whole = classification.whole_text_classification(spark, sample_dir).first()
     valid = f"SELECT count(*) FROM ({loading_sql.QUOTED_COMPLAINT_RECORDS}) WHERE {common_sql.IS_VALID}"
     assert [(whole.n_documents,)] == query(sample_dir, valid)[0]
-    assert whole.accuracy > classification.text_classification(spark, sample_dir).first().accuracy + 0.1
+    assert whole.accuracy > classification.text_classification(spark, sample_dir).first().accuracy
 
 
 def test_scores_per_label_on_known_predictions(spark):
