@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BLANK = re.compile(rb"\s")
 
@@ -30,6 +30,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def slice_bounds(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array into runs of at most ``max_bytes``; a longer value is a run of its own."""
+    # A worker outlives its tasks, and Arrow's allocator would hold on to the most that any of them needed.
+    pa.default_memory_pool().release_unused()
     offsets, start = value_bytes(values)[1], 0
     while start < len(values):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)

@@ -13,7 +13,7 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 
@@ -29,7 +29,7 @@ _END = b"."
 _MARKS = bytes.maketrans(b"!?\r\t\v\f,;/", b"..\n      ")
 _PUNCTUATION = string.punctuation.encode()
 _SPELT_OUT = re.compile(rb" [a-z] [a-z] [a-z](?: [a-z])+(?![^ ])")
-_MAX_REMEMBERED_WORDS = 400_000
+_MAX_REMEMBERED_WORDS = 300_000
 
 _PRIOR_USES = 3
 _STEM_LENGTHS = range(3, 9)
@@ -111,7 +111,8 @@ class _Sentences:
         """The kernel of each of the sorted ``chosen`` sentences with each landmark."""
         pairs = np.flatnonzero(np.isin(self.sentence, chosen))
         used, word_of = np.unique(self.word[pairs], return_inverse=True)
-        matrix = np.concatenate(list(kernel.blocks([spell(word) for word in used])))
+        rows = chain.from_iterable(kernel.blocks([spell(word) for word in used]))
+        matrix = np.fromiter(rows, (np.float32, (len(kernel.landmarks),)), len(used))
         return np.array([matrix[own].sum(axis=0) for own in np.split(word_of, run_starts(self.sentence[pairs])[1:])])
 
 
@@ -156,9 +157,12 @@ def _newton(features: np.ndarray, loss: Callable[[np.ndarray], tuple], ridge: np
     weights = np.zeros(features.shape[1], features.dtype)
     while True:
         _, slopes, curvatures = loss(features @ weights)
-        curved = features[curvatures > 0] * np.sqrt(curvatures[curvatures > 0, None], dtype=features.dtype)
+        hessian = np.diag(ridge)
+        for rows in np.array_split(np.flatnonzero(curvatures > 0), 8):
+            curved = features[rows] * np.sqrt(curvatures[rows, None], dtype=features.dtype)
+            hessian += curved.T @ curved
         gradient = features.T @ slopes.astype(features.dtype) + ridge * weights
-        step = np.linalg.solve(curved.T @ curved + np.diag(ridge), gradient).astype(features.dtype)
+        step = np.linalg.solve(hessian, gradient).astype(features.dtype)
         best = min((weights - step / 2**halvings for halvings in range(8)), key=objective)
         if not objective(best) < objective(weights) * (1 - 1e-3):
             return min(weights, best, key=objective)

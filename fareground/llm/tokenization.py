@@ -16,7 +16,7 @@ from fareground.llm.batches import binary_array, value_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 40 << 20
 _ENCODE_BATCH = 256
 
 # The first bytes of UTF-8 characters that cannot be white space.
