@@ -2,8 +2,9 @@
 
 import os
 import re
+import string
+from array import array
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +18,15 @@ from fareground.llm.batches import binary_array, value_bytes
 ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 40 << 20
-_ENCODE_BATCH = 256
 
 # The first bytes of UTF-8 characters that cannot be white space.
 _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "  It's one of the   best,\n\n 1 234 567 é ́ ΟΣ Σ ( a )\t. . 'll 語 in the end \n"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_CUT = re.compile(r"(?= \S)|(?<=[A-Za-z])(?=[.,])")
+_PROBE = "  It's one of the   best,\n\n 1 234 567 é \u0301 ΟΣ Σ ( a )\t. . 'll 語 e.g., in... the end.\n"
+
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" [{_LATIN_LETTERS}]+")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,48 +39,63 @@ def id_bytes(*ids: int) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
-def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer's model gets the same pieces from a probe text whole as from its words one by one."""
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's model is given for a text."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def pieces(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(one.lstrip or one.rstrip or " " in one.content for one in added):
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether a probe text gives the same pieces whole as word by word, and no added token can interfere."""
+    interferes = any(
+        added.lstrip or added.rstrip or added.content.isalpha() or re.search("[ .,]", added.content)
+        for added in tokenizer.get_added_tokens_decoder().values()
+    )
+    if tokenizer.pre_tokenizer is None or interferes:
         return False
-    return pieces(_PROBE) == [piece for word in re.split(r"(?= \S)", _PROBE) for piece in pieces(word)]
+    return _pieces(tokenizer, _PROBE) == [piece for word in _CUT.split(_PROBE) for piece in _pieces(tokenizer, word)]
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """The table that turns a plain word into its piece, if that goes letter by letter for every pair of letters."""
+    table = {ord(letter): "".join(_pieces(tokenizer, letter)) for letter in _LATIN_LETTERS}
+    table[ord(" ")] = "".join(_pieces(tokenizer, " a")).removesuffix(table[ord("a")])
+    probe = " " + "".join(one + other for one in _LATIN_LETTERS for other in _LATIN_LETTERS)
+    return table if _pieces(tokenizer, probe) == [probe.translate(table)] else None
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives whole texts, but runs it only on words that it has not met yet.
 
-    That is valid for tokenizers that never look across the space before a word, as is usual for BPE and
-    WordPiece. Others get the whole texts.
+    That is valid for tokenizers that never look across the space before a word or the comma or full stop after
+    it, as is usual for BPE and WordPiece. Others get the whole texts.
     """
 
     def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._cache_bytes = cache_bytes
         self._cache = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         self.by_word = _works_word_by_word(self.tokenizer)
+        self._model, self._spelling = self.tokenizer.model, self.by_word and _plain_spelling(self.tokenizer)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without special tokens added. Invalid UTF-8 counts as U+FFFD."""
         return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
 
+    def _ids(self, text: str) -> list[int]:
+        # Normalising and splitting cost several times what the model does, so plain words go straight to it.
+        if self._spelling and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        ids, lengths = [np.empty(0, ID_TYPE)], [0]
-        for first in range(0, len(texts), _ENCODE_BATCH):
-            strings = [text.decode(errors="replace") for text in texts[first : first + _ENCODE_BATCH].to_pylist()]
-            encoded = [one.ids for one in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-            lengths += map(len, encoded)
-        return binary_array(np.concatenate(ids), np.cumsum(lengths) * ID_TYPE.itemsize)
+        ids, ends = array("I"), [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            ids.extend(self._ids(text.decode(errors="replace")))
+            ends.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(ends) * ID_TYPE.itemsize)
 
     def _encode_words(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = value_bytes(texts)
@@ -83,6 +103,8 @@ class Encoder:
         is_cut[text_offsets] = True
         spaces = np.flatnonzero(data[:-1] == 0x20)
         is_cut[spaces[_STARTS_WORD[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+        before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binary_array(data, cuts))
         ids, word_offsets = value_bytes(self._look_up(words.dictionary).take(words.indices))

@@ -19,7 +19,7 @@ from fareground.llm.tokenization import Encoder, id_bytes, tokenizer_file
 from tests.llm.corpora import documents, read_texts
 from tests.support import assert_same_rows, session_settings
 
-FRAGMENTS = st.sampled_from([*"  \n\t\x1c\x85  　́aZé1.'Σ語😀", "'s", "'ll", "<|endoftext|>", "word"])
+FRAGMENTS = st.sampled_from([*"  \n\t\x1c\x85  　́aZéß1.,'Σ語😀", "'s", "'ll", "<|endoftext|>", "word"])
 
 
 @cache
