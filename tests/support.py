@@ -73,8 +73,8 @@ def trip_line(*args, **kwargs):
 def query(data_dir, statement):
     """Run DuckDB SQL over a data folder; returns the rows and the columns as Spark would name them."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         described = connection.execute(f"DESCRIBE {statement}").fetchall()
         columns = [(name, _SPARK_TYPES.get(data_type, data_type)) for name, data_type, *_ in described]
         return connection.execute(statement).fetchall(), columns
