@@ -4,7 +4,6 @@ import random
 import re
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,12 +81,6 @@ def read_texts(data_dir):
     return [(doc_id, text or "") for doc_id, text in read_rows(data_dir, "documents", "doc_id", "text")]
 
 
-def stated_rows(data_dir, statement):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/documents.parquet'")
-        return connection.execute(statement).fetchall()
-
-
 def id_order(doc_id):
     """Sorts null last."""
     return doc_id is None, doc_id or 0

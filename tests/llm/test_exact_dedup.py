@@ -6,8 +6,8 @@ from collections import defaultdict
 
 from fareground.llm import exact_dedup, jobs, jobs_sql
 from fareground.llm.rows import keyed_texts
-from tests.llm.corpora import WORD, awkward_texts, documents, id_order, own_rows, read_texts, stated_rows
-from tests.support import assert_same_rows
+from tests.llm.corpora import WORD, awkward_texts, documents, id_order, own_rows, read_texts
+from tests.support import assert_same_rows, query
 
 
 def squeezed(text):
@@ -28,7 +28,7 @@ def plain_groups(rows):
 def test_groups_match_comparing_whole_texts(spark, corpus_dir):
     found = jobs.exact_duplicates(spark, corpus_dir).collect()
     assert_same_rows(found, plain_groups(read_texts(corpus_dir)))
-    assert_same_rows(found, stated_rows(corpus_dir, jobs_sql.EXACT_DUPLICATE_GROUPS))
+    assert_same_rows(found, query(corpus_dir, jobs_sql.EXACT_DUPLICATE_GROUPS)[0])
 
 
 def test_a_fingerprint_does_not_depend_on_where_the_chunks_are_cut(spark):

@@ -51,6 +51,12 @@ def test_the_stages_cope_with_awkward_rows_labels_and_columns(spark, tmp_path):
     assert docs.where("start = 0").count() == len(rows) == len(set(rows)) > 10
 
 
+def test_without_labels_nothing_is_toxic_and_every_rate_is_one(spark, tmp_path):
+    data_dir, n_rows = write_corpus(tmp_path, documents=awkward_texts()), len(awkward_texts())
+    assert [row.predicted for row in jobs.toxicity_scores(spark, data_dir).collect()] == [0] * n_rows
+    assert [row[2:] for row in jobs.domain_mix(spark, data_dir).collect()] == [(None, "{}", 1.0, 1)] * n_rows
+
+
 @pytest.mark.parametrize("job", [*COLUMNS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, empty_corpus_dir, job):
     result = job(spark, empty_corpus_dir)

@@ -8,8 +8,8 @@ import pytest
 
 from fareground.llm import jobs, jobs_sql
 from fareground.llm.substring_dedup import remove_repeats
-from tests.llm.corpora import WORD, documents, edited, prose, read_texts, stated_rows
-from tests.support import assert_same_rows, executed_plan, session_settings
+from tests.llm.corpora import WORD, documents, edited, prose, read_texts
+from tests.support import assert_same_rows, executed_plan, query, session_settings
 
 
 def plain_removal(rows, window):
@@ -25,7 +25,7 @@ def test_removal_matches_counting_every_window(spark, corpus_dir):
     expected = plain_removal(read_texts(corpus_dir), 35)
     digests = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected]
     assert_same_rows(jobs.repeated_passages(spark, corpus_dir).collect(), digests)
-    assert_same_rows(stated_rows(corpus_dir, jobs_sql.WORDS_OUTSIDE_REPEATS), digests)
+    assert_same_rows(query(corpus_dir, jobs_sql.WORDS_OUTSIDE_REPEATS)[0], digests)
 
 
 @pytest.mark.parametrize(("window", "shard_words"), [(1, 10**5), (9, 10**5), (9, 400), (35, 400)])
