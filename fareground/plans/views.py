@@ -8,15 +8,25 @@ from fareground.operators import trips as ops
 from fareground.sources.tables import read_table, read_trip_tables
 
 # What ``sql_over_view`` asks unless told otherwise: each vendor's trips by part of the day.
+# Both sides are summed by id before they meet, so no id can be hot in the join.
 VENDOR_SHIFTS_QUERY = """
-WITH reports AS (SELECT id, vendor, count(*) AS n_reports FROM trip_vendors GROUP BY id, vendor)
+WITH reports AS (SELECT id, vendor, count(*) AS n_reports FROM trip_vendors GROUP BY id, vendor),
+rides AS (
+    SELECT id,
+           CASE WHEN hour_of_day BETWEEN 6 AND 17 THEN 'day' ELSE 'night' END AS shift,
+           count(*) AS n_rides,
+           sum(distance_km) AS total_km,
+           max(duration_s) AS longest_s
+    FROM enriched_trips
+    WHERE distance_km IS NOT NULL AND hour_of_day IS NOT NULL
+    GROUP BY ALL
+)
 SELECT vendor,
-       CASE WHEN hour_of_day BETWEEN 6 AND 17 THEN 'day' ELSE 'night' END AS shift,
-       CAST(sum(n_reports) AS BIGINT) AS n_trips,
-       sum(distance_km * n_reports) / sum(n_reports) AS avg_km,
-       max(duration_s) AS max_duration_s
-FROM enriched_trips JOIN reports USING (id)
-WHERE distance_km IS NOT NULL AND hour_of_day IS NOT NULL
+       shift,
+       CAST(sum(n_rides * n_reports) AS BIGINT) AS n_trips,
+       sum(total_km * n_reports) / sum(n_rides * n_reports) AS avg_km,
+       max(longest_s) AS max_duration_s
+FROM rides JOIN reports USING (id)
 GROUP BY ALL
 """
 
