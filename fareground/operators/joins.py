@@ -55,15 +55,16 @@ def lookup_join(
 
     ``popularity`` says how many of the rows use each key. If the table is too large to broadcast, its
     most popular keys still are, and only the rows with other keys are shuffled. None of those keys can
-    be hot: each has at most one in ``max_broadcast_rows`` of the rows.
+    be hot: each has at most one in ``max_broadcast_rows`` of the rows. Where the popular keys are too long
+    to broadcast them all, the most popular of them are.
     """
     keys = list(keys)
     if fits_broadcast(lookup, max_broadcast_rows):
         return rows.join(F.broadcast(lookup), keys)
     # Fewer than ``max_broadcast_rows`` keys can each exceed that fraction of the total.
     threshold = lookup.agg(F.sum(popularity)).first()[0] / max_broadcast_rows
-    head, tail = lookup.where(F.col(popularity) > threshold), lookup.where(F.col(popularity) <= threshold)
-    if not fits_broadcast(head, max_broadcast_rows):
-        return rows.join(lookup, keys)
+    while not fits_broadcast(head := lookup.where(F.col(popularity) > threshold), max_broadcast_rows):
+        threshold *= 4
+    tail = lookup.where(F.col(popularity) <= threshold)
     rare = rows.join(F.broadcast(head.select(*keys)), keys, "left_anti")
     return rows.join(F.broadcast(head), keys).unionByName(rare.join(tail, keys))

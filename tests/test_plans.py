@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fareground.operators import joins
 from fareground.operators import trips as ops
 from fareground.operators.joins import with_strategy
 from fareground.operators.skew import Skew
@@ -46,6 +47,15 @@ def test_an_id_that_floods_both_tables_is_neither_multiplied_nor_left_to_one_tas
     assert max(task[1] for task in tasks) < 5_000
 
 
+def test_a_hot_key_is_not_shuffled_even_if_the_popular_keys_are_too_long_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 100)
+    rows = flooded_ids(spark, 6_000).select("id")
+    lookup = spark.createDataFrame(rows.groupBy("id").count().toArrow())
+    with session_settings(spark, SMALL_CLUSTER):
+        tasks = joins.lookup_join(rows, lookup, ["id"], "count").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 6_000 and max(task["count"] for task in tasks) < 600
+
+
 def burst_tables(folder, n_hot, n_others):
     """Trips and vendor rows in which one id's rows lie together."""
     ids = ["hot"] * n_hot + [str(number) for number in range(n_others)]
