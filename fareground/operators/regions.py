@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fareground.scratch import checkpoint
 
 _COLUMN_STEP = 1 << 32
+_SALTS = 1024
 
 
 def with_region(cells: DataFrame, tile_size: int = 256) -> DataFrame:
@@ -79,21 +80,29 @@ def _directed(edges: DataFrame, one: Column, other: Column) -> DataFrame:
     return proper.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
+def with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``least``: the least among the node at an edge's ``end``, "high" or "low", and that node's neighbours.
+
+    Each edge has a salt, and a node's minimum is sent to just the salts that its edges have. The edges of a
+    hub are thus shared among many tasks, while the minimum of a node with one edge is not copied.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.hash("high", "low"), F.lit(_SALTS)))
+    seen = salted.select(end, F.col("low").alias("least"), "salt")
+    if end == "low":
+        seen = seen.union(edges.select("high", "low", F.lit(None)))
+    nodes = seen.groupBy(end).agg(F.min("least").alias("least"), F.collect_set("salt").alias("salts"))
+    return salted.join(nodes.select(end, "least", F.explode("salts").alias("salt")), [end, "salt"]).drop("salt")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
-    moved = edges.join(_least_neighbours(edges), F.col("low") == F.col("node"), "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    return with_least_neighbour(edges, "low").select("high", F.col("least").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    moved = edges.join(_least_neighbours(edges), F.col("high") == F.col("node"))
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return _directed(moved, attached, F.col("least"))
+    return _directed(with_least_neighbour(edges, "high"), attached, F.col("least"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

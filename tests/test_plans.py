@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareground.operators import joins
 from fareground.operators import trips as ops
 from fareground.operators.joins import with_strategy
+from fareground.operators.regions import with_least_neighbour
 from fareground.operators.skew import Skew
 from fareground.plans import centroids, features, longest_trips, maintenance, matching, trip_steps, words
 from tests.support import executed_plan, scans_of, session_settings, trip, trip_line, write_tables, write_text
@@ -47,6 +48,15 @@ def test_an_id_that_floods_both_tables_is_neither_multiplied_nor_left_to_one_tas
     assert max(task[1] for task in tasks) < 5_000
 
 
+@pytest.mark.parametrize(("end", "hub", "least"), [("low", -1, -1), ("high", 6_000, 0)])
+def test_the_edges_of_a_hub_are_shared_among_tasks(spark, end, hub, least):
+    edges = spark.range(6_000).select(F.greatest("id", F.lit(hub)), F.least("id", F.lit(hub))).toDF("high", "low")
+    with session_settings(spark, SMALL_CLUSTER):
+        tasks = with_least_neighbour(edges, end).groupBy(F.spark_partition_id(), "least").count().collect()
+    assert {task.least for task in tasks} == {least}
+    assert sum(task["count"] for task in tasks) == 6_000 and max(task["count"] for task in tasks) < 600
+
+
 def test_a_hot_key_is_not_shuffled_even_if_the_popular_keys_are_too_long_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 100)
     rows = flooded_ids(spark, 6_000).select("id")
