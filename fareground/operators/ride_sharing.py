@@ -3,7 +3,8 @@
 Space is cut into cubes, which need no care at the poles or the date line, and time into slabs. A *block* is a
 pickup cube, a drop-off cube and a slab. A trip asks in its own block and is offered to every block within
 reach. Inside a block, the askers walk outwards in time together and each stops at its first match, so the
-pairs of a busy route are never enumerated. Repeated rows ask once.
+pairs of a busy route are never enumerated. Repeated rows ask once. A crowded block is cut into tiles of bounded
+size, and a trip takes the best of the answers from its tiles.
 """
 
 import math
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from fareground.frames import shuffle_partitions
 from fareground.functions import clock, geo
 from fareground.functions.numeric import all_of
+from fareground.operators.joins import with_strategy
 from fareground.operators.trips import COORDINATES, DROPOFF, PICKUP
 from fareground.scratch import materialize
 
+PART_SIZE = 250_000
+
 _AXES = ("x1", "y1", "z1", "x2", "y2", "z2")
 # A block is this many times the reach along each of its seven axes, so a trip is offered to about four.
 _BLOCK_IN_REACHES = 9
@@ -27,10 +31,11 @@ _TRIPS_PER_SHARD = 50_000
 _COPIES_AT_ONCE = 10_000
 
 
-def nearest_partners(trips: DataFrame, max_km: float, max_gap_s: int) -> DataFrame:
+def nearest_partners(trips: DataFrame, max_km: float, max_gap_s: int, part_size: int = PART_SIZE) -> DataFrame:
     """``id``, ``start_ts``, ``partner_id`` and ``gap_s`` of every trip, which has an id, a start and positions.
 
     A partner has another id. Among those equally near in time the least id wins; without any, both are null.
+    No more than about twice ``part_size`` trips of one block are ever searched together.
     """
     chord = 2 * math.sin(max_km / geo.EARTH_RADIUS_KM / 2)
 
@@ -59,18 +64,47 @@ def nearest_partners(trips: DataFrame, max_km: float, max_gap_s: int) -> DataFra
                 goes_on = could_win & ~wins & (at < len(order))
                 walking, at = walking[goes_on], at[goes_on]
         gaps, partners = (pa.array(part, mask=best[askers] == nobody) for part in np.divmod(best[askers], len(names)))
-        own = shard.select(["id", "start_ts", "n_rows"]).take(askers)
+        own = shard.select(["serial", "id", "start_ts", "n_rows"]).take(askers)
         return own.append_column("partner_id", names.take(partners)).append_column("gap_s", gaps)
 
     distinct = trips.groupBy("id", "start_ts", *COORDINATES).agg(F.count("*").alias("n_rows"))
     place = dict(zip(_AXES, [*geo.unit_vector(*PICKUP), *geo.unit_vector(*DROPOFF)]))
     second = clock.seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), "start_ts")
-    distinct = materialize(distinct.withColumns({**place, "second": second}).drop(*COORDINATES), "distinct-trips")
-    n_shards = max(shuffle_partitions(trips), math.ceil(distinct.count() / _TRIPS_PER_SHARD))
+    distinct = distinct.withColumns({**place, "second": second, "serial": F.monotonically_increasing_id()})
+    distinct = materialize(distinct.drop(*COORDINATES), "distinct-trips")
     offered = _offered(distinct, dict.fromkeys(_AXES, chord) | {"second": max(max_gap_s, 1)})
-    shards = offered.withColumn("shard", F.pmod("block", F.lit(n_shards))).groupBy("shard")
-    layout = "id string, start_ts timestamp_ntz, n_rows long, partner_id string, gap_s long"
-    return _repeated(shards.applyInArrow(search, layout), "n_rows")
+    tiled, n_copies = tile_crowded_blocks(offered, part_size)
+    n_shards = max(shuffle_partitions(trips), math.ceil((distinct.count() + n_copies) / _TRIPS_PER_SHARD))
+    shards = tiled.withColumn("shard", F.pmod("block", F.lit(n_shards))).groupBy("shard")
+    layout = "serial long, id string, start_ts timestamp_ntz, n_rows long, partner_id string, gap_s long"
+    answers = shards.applyInArrow(search, layout)
+    return _repeated((_best_answers(answers) if n_copies else answers).drop("serial"), "n_rows")
+
+
+def tile_crowded_blocks(rows: DataFrame, part_size: int) -> tuple[DataFrame, int]:
+    """``rows`` with each ``block`` of over ``part_size`` replaced by its tiles, and how many rows that adds.
+
+    The rows of such a block are dealt into parts by their ``serial``, and every two parts make a tile. Any two
+    rows of the block thus still meet.
+    """
+    sizes = rows.groupBy("block").count().withColumn("n_parts", F.ceil(F.col("count") / part_size))
+    crowded = materialize(sizes.where(F.col("n_parts") > 1), "crowded-blocks")
+    n_copies = crowded.agg(F.sum(F.col("count") * (F.col("n_parts") - 1))).first()[0]
+    if not n_copies:
+        return rows, 0
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    own = F.pmod(F.xxhash64("serial"), n_parts)
+    copied = rows.join(with_strategy(crowded.drop("count"), "broadcast"), "block", "left")
+    copied = copied.withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    tile = F.xxhash64("block", F.least(own, "other"), F.greatest(own, "other"))
+    return copied.withColumn("block", tile).select(*rows.columns), n_copies
+
+
+def _best_answers(answers: DataFrame) -> DataFrame:
+    """Of each trip's answers the nearest in time, then the least partner."""
+    best = F.min(F.when(F.isnotnull("gap_s"), F.struct("gap_s", "partner_id"))).alias("best")
+    asker = answers.drop("partner_id", "gap_s").columns
+    return answers.groupBy(*asker).agg(best).select(*asker, "best.partner_id", "best.gap_s")
 
 
 def _offered(trips: DataFrame, reaches: dict[str, float]) -> DataFrame:

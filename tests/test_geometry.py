@@ -12,7 +12,9 @@ from fareground.frames import local_table
 from fareground.operators.geomedian import geometric_medians
 from fareground.operators.kmeans import Centre, refine_centres
 from fareground.operators.regions import connected_components, with_region
+from fareground.operators.ride_sharing import nearest_partners, tile_crowded_blocks
 from fareground.plans import centroids, common_sql, demand, demand_sql, places
+from fareground.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, query, trip, write_tables
 
 ALL_TABLES = ["sample_dir", "awkward_dir", "empty_dir"]
@@ -95,7 +97,9 @@ def test_medians_of_points_all_over_the_globe_are_global(spark):
         geometric_medians(table, "key", "lon", "lat", max_passes=2)
 
 
-def test_rides_are_shared_across_the_date_line_and_the_pole(spark, tmp_path):
+@pytest.fixture
+def rides_dir(tmp_path):
+    """Trips from the date line to the pole, half of them under one id."""
     rng = random.Random(7)
     trips = []
     for _ in range(600):
@@ -103,8 +107,27 @@ def test_rides_are_shared_across_the_date_line_and_the_pole(spark, tmp_path):
         dropoff = (rng.uniform(-180, 180), rng.uniform(89.99, 90))
         start = datetime(2015, 3, 8) + timedelta(seconds=100 * rng.randrange(120))
         trips.append(trip(rng.choice(["hot", str(rng.randrange(99))]), start, 60, pickup, dropoff))
-    data_dir = write_tables(tmp_path, trips=trips + trips[:9])
-    assert_matches_sql(demand.shareable_trips(spark, data_dir), data_dir, demand_sql.PARTNERS_FOR_SHARED_RIDES)
+    return write_tables(tmp_path, trips=trips + trips[:9])
+
+
+def test_rides_are_shared_across_the_date_line_and_the_pole(spark, rides_dir):
+    assert_matches_sql(demand.shareable_trips(spark, rides_dir), rides_dir, demand_sql.PARTNERS_FOR_SHARED_RIDES)
+
+
+def test_tiling_crowded_blocks_changes_no_partner(spark, rides_dir):
+    partners = nearest_partners(read_table(spark, rides_dir, "trips"), 0.5, 600, part_size=10)
+    assert_matches_sql(partners, rides_dir, demand_sql.PARTNERS_FOR_SHARED_RIDES)
+
+
+def test_any_two_rows_of_a_crowded_block_meet_in_a_small_tile(spark):
+    rows = spark.range(900).selectExpr("id AS serial", "if(id < 300, 0, id) AS block")
+    tiled, n_copies = tile_crowded_blocks(rows, part_size=30)
+    tiles = defaultdict(list)
+    for serial, block in sorted(tiled.collect()):
+        tiles[block].append(serial)
+    assert sum(map(len, tiles.values())) == 900 + n_copies and max(map(len, tiles.values())) < 90
+    met = {pair for tile in tiles.values() for pair in itertools.combinations(tile, 2)}
+    assert met == set(itertools.combinations(range(300), 2))
 
 
 def by_cell(points, cells_per_degree):
