@@ -51,7 +51,7 @@ def lookup_join(
     popularity: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``rows`` to a stored lookup table of any size that has one row per key.
+    """Join ``rows`` to a stored lookup table of any size that has one row, or a few, per key.
 
     ``popularity`` says how many of the rows use each key. If the table is too large to broadcast, its
     most popular keys still are, and only the rows with other keys are shuffled. None of those keys can

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareground.operators.joins import join_null_safe
+from fareground.operators.joins import lookup_join
 from fareground.scratch import materialize
 
 _BINS_PER_BRACKET = 65_536
@@ -87,7 +87,10 @@ def _first_brackets(rows: DataFrame, keys: Sequence[str], percents: list[int], r
 
 def _finer_brackets(rows: DataFrame, keys: Sequence[str], brackets: DataFrame) -> DataFrame:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = join_null_safe(rows, brackets, keys).where(value.between(low, high))
+    # Within a struct a null key matches a null key, as it does in ``groupBy``.
+    group = F.struct(*keys).alias("group")
+    joined = lookup_join(rows.select(group, "value", "weight"), brackets.select(group, "*"), ["group"], "group_size")
+    inside = joined.where(value.between(low, high))
     bracket = [*keys, "group_size", "percent", "rank"]
     bins = _histogram(inside, bracket, (value - low) / (high - low) * _BINS_PER_BRACKET)
     return _bins_holding_rank(bins.withColumn("size_before", _size_before(bracket)), keys)

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fareground.operators import joins
+from fareground.operators import joins, percentiles
 from fareground.operators import trips as ops
 from fareground.operators.joins import with_strategy
 from fareground.operators.regions import with_least_neighbour
 from fareground.operators.skew import Skew
 from fareground.plans import centroids, features, longest_trips, maintenance, matching, trip_steps, words
+from fareground.scratch import materialize
 from tests.support import executed_plan, scans_of, session_settings, trip, trip_line, write_tables, write_text
 
 # Thousands of rows are then shuffled as billions would be.
@@ -66,6 +67,19 @@ def test_a_hot_key_is_not_shuffled_even_if_the_popular_keys_are_too_long_to_broa
     assert sum(task["count"] for task in tasks) == 6_000 and max(task["count"] for task in tasks) < 600
 
 
+def test_narrowing_a_percentile_does_not_shuffle_the_rows_of_its_group(spark, monkeypatch):
+    def store(rows, name):
+        plans.append(executed_plan(rows))
+        return materialize(rows, name)
+
+    plans, rows = [], spark.range(999).selectExpr("if(id < 0, id, null) AS key", "1 + id / 1e9 AS x")
+    monkeypatch.setattr(percentiles, "materialize", store)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        medians = percentiles.grouped_percentiles(rows, ["key"], "x", {"median": 50}).collect()
+    assert medians == [(None, 999, 1 + 499 / 1e9)]
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+
+
 def burst_tables(folder, n_hot, n_others):
     """Trips and vendor rows in which one id's rows lie together."""
     ids = ["hot"] * n_hot + [str(number) for number in range(n_others)]
