@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,9 +167,7 @@ def build_index(
     return vectors.sparkSession.read.schema(trees.schema).parquet(path)
 
 
-def _search_block(index: DataFrame, block: pa.Table, k: int, factor: float) -> DataFrame:
-    shared = index.sparkSession.sparkContext.broadcast(block)
-
+def _search_block(index: DataFrame, shared: Broadcast, k: int, factor: float) -> DataFrame:
     def search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dimensions, searches = pc.list_value_length(shared.value["embedding"]), []
         for dimension in dimensions.unique():
@@ -203,7 +202,10 @@ def search_index(
     n_blocks, path = _count_parts(queries, block_components, 2 * k), scratch_path(spark, "neighbours")
     for number in range(n_blocks):
         block = queries.where(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_blocks)) == number).toArrow()
-        best = top_per_group(_search_block(index, block, k, factor), ["query_id"], ["distance", "vec_id"], k)
+        shared = spark.sparkContext.broadcast(block)
+        best = top_per_group(_search_block(index, shared, k, factor), ["query_id"], ["distance", "vec_id"], k)
         best.write.mode("append").parquet(path)
+        # The block's answers are stored, so no retry needs it again and the executors hold one at a time.
+        shared.destroy()
     ranked = top_per_group(spark.read.schema(_FOUND).parquet(path), ["query_id"], ["distance", "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "distance")

@@ -40,6 +40,20 @@ def test_factor_one_is_exact_among_ties_floods_and_unusable_vectors(spark, tmp_p
     assert_same_rows(found.collect(), plain_search(queries, usable, 7))
 
 
+def test_a_block_of_queries_is_released_before_the_next_is_sent(spark, tmp_path, monkeypatch):
+    def send(block):
+        assert not any(earlier._jbroadcast.isValid() for earlier in sent)
+        sent.append(broadcast(block))
+        return sent[-1]
+
+    rows, sent, broadcast = [(n, [n + 1.0, 1.0]) for n in range(8)], [], spark.sparkContext.broadcast
+    vectors = local_table(spark, rows, "vec_id long, embedding array<double>")
+    index = build_index(vectors, str(tmp_path / "index"))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", send)
+    assert_same_rows(search_index(index, vectors, 1, block_components=16).collect(), plain_search(rows, rows, 1))
+    assert len(sent) == 2
+
+
 def test_a_larger_factor_saves_comparisons_within_its_bound():
     points = np.random.default_rng(7).normal(size=(8000, 6))
     tree, searches = Tree.build(np.arange(8000), points, leaf_size=16), []
