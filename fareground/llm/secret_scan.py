@@ -22,18 +22,26 @@ class Rule:
     """A kind of secret. Matches of ``pattern`` are leftmost, do not overlap and must not be empty.
 
     The secret is ``group``, which has to end where the match ends. Matches whose secret has fewer than
-    ``min_length`` characters are dropped afterwards.
+    ``min_length`` characters are dropped afterwards. A span covers the secret alone, or with ``whole_match``
+    also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+        whole_match=True,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -58,10 +66,12 @@ def _matches(text: Column, rule: Rule, number: int) -> Column:
     wholes, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     ends = running_totals(F.zip_with(gaps, wholes, lambda gap, whole: F.length(gap) + F.length(whole)))
 
-    def span(end: Column, secret: Column) -> Column:
-        return F.struct((end - F.length(secret)).alias("start"), F.lit(number).alias("number"), end.alias("end"))
+    def span(match: Column) -> Column:
+        start = match["end"] - F.length(match["whole" if rule.whole_match else "secret"])
+        return F.struct(start.alias("start"), F.lit(number).alias("number"), match["end"].alias("end"))
 
-    return F.filter(F.zip_with(ends, secrets, span), lambda one: one["end"] - one["start"] >= rule.min_length)
+    matches = F.arrays_zip(ends.alias("end"), wholes.alias("whole"), secrets.alias("secret"))
+    return F.transform(F.filter(matches, lambda match: F.length(match["secret"]) >= rule.min_length), span)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None) -> DataFrame:
