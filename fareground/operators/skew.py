@@ -9,10 +9,10 @@ import math
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fareground.frames import shuffle_partitions
+from fareground.frames import local_table, shuffle_partitions
 
 SAMPLE_SHARE = 0.01
 
@@ -109,12 +109,31 @@ def _salted(rows: DataFrame, key: str, salts: Mapping[str, Salts], own: str) ->
     """Deal the rows out over their ``own`` salt column, and copy them to all values of the other."""
     if own in salts:
         pieces = _pieces(key, salts[own])
-        rows = _with_turn(rows, own, pieces > 1).withColumn(own, F.pmod(own, pieces).cast("int"))
+        apart = [
+            F.when(F.col(key) == F.lit(hot), F.lit(chosen)[F.pmod(own, F.lit(len(chosen))).cast("int")])
+            for hot, chosen in (_salts_apart(rows, key, salts, own) if rows.isStreaming else ())
+        ]
+        rows = _with_turn(rows, own, pieces > 1).withColumn(own, F.coalesce(*apart, F.pmod(own, pieces).cast("int")))
     for other in salts.keys() - {own}:
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), _pieces(key, salts[other]) - 1)))
     return rows
 
 
+def _salts_apart(rows: DataFrame, key: str, salts: Mapping[str, Salts], own: str) -> list[Row]:
+    """Each key that is hot on this side only, with one salt for every state partition that its sub-keys reach.
+
+    A stream cannot be given more tasks, and by chance most sub-keys may share one of its partitions.
+    """
+    spark = rows.sparkSession
+    one_sided = set(salts[own]).difference(*(salts[other] for other in salts.keys() - {own}))
+    layout = f"hot {rows.schema[key].dataType.simpleString()}, salt int"
+    sub_keys = local_table(spark, [(hot, salt) for hot in one_sided for salt in range(salts[own][hot])], layout)
+    hashed = F.hash("hot", *[F.col("salt") if name == own else F.lit(0) for name in salts])
+    partition = F.pmod(hashed, F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    firsts = sub_keys.groupBy("hot", partition).agg(F.min("salt").alias("salt"))
+    return firsts.groupBy("hot").agg(F.sort_array(F.collect_list("salt"))).collect()
+
+
 def _with_turn(rows: DataFrame, name: str, is_hot: Column) -> DataFrame:
     """Add a number that rises from one hot row to the next, and that a repeated task gives again."""
     if rows.isStreaming:
