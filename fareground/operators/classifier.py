@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fareground.frames import collect_bounded, local_table
 from fareground.functions import vectors
+from fareground.operators.perceptron import fit_perceptron
 from fareground.operators.sampling import SEED
 from fareground.operators.vocabulary import Vocabulary
 from fareground.sources.tables import write_parquet
@@ -32,6 +33,8 @@ TOLERANCE = 1e-6
 
 # Below this, starting a task in every iteration costs more than its share of the gradient.
 _MIN_EXAMPLES_PER_TASK = 5_000
+# Up to this, MLlib's dense copy of a perceptron's examples costs less than Python tasks in every iteration.
+_MAX_DENSE_BYTES = 64 * 1024 * 1024
 
 _LABELS_LAYOUT = "label_index int, label string"
 
@@ -122,7 +125,10 @@ class TextClassifier:
         trainer = _trainer(len(vocabulary), hidden_units, len(labels), seed)
         indexer = StringIndexerModel.from_labels(list(labels), "label", "label_index", handleInvalid="skip")
         training = examples.select("label", "features").coalesce(math.ceil(n_examples / _MIN_EXAMPLES_PER_TASK))
-        return cls(vocabulary, labels, trainer.fit(indexer.transform(training)))
+        training = indexer.transform(training)
+        if hidden_units and 8 * n_examples * (len(vocabulary) + len(labels)) > _MAX_DENSE_BYTES:
+            return cls(vocabulary, labels, fit_perceptron(trainer, training))
+        return cls(vocabulary, labels, trainer.fit(training))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":

@@ -18,7 +18,13 @@ from fareground.operators.classifier import MAX_LABELS, TextClassifier, accuracy
 from fareground.operators.documents import complaint_fields, english_stop_words, is_labelled, labelled, to_documents
 from fareground.operators.sampling import SEED, TRAIN_SHARE, unseen_examples, with_fold, with_split
 from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary, term_statistics
-from fareground.plans.corpus import delivered_examples, fitted_corpus, stored_documents, stored_examples
+from fareground.plans.corpus import (
+    delivered_examples,
+    fitted_corpus,
+    stored_documents,
+    stored_examples,
+    stored_examples_of_each,
+)
 from fareground.plans.reporting import publish_report
 from fareground.scratch import materialize, scratch_path
 from fareground.sources.lines import read_lines
@@ -199,8 +205,8 @@ def classifier_grid_search(
     """
     documents, widest = fitted_corpus(spark, data_dir, max(vocabulary_sizes))
     sizes = sorted(set(vocabulary_sizes))
-    tables = side_by_side(spark, lambda size: with_split(stored_examples(documents, widest.head(size))), sizes)
-    splits = dict(zip(sizes, tables))
+    tables = stored_examples_of_each(documents, [widest.head(size) for size in sizes])
+    splits = dict(zip(sizes, map(with_split, tables)))
 
     def evaluate(setting: tuple[int, int]) -> tuple[TextClassifier, int, float | None]:
         size, units = setting

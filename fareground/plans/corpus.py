@@ -1,11 +1,13 @@
 """The starting points that the complaint jobs share."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareground.frames import spread
-from fareground.operators.documents import complaint_fields, to_documents
+from fareground.frames import cached, side_by_side, spread
+from fareground.functions import text
+from fareground.operators.documents import complaint_fields, labelled, to_documents
 from fareground.operators.quoted_records import join_quoted_lines
 from fareground.operators.vocabulary import VOCABULARY_SIZE, Vocabulary
 from fareground.scratch import materialize
@@ -42,6 +44,15 @@ def stored_examples(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return materialize(vocabulary.examples(documents).select("doc_id", "label", "features"), "examples")
 
 
+def stored_examples_of_each(documents: DataFrame, vocabularies: Sequence[Vocabulary]) -> list[DataFrame]:
+    """``stored_examples`` for several vocabularies, for all of which the texts are cut into tokens once."""
+    # As one string, a document's tokens take less room than its text; as an array they would take more.
+    joined = labelled(documents).select("doc_id", "label", text.space_separated("tokens").alias("tokens"))
+    with cached(joined):
+        tokenized = joined.where(F.col("tokens") != "").withColumn("tokens", F.split("tokens", " "))
+        return side_by_side(documents.sparkSession, lambda one: stored_examples(tokenized, one), vocabularies)
+
+
 def delivered_examples(
     spark: SparkSession, complaints_path: str, stop_words: Collection[str], size: int, quoted: bool
 ) -> tuple[DataFrame, Vocabulary]:
